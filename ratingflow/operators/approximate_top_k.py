@@ -1,0 +1,99 @@
+"""Approximate top-k for catalogues that are too large to score in full.
+
+A user's ranking depends only on the direction of their vector. Users are grouped into cells of
+similar direction, each cell gets a shortlist of the items that suit its centre best, and a user is
+scored against that shortlist alone. The shortlists are lengthened until an audit sample of users,
+searched exactly, gets the wanted recall. Nothing is random, so every run gives the same lists.
+"""
+
+import logging
+from collections.abc import Iterator
+from math import isqrt
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratingflow.operators.item_block import to_matrix
+from ratingflow.operators.joins import lookup
+from ratingflow.operators.profile import sample_rows
+from ratingflow.operators.top_k import Catalogue, open_catalogue
+from ratingflow.sources.scratch import materialize, materialize_measured
+from ratingflow.sources.tables import small_table
+
+log = logging.getLogger(__name__)
+
+TARGET_RECALL = 0.95
+AUDIT_USERS = 1_000
+
+_MAX_CELLS = 4_096
+_SAMPLE_PER_CELL = 16
+_LLOYD_STEPS = 5
+_SHORTLIST_GROWTH = 4
+_CELL_SEED, _AUDIT_SEED = 1, 2
+
+
+def approximate_top_k(users: DataFrame, items: DataFrame, k: int, target_recall: float = TARGET_RECALL) -> DataFrame:
+    """Rank k items for each ``(user_id, vector)`` with their true scores.
+
+    Recall is the share of listed items that score at least as high as the user's exact k-th best.
+    """
+    users, measured = materialize_measured(users, "users")
+    items = materialize(items, "items")
+    everything = open_catalogue(items)
+    depth = _SHORTLIST_GROWTH**2 * k
+    if not measured["rows"] or depth >= everything.size:
+        return everything.ranked(users, k)
+
+    centres = _cell_centres(users, min(_MAX_CELLS, isqrt(measured["rows"])))
+    cells = small_table(users.sparkSession, enumerate(centres.tolist()), "cell int, vector array<float>")
+    users = _assign_cells(users, centres)
+    audit = sample_rows(users, "user_id", AUDIT_USERS, _AUDIT_SEED).withColumn("own_vector", F.col("vector"))
+    audit = everything.lists(audit, k).withColumn("kth", F.array_min("scores"))
+    audit = materialize(audit.select("cell", F.col("own_vector").alias("vector"), "kth"), "audit")
+
+    while depth < everything.size:
+        listed = everything.ranked(cells, depth).select("cell", "business_id")
+        shortlists = open_catalogue(lookup(listed, items, "business_id"), scope="cell")
+        recall = _recall(shortlists, audit, k)
+        log.info("shortlists of %d of %d items reach a recall of %.3f", depth, everything.size, recall)
+        if recall >= target_recall:
+            return shortlists.ranked(users, k).drop("cell")
+        depth *= _SHORTLIST_GROWTH
+    return everything.ranked(users.drop("cell"), k)
+
+
+def _recall(shortlists: Catalogue, audit: DataFrame, k: int) -> float:
+    good = F.size(F.filter("scores", lambda score: score >= F.col("kth")))
+    return shortlists.lists(audit, k).agg(F.avg(good) / k).first()[0]
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return vectors / np.where(lengths > 0, lengths, 1)
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    tiles = np.array_split(vectors, len(vectors) // 1024 + 1)
+    return np.concatenate([np.argmax(tile @ centres.T, axis=1) for tile in tiles])
+
+
+def _cell_centres(users: DataFrame, n_cells: int) -> np.ndarray:
+    """Spherical k-means on a sample of bounded size. The first centre is zero and takes zero vectors."""
+    sample = sample_rows(users, "user_id", n_cells * _SAMPLE_PER_CELL, _CELL_SEED).toArrow()
+    directions = _unit(to_matrix(sample["vector"]))
+    centres = directions[:n_cells]
+    for _ in range(_LLOYD_STEPS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _nearest(directions, centres), directions)
+        centres = _unit(sums)
+    return np.vstack([np.zeros_like(centres[0]), centres[centres.any(axis=1)]])
+
+
+def _assign_cells(users: DataFrame, centres: np.ndarray) -> DataFrame:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("cell", pa.array(_nearest(to_matrix(batch["vector"]), centres), pa.int32()))
+
+    return users.select("user_id", "vector").mapInArrow(assign, "user_id string, vector array<float>, cell int")

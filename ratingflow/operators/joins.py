@@ -1,0 +1,44 @@
+"""Joins from a large table, in which one key may hold a third of the rows, to a table of keys."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ratingflow.session import set_default
+
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def broadcast_if_small(table: DataFrame, measured_bytes: int, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a table for broadcast if its measured size is within the limit; else it is shuffled."""
+    return F.broadcast(table) if measured_bytes <= limit else table
+
+
+def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join facts to a table with few rows per key, without leaving a hot key in one task.
+
+    Nothing is broadcast by force. Spark broadcasts a side that it finds small enough, and otherwise
+    adaptive execution cuts the hot key's partition into several tasks. It can only do that when
+    both sides come straight from a shuffle, which a table just grouped by the same key does not:
+    its partitioning is reused. Restating the key as an equal expression earns it that shuffle.
+    """
+    set_default(facts.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    keys = [on] if isinstance(on, str) else list(on)
+    return facts.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+
+
+def keep_listed(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The facts whose key is a row of ``keys``. A null key is never listed."""
+    return lookup(facts, keys, keys.columns, "left_semi")
+
+
+def drop_listed(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The facts that ``keep_listed`` leaves out."""
+    return lookup(facts, keys, keys.columns, "left_anti")
+
+
+def flag_listed(facts: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add a column telling whether the row's key occurs in ``keys``, which may hold repeats."""
+    listed = keys.distinct().withColumn(flag, F.lit(True))
+    return lookup(facts, listed, keys.columns, "left").withColumn(flag, F.col(flag).isNotNull())
