@@ -35,9 +35,11 @@ _PARTIAL = "shard int, rows bigint, loss double, steps double, state binary"
 class TrainingSettings:
     """How the network is shaped and trained.
 
-    ``batch_size`` is shared out among the shards that train side by side. ``shard_rows`` gives the
-    fewest rows worth a task and the most that one task takes between two averagings. ``fan_in`` is
-    the most states that are ever added up in one place.
+    :param batch_size: shared out among the shards that train side by side; no batch is larger.
+    :param vector_dropout: the share of rows in which a vector is hidden, so that the network learns
+        what to do for unknown users and businesses (Volkovs et al., "DropoutNet", 2017).
+    :param shard_rows: the fewest rows worth a task, and the most that one takes between averagings.
+    :param fan_in: the most states that are ever added up in one place.
     """
 
     hidden: tuple[int, int] = HIDDEN_UNITS
@@ -45,6 +47,7 @@ class TrainingSettings:
     learning_rate: float = 0.001
     batch_size: int = 4096
     seed: int = 42
+    vector_dropout: float = 0.0
     shard_rows: tuple[int, int] = (1024, 262_144)
     fan_in: int = 32
 
@@ -130,11 +133,14 @@ class _ShardTask:
         """Return the shard's row of ``_PARTIAL``, its state and step count weighted by its rows."""
         parameters, slope_mean, slope_square = state = state.copy()
         network = Network(self.layout, parameters, self.settings.hidden)
-        order = np.random.default_rng([self.settings.seed, self.epoch, shard]).permutation(len(rows))
+        random = np.random.default_rng([self.settings.seed, self.epoch, shard])
         decay_1, decay_2 = _ADAM_DECAYS
         loss, steps = 0.0, self.steps_before
-        for members in np.array_split(order, ceil(len(rows) / self.batch_size)):
-            slopes, batch_loss = network.gradient(rows.take(members))
+        for members in np.array_split(random.permutation(len(rows)), ceil(len(rows) / self.batch_size)):
+            batch = rows.take(members)
+            inputs = self.layout.spread(batch)
+            self.layout.hide_vectors(inputs, self.settings.vector_dropout, random)
+            slopes, batch_loss = network.gradient(inputs, batch["stars"].to_numpy())
             loss, steps = loss + batch_loss, steps + 1
             slope_mean += (1 - decay_1) * (slopes - slope_mean)
             slope_square += (1 - decay_2) * (slopes * slopes - slope_square)

@@ -70,6 +70,41 @@ def ranking_quality(ranked: DataFrame, relevant: DataFrame, cutoffs: Sequence[in
     )
 
 
+def compare_with_main_version(predictions: DataFrame) -> DataFrame:
+    """An A/B test of each version against the one that had most of the traffic on the same days.
+
+    Only shared days count, so a week that is hard for every model favours neither. The daily
+    differences in mean squared error are pooled with weights ``n * m / (n + m)``; a ``z_score``
+    below about -2 means that the version is better than its control.
+    """
+    squared = F.when(is_finite("prediction") & is_finite("stars"), (F.col("prediction") - F.col("stars")) ** 2)
+    days = predictions.groupBy(F.col("ts").cast("date").alias("day"), "model_version").agg(
+        F.count("*").alias("traffic"),
+        F.count(squared).alias("n"),
+        F.avg(squared).alias("mse"),
+        F.coalesce(F.var_pop(squared) * F.count(squared), F.lit(0.0)).alias("scatter"),
+    )
+    busiest_first = Window.partitionBy("day").orderBy(F.desc("traffic"), "model_version")
+    paired = days.withColumn("control", F.first(F.struct("model_version", "n", "mse", "scatter")).over(busiest_first))
+
+    n, m = F.col("n"), F.col("control.n")
+    weight = n / (n + m) * m
+    mse, control_mse = (F.sum(weight * F.col(name)) / F.sum(weight) for name in ("mse", "control.mse"))
+    variance = F.try_divide(F.sum(F.col("scatter") + F.col("control.scatter")), F.sum(n + m - 2))
+    return (
+        paired.where((F.col("model_version") != F.col("control.model_version")) & (n > 0) & (m > 0))
+        .groupBy("model_version", F.col("control.model_version").alias("control_version"))
+        .agg(
+            F.count("*").alias("n_days"),
+            F.sum(n).alias("n_scored"),
+            F.sum(m).alias("n_control"),
+            mse.alias("mse"),
+            control_mse.alias("control_mse"),
+            F.try_divide(mse - control_mse, F.sqrt(variance / F.sum(weight))).alias("z_score"),
+        )
+    )
+
+
 def daily_drift(predictions: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each day's predictions from the version's first day.
 
@@ -78,7 +113,7 @@ def daily_drift(predictions: DataFrame) -> DataFrame:
     """
     version, value, count = "model_version", F.col("prediction"), F.col("count")
     counts = materialize(
-        predictions.where(is_finite(value)).groupBy(version, F.to_date("ts").alias("day"), value).count(),
+        predictions.where(is_finite(value)).groupBy(version, F.col("ts").cast("date").alias("day"), value).count(),
         "daily-predictions",
     )
     counts = lookup(counts, counts.groupBy(version).agg(F.min("day").alias("first_day")), version)

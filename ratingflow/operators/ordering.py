@@ -91,8 +91,9 @@ def _sliced(
         *((F.col(f"{name}_upto") - F.col(name)).alias(f"{name}_before") for name in weights),
     )
     within = _windowed(rows, slice_keys, order, weights).drop(*(f"{name}_total" for name in weights))
+    # Every slice has a shift; the outer join only keeps Spark from moving the rows to the shifts.
     return (
-        lookup(within, shifts, slice_keys)
+        lookup(within, shifts, slice_keys, "left")
         .withColumns({f"{name}_upto": F.col(f"{name}_upto") + F.col(f"{name}_before") for name in weights})
         .drop("_slice", *(f"{name}_before" for name in weights))
     )

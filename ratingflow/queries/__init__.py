@@ -4,3 +4,6 @@ Every query takes ``(spark, data_dir)`` and returns a DataFrame. Where SQL can s
 result, a ``*_SQL`` constant beside the query does so in DuckDB's dialect, and the tests compare
 the two.
 """
+
+# The modules here that hold no queries.
+HELPERS = ("inputs", "sql_parts")

@@ -10,23 +10,33 @@ from ratingflow.queries.sql_parts import STORED_FACTORS, WINDOW_STARTS
 from ratingflow.sources.tables import read_table
 
 
+def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request once, marked as answerable, from an unknown user, or invalid."""
+    requests = read_table(spark, data_dir, "rec_requests").select("request_id", "ts", "user_id", "k").distinct()
+    return classify_requests(requests, stored_factors(spark, data_dir).users).select(*requests.columns, "status")
+
+
+RESOLVE_REQUESTS_SQL = f"""
+WITH {STORED_FACTORS}
+SELECT DISTINCT request_id, ts, user_id, k,
+    CASE WHEN user_id IS NULL OR k < 0 THEN 'invalid' WHEN user_vector IS NULL THEN 'unknown_user'
+        ELSE 'ok' END AS status
+FROM rec_requests LEFT JOIN user_factors USING (user_id)
+"""
+
+
 def request_outcomes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's requests and users, counted as answerable, unknown or invalid."""
-    requests = read_table(spark, data_dir, "rec_requests").select("request_id", "ts", "user_id", "k").distinct()
     return (
-        classify_requests(requests, stored_factors(spark, data_dir).users)
+        resolve_requests(spark, data_dir)
         .groupBy(F.col("ts").cast("date").alias("day"), "status")
         .agg(F.count("*").alias("n_requests"), F.count_distinct("user_id").alias("n_users"))
     )
 
 
 REQUEST_OUTCOMES_DAILY_SQL = f"""
-WITH {STORED_FACTORS}
-SELECT ts::DATE AS day,
-    CASE WHEN user_id IS NULL OR k < 0 THEN 'invalid' WHEN user_vector IS NULL THEN 'unknown_user'
-        ELSE 'ok' END AS status,
-    count(*) AS n_requests, count(DISTINCT user_id) AS n_users
-FROM (SELECT DISTINCT * FROM rec_requests) LEFT JOIN user_factors USING (user_id) GROUP BY ALL
+SELECT ts::DATE AS day, status, count(*) AS n_requests, count(DISTINCT user_id) AS n_users
+FROM ({RESOLVE_REQUESTS_SQL}) GROUP BY ALL
 """
 
 

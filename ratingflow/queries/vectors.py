@@ -114,10 +114,11 @@ WITH {VOCABULARY},
 users AS (SELECT user_id, arg_max(components, row_no) AS user_part FROM {padded_rows_of("user_vectors")} GROUP BY ALL),
 items AS (SELECT business_id, components AS item_part FROM {padded_rows_of("item_vectors")})
 SELECT row_no,
-    (list_resize(coalesce(flags, []), (SELECT count(*) FROM vocabulary), 0)
+    [coalesce(try_cast(x AS FLOAT), sign(x) * 'inf'::FLOAT) FOR x IN
+        list_resize(coalesce(flags, []), (SELECT count(*) FROM vocabulary), 0)
         || list_resize(coalesce(user_part, []), (SELECT coalesce(max(len(user_part)), 0) FROM users), 0)
         || list_resize(coalesce(item_part, []), (SELECT coalesce(max(len(item_part)), 0) FROM items), 0)
-    )::FLOAT[] AS features,
+    ] AS features,
     stars::FLOAT AS label
 FROM rating_files LEFT JOIN flagged USING (business_id)
 LEFT JOIN users USING (user_id) LEFT JOIN items USING (business_id)

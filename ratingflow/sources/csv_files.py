@@ -86,7 +86,7 @@ def read_csv(
     scans = [
         spark.read.schema(StructType([StructField(name, types.get(name, StringType())) for name in header]))
         .options(**_READ_OPTIONS, multiLine=multiline)
-        .csv(files)
+        .csv([filesystem.literal_pattern(file) for file in files])
         for header, files in groups.items()
     ]
     combine = partial(reduce, lambda left, right: left.unionByName(right, allowMissingColumns=True))

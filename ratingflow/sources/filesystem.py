@@ -1,24 +1,28 @@
 """Listing and marking folders on whichever file system a path names."""
 
+import re
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_COMPLETE"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves a path, and the path as it knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def data_files(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     """The path itself if it is a file, else its visible, non-empty files that match, by name."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if system.isFile(location):
         statuses = [system.getFileStatus(location)]
     else:
@@ -27,10 +31,15 @@ def data_files(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     return sorted(found for found in paths if not found.rpartition("/")[2].startswith(("_", ".")))
 
 
+def literal_pattern(path: str) -> str:
+    """The path as Spark's readers need it, who would take brackets or stars in it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def first_line(spark: SparkSession, file: str) -> str:
     """The first line of a text file, which may be compressed."""
     jvm = spark._jvm
-    system, location = _locate(spark, file)
+    system, location = locate(spark, file)
     codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(location)
     stream = system.open(location)
     try:
@@ -44,7 +53,7 @@ def first_line(spark: SparkSession, file: str) -> str:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in a folder has been written."""
-    system, location = _locate(spark, f"{folder}/{COMPLETE_MARKER}")
+    system, location = locate(spark, f"{folder}/{COMPLETE_MARKER}")
     system.create(location, True).close()
 
 
@@ -55,5 +64,5 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def complete_children(spark: SparkSession, folder: str) -> list[str]:
     """The names of the complete folders directly inside a folder, sorted."""
-    system, pattern = _locate(spark, f"{folder}/*/{COMPLETE_MARKER}")
+    system, pattern = locate(spark, f"{folder}/*/{COMPLETE_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or [])

@@ -2,26 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from ratingflow.functions.columns import computed_once
 from ratingflow.sources.reading_order import number_in_reading_order, place_columns
 
 _STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
+_END = "_end_of_line"
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read one record per line under a declared schema. A malformed line fails the job.
 
-    Spark's JSON source silently drops whatever follows the first record on a line. Parsing each
-    line as the inside of an array turns that loss into an error. Blank lines are skipped.
+    Spark's JSON source silently drops whatever follows the first record on a line. Here each line is
+    parsed inside an array and must be followed directly by an end marker. Blank lines are skipped.
     """
     lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
-    as_array = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), ArrayType(schema), _STRICT)
-    parsed = lines.select("value", computed_once(as_array).alias("records"))
-    is_one_record = (F.size("records") == 1) & F.get("records", 0).isNotNull()
+    marked = F.concat(F.lit("["), "value", F.lit(f',{{"{_END}":true}}]'))
+    records = F.from_json(marked, ArrayType(StructType([*schema, StructField(_END, BooleanType())])), _STRICT)
+    record, marker = F.get("records", 0), F.get("records", 1)
     failure = F.raise_error(F.concat(F.lit("not one JSON object: "), "value"))
-    return parsed.select(F.inline_outer(F.when(is_one_record, F.col("records")).otherwise(failure)))
+    checked = F.when(record.isNotNull() & marker[_END], record).otherwise(failure)
+    return lines.withColumn("records", computed_once(records)).select(F.inline_outer(F.array(checked))).drop(_END)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:

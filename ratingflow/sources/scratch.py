@@ -3,15 +3,20 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.sources.filesystem import locate
 from ratingflow.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_name = ContextVar("scratch_name", default=f"ratingflow-{uuid.uuid4().hex}")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -28,7 +33,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{_scratch_name.get()}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder of its own, and remove that folder when the block ends.
+
+    DataFrames made inside may read from it, so store or collect what is needed before leaving.
+    """
+    name = f"ratingflow-{uuid.uuid4().hex}"
+    system, own_folder = locate(spark, f"{shared_folder(spark)}/{name}")
+    system.mkdirs(own_folder)
+    outer = _scratch_name.set(name)
+    try:
+        yield
+    finally:
+        _scratch_name.reset(outer)
+        system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from ratingflow.operators.vector_tables import RANK, Factors, latest_per_id, usa
 from ratingflow.sources.csv_files import CSV_FILES
 from ratingflow.sources.exports import read_vector_export, read_vector_exports
 from ratingflow.sources.keyed_table import KeyedTable
-from ratingflow.sources.scratch import materialize_measured
+from ratingflow.sources.scratch import materialize_measured, scratch_scope
 from ratingflow.streaming.events import once_per_event
 from ratingflow.streaming.sinks import LiveTable, cached, feed_table
 
@@ -39,7 +39,7 @@ def serve_requests(
     table = KeyedTable(spark, path, ["request_id"], StructType.fromDDL(_RESPONSE_SCHEMA))
 
     def respond(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), scratch_scope(spark):
             table.upsert(answer_requests(batch, users, catalogue), batch_id)
 
     return feed_table(once_per_event(requests, "request_id", "user_id", "k"), table, respond, every)
