@@ -1,22 +1,21 @@
 """Pruning users and businesses with too few ratings: the k-core of the rating graph.
 
-A pruning round drops the sparse users and then the sparse businesses. Instead of recounting and
-rewriting the ratings for each step, they are stored once with the row counts of their user and
-their business. An id falls when the rows it shares with fallen partners take it below the minimum,
-so a step only aggregates the rows of fallen ids and only writes the list of fallen ids.
+A pruning round drops the sparse users and then the sparse businesses. Recounting and rewriting the
+ratings for each of those steps would shuffle all of them twenty times. Here they are stored once,
+and the state is a row count per id. A step looks up the ratings of the ids that have just fallen,
+soon few enough to broadcast, and subtracts them from the counts of their partners.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, drop_listed, lookup
-from ratingflow.sources.scratch import checkpoint, materialize, materialize_measured, measure_while
+from ratingflow.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, keep_listed, lookup
+from ratingflow.sources.scratch import checkpoint, materialize_measured, measure_while
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +24,7 @@ MAX_ROUNDS = 10
 
 _USER, _BUSINESS = _SIDES = ("user_id", "business_id")
 _PARTNER = {_USER: _BUSINESS, _BUSINESS: _USER}
-_ROW_OVERHEAD_BYTES = 40
+_ROW_OVERHEAD_BYTES = 32
 
 
 class PruningRound(NamedTuple):
@@ -68,8 +67,10 @@ def prune_sparse(
 
     Rows are counted, not distinct partners. Rows with a null id are left out from the start.
     """
+    if min(min_user, min_business) < 1 or (max_rounds is not None and max_rounds < 1):
+        raise ValueError("the minimum counts and max_rounds must be at least 1")
     peeling = _Peeling(ratings, [(min_user, min_business)], max_broadcast_bytes)
-    (history,), fallen = peeling.run(max_rounds)
+    (history,), standing = peeling.run(max_rounds)
     for step in history:
         log.info("pruning round %d: %d -> %d rows", step.round_no, step.rows_before, step.rows_after)
     if history[-1].converged:
@@ -79,7 +80,7 @@ def prune_sparse(
 
     survivors = peeling.ratings
     for side in _SIDES:
-        survivors = drop_listed(survivors, fallen[side].select(side))
+        survivors = keep_listed(survivors, standing[side].select(side))
     return Pruned(survivors.select(*ratings.columns), history)
 
 
@@ -90,12 +91,12 @@ def core_sizes(ratings: DataFrame, minimums: Sequence[int]) -> dict[int, Pruning
     return {k: history[-1] for k, history in zip(minimums, histories)}
 
 
-class _Drop(NamedTuple):
-    """What one step removed: ids, their rows, and those of the ids that had no rows left anyway."""
+class _Step(NamedTuple):
+    """One side's step at one level: the ids that had rows before it, those left, and the rows it dropped."""
 
-    ids: int = 0
-    rows: int = 0
-    emptied: int = 0
+    ids_before: int
+    ids_after: int
+    rows_dropped: int
 
 
 class _Peeling:
@@ -106,90 +107,70 @@ class _Peeling:
         self._rows = measured["rows"]
         self._minimums = dict(zip(_SIDES, zip(*levels)))
         self._max_broadcast_bytes = max_broadcast_bytes
-        self._fallen: dict[str, DataFrame] = {}
         self._unsettled = list(range(len(levels)))
-
-        self._degrees, self._ids = {}, {}
-        links = self.ratings.select(*_SIDES)
-        for side in _SIDES:
-            degrees = self.ratings.groupBy(side).agg(F.count("*").alias(f"{side}_rows"))
-            self._degrees[side], measured = materialize_measured(degrees, "degrees")
-            self._ids[side] = measured["rows"]
-            links = lookup(links, self._degrees[side], side)
-        self._links = materialize(links, "links")
+        self._standing: dict[str, DataFrame] = {}
+        self._just_fell: DataFrame | None = None
+        self._steps: dict[str, dict[int, _Step]] = {side: {} for side in _SIDES}
 
     def run(self, max_rounds: int | None) -> tuple[list[list[PruningRound]], dict[str, DataFrame]]:
-        """Prune every level. Return each level's history and, by side, the ids that fell."""
-        if max_rounds is not None and max_rounds < 1:
-            raise ValueError("max_rounds must be at least 1")
-        start = PruningRound(0, self._rows, self._rows, self._rows, self._ids[_USER], self._ids[_BUSINESS])
-        histories = [[start] for _ in self._minimums[_USER]]
-        users = self._drop(_USER)
-        for round_no in count(1):
-            businesses = self._drop(_BUSINESS)
-            fallen = dict(self._fallen)
+        """Prune every level. Return each level's history and, by side, the ids left standing."""
+        histories = {level: [] for level in self._unsettled}
+        running, users = list(histories), self._step(_USER)
+        while running:
+            businesses = self._step(_BUSINESS)
+            standing = dict(self._standing)
             # Only the next user step shows which users lost their last row in this round.
-            next_users = self._drop(_USER)
-            for history, user, business, next_user in zip(histories, users, businesses, next_users):
-                last = history[-1]
-                if last is start or not last.converged:
-                    history.append(
-                        PruningRound(
-                            round_no,
-                            rows_before=last.rows_after,
-                            rows_after_users=last.rows_after - user.rows,
-                            rows_after=last.rows_after - user.rows - business.rows,
-                            n_users=last.n_users - (user.ids - user.emptied) - next_user.emptied,
-                            n_businesses=last.n_businesses - business.ids,
-                        )
-                    )
-            if round_no == max_rounds or all(history[-1].converged for history in histories):
-                return [history[1:] for history in histories], fallen
+            next_users = self._step(_USER)
+            for level in running:
+                history = histories[level]
+                before = history[-1].rows_after if history else self._rows
+                between = before - users[level].rows_dropped
+                after = between - businesses[level].rows_dropped
+                ids = next_users[level].ids_before, businesses[level].ids_after
+                history.append(PruningRound(len(history) + 1, before, between, after, *ids))
+            running = [n for n in running if not histories[n][-1].converged and len(histories[n]) != max_rounds]
             users = next_users
+        return list(histories.values()), standing
 
-    def _drop(self, side: str) -> list[_Drop]:
-        """Let the sparse ids of one side fall. Return what that removed at each level."""
-        drops = [_Drop()] * len(self._minimums[side])
+    def _step(self, side: str) -> dict[int, _Step]:
+        """Let the sparse ids of one side fall. A level at which nothing can change any more is skipped."""
+        steps = {level: _Step(last.ids_after, last.ids_after, 0) for level, last in self._steps[side].items()}
+        self._steps[side] = steps
         if not self._unsettled:
-            return drops
-        is_first_step = not self._fallen
-        size = F.sum(F.octet_length(F.col(side).cast("string")) + _ROW_OVERHEAD_BYTES)
-        figures = {f"level_{level}": _drop_figures(level) for level in self._unsettled}
-        fallen, measured = measure_while(self._below_minimum(side), checkpoint, size=size, **figures)
-        self._fallen[side] = broadcast_if_small(fallen, measured["size"] or 0, self._max_broadcast_bytes)
-
-        for level in self._unsettled:
-            drops[level] = _Drop(*measured[f"level_{level}"])
-        if not is_first_step:
-            self._unsettled = [level for level in self._unsettled if drops[level].rows]
-        return drops
-
-    def _below_minimum(self, side: str) -> DataFrame:
-        """Every id of a side that has fallen by now; ``fresh`` marks those that fall in this step."""
-        degree = F.col(f"{side}_rows")
-        minimum = F.lit(list(self._minimums[side]))[F.col("level")]
-        losses = (
-            self._degrees[side]
-            .where(degree < max(self._minimums[side]))
-            .select(F.explode(F.lit(self._unsettled)).alias("level"), side, degree)
-            .where(degree < minimum)
-            .withColumn("fresh", F.lit(None).cast("boolean"))
-        )
-        partner = _PARTNER[side]
-        if partner in self._fallen:
-            partners = self._fallen[partner].where(F.col("level").isin(self._unsettled))
-            losses = losses.unionByName(lookup(self._links, partners, partner).select(*losses.columns))
+            return steps
 
-        remaining = losses.groupBy("level", side, degree).agg(
-            (degree - F.count("fresh")).alias("rows_left"), F.count_if("fresh").alias("just_lost")
+        figures = ", ".join(
+            f"array(count_if(level = {level} AND rows_left > 0), count_if(level = {level} AND stands), "
+            f"coalesce(sum(if(level = {level} AND NOT stands, rows_left, 0)), 0))"
+            for level in self._unsettled
+        )
+        size = F.expr(f"sum(if(stands, 0, octet_length(string({side})) + {_ROW_OVERHEAD_BYTES}))")
+        counts, measured = measure_while(self._counts(side), checkpoint, size=size, steps=F.expr(f"array({figures})"))
+        steps.update(zip(self._unsettled, map(_Step._make, measured["steps"])))
+
+        if self._just_fell is not None:
+            self._unsettled = [level for level in self._unsettled if steps[level].rows_dropped]
+        self._standing[side] = counts.where("stands")
+        fallen = counts.where("NOT stands").select("level", side)
+        self._just_fell = broadcast_if_small(fallen, measured["size"] or 0, self._max_broadcast_bytes)
+        return steps
+
+    def _counts(self, side: str) -> DataFrame:
+        """Each id that stood until now, with its ``rows_left`` and whether it still ``stands``."""
+        levels = ", ".join(map(str, self._unsettled))
+        minimum = f"array({', '.join(map(str, self._minimums[side]))})[level]"
+        if side in self._standing:
+            changes = self._standing[side].drop("stands")
+        else:
+            changes = self.ratings.groupBy(side).count().selectExpr(f"explode(array({levels})) AS level", side, "count")
+        if self._just_fell is not None:
+            lost = lookup(self.ratings.select(*_SIDES), self._just_fell, _PARTNER[side])
+            changes = changes.union(lost.selectExpr("level", side, "-1"))
+        # An id that fell earlier has nothing but losses, and drops out here.
+        return (
+            changes.toDF("level", side, "change")
+            .groupBy("level", side)
+            .agg(F.expr("sum(change) AS rows_left"), F.expr("max(change) > 0 AS stood"))
+            .where(f"stood AND level IN ({levels})")
+            .selectExpr("level", side, "rows_left", f"rows_left >= {minimum} AS stands")
         )
-        stood_before = F.col("rows_left") + F.col("just_lost") >= minimum
-        fresh = stood_before if side in self._fallen else F.lit(True)
-        return remaining.where(F.col("rows_left") < minimum).select("level", side, "rows_left", fresh.alias("fresh"))
-
-
-def _drop_figures(level: int) -> Column:
-    """The fields of ``_Drop`` for one level, as an aggregate over the fallen ids."""
-    fell = F.col("fresh") & (F.col("level") == level)
-    rows = F.coalesce(F.sum(F.when(fell, F.col("rows_left"))), F.lit(0))
-    return F.array(F.count_if(fell), rows, F.count_if(fell & (F.col("rows_left") == 0)))

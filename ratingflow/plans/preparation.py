@@ -114,7 +114,9 @@ def prepare_rating_splits(
     columns = ["review_id", *RATING, "date", "city", "split"]
 
     flags = [f"int(array_contains(category_idxs, {idx})) AS {CATEGORY_PREFIX}{idx}" for idx in range(len(labels))]
-    sizes = _write_splits(ratings.selectExpr(*columns, *flags), write_csv, f"{output_dir}/ratings", RATING_FILES)
+    # The writer needs rows sorted by split, which is far cheaper before they are made wide.
+    wide = ratings.sortWithinPartitions("split").selectExpr(*columns, *flags)
+    sizes = _write_splits(wide, write_csv, f"{output_dir}/ratings", RATING_FILES)
     write_vocabulary(spark, labels, f"{output_dir}/category_metadata")
     report = {**_pruning_report(prepared.pruned), **sizes, "categories": len(labels)}
     return finished("prepare_rating_splits", ratings.select(*columns, "category_idxs"), report)

@@ -2,12 +2,14 @@
 
 import csv
 import logging
+import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ratingflow.errors import InputError, require_columns
@@ -17,6 +19,7 @@ from ratingflow.sources.reading_order import number_in_reading_order, place_colu
 log = logging.getLogger(__name__)
 
 CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
+LARGE_FILE_BYTES = 128 * 2**20
 
 _DIALECT = {
     "header": True,
@@ -28,32 +31,16 @@ _WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Naming an impossible text as the null value keeps a quoted empty string apart from an empty field.
 _READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "nullValue": chr(0xFFFF)}
 _HEADER_READERS = 16
+# The part files of one Spark write differ only in this number, and they share their header.
+_PART_NUMBER = re.compile(r"(?<=/part-)\d+(?=-[0-9a-f-]{36})")
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite a CSV folder. Null is written as an empty field and the empty string as ``""``."""
-    writer = rows.write.options(**_WRITE_OPTIONS).mode("overwrite")
+    writer = rows.write.options(**_WRITE_OPTIONS, partitionOverwriteMode="static").mode("overwrite")
     (writer.partitionBy(*partition_by) if partition_by else writer).csv(path)
 
 
-def _files_by_header(spark: SparkSession, paths: str | Sequence[str]) -> dict[tuple[str, ...], list[str]]:
-    """Group the files under the paths by their header line."""
-    files = []
-    for path in [paths] if isinstance(paths, str) else paths:
-        found = filesystem.data_files(spark, path, CSV_FILES)
-        if not found:
-            raise InputError(f"no CSV file at {path}")
-        files += found
-    if not files:
-        raise InputError("no CSV file was named")
-    groups = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, line in zip(files, pool.map(partial(filesystem.first_line, spark), files)):
-            names = next(csv.reader([line]))
-            groups[tuple(name or f"_c{i}" for i, name in enumerate(names))].append(file)
-    return groups
-
-
 def read_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -61,7 +48,6 @@ def read_csv(
     *,
     required: Sequence[str] | None = None,
     order_column: str | None = None,
-    multiline: bool = True,
 ) -> DataFrame:
     """Read CSV files or folders by column name, under one shared schema.
 
@@ -71,10 +57,9 @@ def read_csv(
 
     :param required: columns that every file must have; by default all of the schema.
     :param order_column: if the files lack this column, it is added with the reading order.
-    :param multiline: allow line breaks inside values. Each file is then read by one task, so turn
-        it off for very large files that have none.
     """
-    groups = _files_by_header(spark, paths)
+    sizes = _find_files(spark, paths)
+    groups = _group_by_header(spark, sizes)
     for header, files in groups.items():
         require_columns(header, schema.names if required is None else required, files[0])
     headers = [set(header) for header in groups]
@@ -82,28 +67,67 @@ def read_csv(
     if differing := set.union(*headers) - shared:
         log.warning("columns missing from some files: %s", ", ".join(sorted(differing)))
 
-    types = {field.name: field.dataType for field in schema}
+    types, multiline = {field.name: field.dataType for field in schema}, _read_whole_files(spark, sizes)
     scans = [
         spark.read.schema(StructType([StructField(name, types.get(name, StringType())) for name in header]))
         .options(**_READ_OPTIONS, multiLine=multiline)
-        .csv([filesystem.literal_pattern(file) for file in files])
+        .csv(filesystem.literal_patterns(files))
         for header, files in groups.items()
     ]
-    combine = partial(reduce, lambda left, right: left.unionByName(right, allowMissingColumns=True))
     if order_column is None or order_column in shared:
-        return combine(scans)
-    return number_in_reading_order(combine(scan.select("*", *place_columns()) for scan in scans), order_column)
+        return _stack(scans)
+    return number_in_reading_order(_stack(scan.select("*", *place_columns()) for scan in scans), order_column)
 
 
-def read_csv_inferred(
-    spark: SparkSession, path: str, known: StructType | None = None, *, multiline: bool = True
-) -> DataFrame:
-    """Read CSV with column types inferred from the files, at the cost of one more pass.
+def read_csv_inferred(spark: SparkSession, path: str, known: StructType | None = None) -> DataFrame:
+    """Read CSV files with one header, inferring the column types at the cost of one more pass.
 
     Files cannot show that ``007`` is an id, what an all-null column was, or that a time has no
     zone. A column of ``known`` therefore keeps its type where the inferred one differs.
     """
-    inferred = spark.read.options(**_READ_OPTIONS, multiLine=multiline, inferSchema=True).csv(path).schema
+    sizes = _find_files(spark, path)
+    files = filesystem.literal_patterns(sizes)
+    options = {**_READ_OPTIONS, "multiLine": _read_whole_files(spark, sizes)}
     fixed = {field.name: field for field in known or ()}
-    schema = StructType([fixed.get(field.name, field) for field in inferred])
-    return read_csv(spark, path, schema, multiline=multiline)
+    inferred = spark.read.options(**options, inferSchema=True).csv(files).schema
+    return spark.read.schema(StructType([fixed.get(f.name, f) for f in inferred])).options(**options).csv(files)
+
+
+def _stack(scans: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
+
+
+def _find_files(spark: SparkSession, paths: str | Sequence[str]) -> dict[str, int]:
+    sizes = {}
+    for path in [paths] if isinstance(paths, str) else paths:
+        found = filesystem.file_sizes(spark, path, CSV_FILES)
+        if not found:
+            raise InputError(f"no CSV file at {path}")
+        sizes |= found
+    if not sizes:
+        raise InputError("no CSV file was named")
+    return sizes
+
+
+def _group_by_header(spark: SparkSession, files: Iterable[str]) -> dict[tuple[str, ...], list[str]]:
+    writes = defaultdict(list)
+    for file in files:
+        writes[_PART_NUMBER.sub("", file)].append(file)
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        lines = pool.map(lambda parts: filesystem.first_line(spark, parts[0]), writes.values())
+        for parts, line in zip(writes.values(), lines):
+            groups[tuple(name or f"_c{i}" for i, name in enumerate(next(csv.reader([line]))))] += parts
+    return groups
+
+
+def _read_whole_files(spark: SparkSession, sizes: dict[str, int]) -> bool:
+    """Whether each file is read by one task, which is the only way to allow line breaks inside values.
+
+    That costs nothing for small files. Large ones are searched for a line that ends inside quotes,
+    and are split among tasks if there is none.
+    """
+    if max(sizes.values()) <= LARGE_FILE_BYTES:
+        return True
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(filesystem.literal_patterns(sizes)).where(quotes % 2 == 1).isEmpty()

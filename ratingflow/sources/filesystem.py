@@ -1,6 +1,7 @@
 """Listing and marking folders on whichever file system a path names."""
 
 import re
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,20 +21,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def data_files(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
-    """The path itself if it is a file, else its visible, non-empty files that match, by name."""
+def file_sizes(spark: SparkSession, path: str, pattern: str = "*") -> dict[str, int]:
+    """The bytes of the path itself if it is a file, else of its visible, non-empty files that match."""
     system, location = locate(spark, path)
     if system.isFile(location):
         statuses = [system.getFileStatus(location)]
     else:
         statuses = system.globStatus(location.suffix(f"/{pattern}")) or []
-    paths = [status.getPath().toString() for status in statuses if status.isFile() and status.getLen() > 0]
-    return sorted(found for found in paths if not found.rpartition("/")[2].startswith(("_", ".")))
+    sizes = {status.getPath().toString(): status.getLen() for status in statuses if status.isFile()}
+    return {file: size for file, size in sizes.items() if size and not file.rpartition("/")[2].startswith(("_", "."))}
 
 
-def literal_pattern(path: str) -> str:
-    """The path as Spark's readers need it, who would take brackets or stars in it for a pattern."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that match, sorted; none if the folder is not there."""
+    system, location = locate(spark, f"{folder}/{pattern}")
+    return sorted(status.getPath().getName() for status in system.globStatus(location) or [])
+
+
+def literal_patterns(paths: Iterable[str]) -> list[str]:
+    """The paths escaped for Spark's readers, which would take brackets or stars in them for a pattern."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
 
 
 def first_line(spark: SparkSession, file: str) -> str:
@@ -64,5 +71,4 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def complete_children(spark: SparkSession, folder: str) -> list[str]:
     """The names of the complete folders directly inside a folder, sorted."""
-    system, pattern = locate(spark, f"{folder}/*/{COMPLETE_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or [])
+    return [name for name in child_names(spark, folder) if is_complete(spark, f"{folder}/{name}")]

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratingflow.operators.joins import broadcast_if_small
+from ratingflow.sources.scratch import materialize_measured
+
 _SPLIT = ["_file", "_split_start"]
 
 
@@ -24,5 +27,6 @@ def number_in_reading_order(scan: DataFrame, name: str) -> DataFrame:
     splits = scan.groupBy(*_SPLIT).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     so_far = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     shifts = splits.select(*_SPLIT, (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift"))
-    numbered = scan.join(F.broadcast(shifts), _SPLIT).withColumn(name, F.col("_serial") + F.col("_shift"))
-    return numbered.drop(*_SPLIT, "_serial", "_shift")
+    shifts, measured = materialize_measured(shifts, "splits", size=F.sum(F.octet_length("_file") + 40))
+    shifted = scan.join(broadcast_if_small(shifts, measured["size"] or 0), _SPLIT)
+    return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop(*_SPLIT, "_serial", "_shift")

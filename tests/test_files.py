@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from ratingflow.errors import InputError
-from ratingflow.sources import exports, filesystem, scratch
+from ratingflow.sources import csv_files, exports, filesystem, scratch
 from ratingflow.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from ratingflow.sources.json_lines import read_json_lines, read_raw_lines
 from ratingflow.sources.keyed_table import KeyedTable
@@ -35,6 +35,16 @@ def test_csv_files_are_matched_by_header_and_numbered_in_reading_order(spark, tm
     assert "note" in caplog.text
 
 
+@pytest.mark.parametrize(("last_text", "is_split"), [('"a ""quote"""', True), ('"two\nlines"', False)])
+def test_a_large_csv_is_split_unless_values_span_lines(spark, configure, monkeypatch, tmp_path, last_text, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 200)
+    (tmp_path / "a.csv").write_text("n,text\n" + "".join(f'{n},"a,b"\n' for n in range(1, 100)) + f"100,{last_text}\n")
+    rows = read_csv(spark, str(tmp_path), StructType.fromDDL("n int"), order_column="row_no")
+    assert rows_of(rows, "row_no", "n") == [(n, n) for n in range(1, 101)]
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_csv_failures(spark, tmp_path):
     schema = StructType.fromDDL("x int, y int")
     with pytest.raises(InputError, match="no CSV file"):
@@ -99,9 +109,11 @@ def test_keyed_table_keeps_one_row_per_key_across_rollups(spark, table, tmp_path
     store.start_from(table(schema, ("ignored", 0)))
     for batch_id, rows in [(0, [("a", 9)]), (1, [("a", 5), ("b", 5)]), (1, [("a", 5), ("b", 5)]), (2, [("a", 1)])]:
         store.upsert(table(schema, *rows), batch_id)
-    table(schema, ("half written", 0)).write.parquet(f"{tmp_path}/changes/{3:012d}")
+    table(schema, ("half written", 0)).write.parquet(f"{tmp_path}/changes/3-3")
     assert rows_of(store.read()) == [winner, ("b", 5), ("kept", None)]
-    assert not any(f"changes/{0:012d}" in file for file in store.read().inputFiles())
+    store.upsert(table(schema, ("c", 0)), 3)
+    assert rows_of(store.read()) == [winner, ("b", 5), ("c", 0), ("kept", None)]
+    assert {Path(file).parent.name for file in store.read().inputFiles()} == {"base", "0-3"}
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):

@@ -25,7 +25,8 @@ def read_csv_folder(folder) -> list[dict]:
 def raw(tmp_path):
     """Five users who each rate five restaurants in turn, then a newly opened one; and some noise."""
     folder = tmp_path / "raw"
-    for name, text in (("user", 'user_id,features\nu0,"0,1"\nu0,"1,0"\n'), ("item", 'features,business_id\n"2,3",b0\n')):
+    exports = {"user": 'user_id,features\nu0,"0,1"\nu0,"1,0"\n', "item": 'features,business_id\n"2,3",b0\n'}
+    for name, text in exports.items():
         (folder / f"{name}_vectors").mkdir(parents=True)
         (folder / f"{name}_vectors/export.csv").write_text(text)
     kinds = {f"b{i}": "Restaurants, Pizza" if i % 2 else "Food" for i in range(5)} | {"new": "Food", "shop": "Shoes"}
