@@ -5,6 +5,7 @@ import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 
@@ -51,6 +52,7 @@ class OnnxEncoder:
     tokenizer_path: str
     output: str = "pooler_output"
     max_tokens: int = MAX_TOKENS
+    texts_per_run: int = 16
 
     @cached_property
     def _tokenizer(self):
@@ -71,7 +73,13 @@ class OnnxEncoder:
         return onnxruntime.InferenceSession(self.model_path, options)
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        encoded = self._tokenizer.encode_batch(list(texts))
+        # A run pads its texts to the longest, so texts of similar length go together.
+        order = np.argsort([len(text) for text in texts])
+        runs = [self._run([texts[i] for i in run]) for run in batched(order, self.texts_per_run)]
+        return np.concatenate(runs)[np.argsort(order)]
+
+    def _run(self, texts: list[str]) -> np.ndarray:
+        encoded = self._tokenizer.encode_batch(texts)
         fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
         feed = {
             wanted.name: np.array([getattr(text, fields[wanted.name]) for text in encoded], np.int64)
