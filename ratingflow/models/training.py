@@ -9,7 +9,7 @@ the state moves, under two megabytes per shard, and every example is used in eve
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ class TrainingSettings:
     :param batch_size: shared out among the shards that train side by side; no batch is larger.
     :param vector_dropout: the share of rows in which a vector is hidden, so that the network learns
         what to do for unknown users and businesses (Volkovs et al., "DropoutNet", 2017).
-    :param shard_rows: the fewest rows worth a task, and the most that one takes between averagings.
+    :param max_shard_rows: the most rows that a task holds, and trains on between two averagings.
     :param fan_in: the most states that are ever added up in one place.
     """
 
@@ -48,7 +48,7 @@ class TrainingSettings:
     batch_size: int = 4096
     seed: int = 42
     vector_dropout: float = 0.0
-    shard_rows: tuple[int, int] = (1024, 262_144)
+    max_shard_rows: int = 262_144
     fan_in: int = 32
 
 
@@ -86,9 +86,9 @@ def train_network(
         log.warning("there are no training examples; the network keeps its starting weights")
         return Training(0, None, [Epoch(network, None)] * settings.epochs)
 
-    fewest, most = settings.shard_rows
-    n_shards = min(task_slots(examples.sparkSession), ceil(n_examples / fewest))
-    segments = _deal(examples, n_shards, ceil(n_examples / (n_shards * most)))
+    # More shards mean fewer steps for each, so their number grows only with the root of the data.
+    n_shards = min(task_slots(examples.sparkSession), ceil(sqrt(n_examples / _SMALLEST_BATCH)))
+    segments = _deal(examples, n_shards, ceil(n_examples / (n_shards * settings.max_shard_rows)))
     batch_size = min(
         settings.batch_size,
         max(settings.batch_size // n_shards, _SMALLEST_BATCH),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratingflow.errors import InputError, require_columns
 from ratingflow.functions.columns import named
 from ratingflow.functions.numbers import is_finite, nan_to_null
-from ratingflow.operators.joins import drop_listed, keep_listed
+from ratingflow.operators.joins import keep_listed
 from ratingflow.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -121,13 +121,13 @@ def estimate_active_ids(reviews: DataFrame, precision_bits: int = 14) -> DataFra
     )
 
 
-def earliest_ratings(ratings: DataFrame, source: str) -> DataFrame:
-    """Each distinct learnable rating with its earliest date, labelled with where it came from."""
-    distinct = learnable(ratings).groupBy(*RATING).agg(F.min("date").alias("date"))
-    return distinct.withColumn("source", F.lit(source))
+def with_feedback(training: DataFrame, prediction_log: DataFrame) -> DataFrame:
+    """Each distinct learnable rating once, with its ``source`` and its earliest date there.
 
-
-def unseen_feedback(stored: DataFrame, prediction_log: DataFrame) -> DataFrame:
-    """The ratings that users gave in production and that the stored ratings do not hold yet."""
-    feedback = earliest_ratings(prediction_log.withColumnRenamed("ts", "date"), "feedback")
-    return drop_listed(feedback, stored.select(*RATING))
+    The source is ``stored`` for a training rating and ``feedback`` for one given only in production.
+    """
+    stored = training.select(*RATING, "date", F.lit("stored").alias("source"))
+    feedback = prediction_log.select(*RATING, F.col("ts").alias("date"), F.lit("feedback").alias("source"))
+    first = F.min(F.struct(F.col("source") != "stored", F.col("date").isNull(), "date", "source"))
+    distinct = learnable(stored.unionByName(feedback)).groupBy(*RATING).agg(first.alias("first"))
+    return distinct.select(*RATING, "first.date", "first.source")

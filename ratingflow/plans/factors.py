@@ -12,6 +12,7 @@ from ratingflow.models.als import PRESETS, AlsSettings, fit_factors
 from ratingflow.models.storage import save_factors
 from ratingflow.operators.evaluation import measure_errors
 from ratingflow.operators.id_maps import IdMaps
+from ratingflow.operators.joins import keep_listed
 from ratingflow.operators.ratings import ID_COLUMNS, RATING, by_entity, learnable
 from ratingflow.operators.splits import RATING_FILES, SPLITS, hold_out_at_random
 from ratingflow.operators.vector_tables import pad_to_common_width
@@ -93,8 +94,8 @@ def compare_presets(rating_files: DataFrame, output_dir: str, presets: dict[str,
         ratings.select("row_no", "file_name", *RATING), "ratings", mean=F.avg(F.when(in_training, F.col("stars")))
     )
     maps = IdMaps.of(ratings.where(in_training))
-    guess = F.lit(totals["mean"]).cast("double")
-    guesses = maps.encode(ratings).select("file_name", F.col("rating").alias("stars"), guess.alias("prediction"))
+    known = keep_listed(keep_listed(ratings, maps.users.select("user_id")), maps.businesses.select("business_id"))
+    guesses = known.withColumn("prediction", F.lit(totals["mean"]).cast("double"))
     baseline = flatten_metrics(measure_errors(guesses, "file_name")).get(f"{validation}_rmse")
 
     rows, run_ids = [], {}

@@ -15,7 +15,9 @@ def exchange_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews, path = read_table(spark, data_dir, "reviews"), scratch_path(spark, "reviews-csv")
     texts = [name for name, data_type in reviews.dtypes if data_type == "string"]
     write_csv(nans_to_nulls(reviews).withColumns({name: F.nullif(name, F.lit("")) for name in texts}), path)
-    return read_csv_inferred(spark, path, known=reviews.schema)
+    # A column without any value gives inference nothing to go on, and comes back as text.
+    columns = [F.col(field.name).cast(field.dataType) for field in reviews.schema]
+    return read_csv_inferred(spark, path, texts).select(*columns)
 
 
 EXCHANGE_REVIEWS_CSV_SQL = """

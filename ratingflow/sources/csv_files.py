@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ratingflow.errors import InputError, require_columns
+from ratingflow.session import temporary_defaults
 from ratingflow.sources import filesystem
 from ratingflow.sources.reading_order import number_in_reading_order, place_columns
 
@@ -79,18 +80,19 @@ def read_csv(
     return number_in_reading_order(_stack(scan.select("*", *place_columns()) for scan in scans), order_column)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, known: StructType | None = None) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, text_columns: Sequence[str] = ()) -> DataFrame:
     """Read CSV files with one header, inferring the column types at the cost of one more pass.
 
-    Files cannot show that ``007`` is an id, what an all-null column was, or that a time has no
-    zone. A column of ``known`` therefore keeps its type where the inferred one differs.
+    :param text_columns: columns that stay text whatever they look like, so that an id such as
+        ``007`` keeps its zeros.
     """
     sizes = _find_files(spark, path)
     files = filesystem.literal_patterns(sizes)
     options = {**_READ_OPTIONS, "multiLine": _read_whole_files(spark, sizes)}
-    fixed = {field.name: field for field in known or ()}
-    inferred = spark.read.options(**options, inferSchema=True).csv(files).schema
-    return spark.read.schema(StructType([fixed.get(f.name, f) for f in inferred])).options(**options).csv(files)
+    with temporary_defaults(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+        inferred = spark.read.options(**options, inferSchema=True).csv(files).schema
+    fields = [StructField(field.name, StringType()) if field.name in text_columns else field for field in inferred]
+    return spark.read.schema(StructType(fields)).options(**options).csv(files)
 
 
 def _stack(scans: Iterable[DataFrame]) -> DataFrame:

@@ -12,9 +12,9 @@ from ratingflow.operators.vector_tables import RANK, Factors, latest_per_id, usa
 from ratingflow.sources.csv_files import CSV_FILES
 from ratingflow.sources.exports import read_vector_export, read_vector_exports
 from ratingflow.sources.keyed_table import KeyedTable
-from ratingflow.sources.scratch import materialize_measured, scratch_scope
+from ratingflow.sources.scratch import materialize_measured, scratch_path, scratch_scope
 from ratingflow.streaming.events import once_per_event
-from ratingflow.streaming.sinks import LiveTable, cached, feed_table
+from ratingflow.streaming.sinks import LiveTable, feed_table
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +39,11 @@ def serve_requests(
     table = KeyedTable(spark, path, ["request_id"], StructType.fromDDL(_RESPONSE_SCHEMA))
 
     def respond(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), scratch_scope(spark):
-            table.upsert(answer_requests(batch, users, catalogue), batch_id)
+        # A stateful stream runs without adaptive execution, which the join needs for a hot user.
+        # So the batch is stored, and answered in the application's own session.
+        with scratch_scope(spark):
+            batch.write.parquet(stored := scratch_path(spark, "requests"))
+            table.upsert(answer_requests(spark.read.schema(batch.schema).parquet(stored), users, catalogue), batch_id)
 
     return feed_table(once_per_event(requests, "request_id", "user_id", "k"), table, respond, every)
 

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import json
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -57,10 +58,12 @@ def test_csv_failures(spark, tmp_path):
         read_csv(spark, str(tmp_path), schema).collect()
 
 
-def test_inferred_types_give_way_to_known_ones(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("id,n,x\n007,1,1.5\n")
-    assert rows_of(read_csv_inferred(spark, str(tmp_path))) == [(7, 1, 1.5)]
-    assert rows_of(read_csv_inferred(spark, str(tmp_path), StructType.fromDDL("id string"))) == [("007", 1, 1.5)]
+def test_types_are_inferred_except_for_columns_named_as_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,n,x,at\n007,1,1.5,2020-01-02 03:04:05.000006\n")
+    others = 1, 1.5, datetime(2020, 1, 2, 3, 4, 5, 6)
+    inferred = read_csv_inferred(spark, str(tmp_path))
+    assert rows_of(inferred) == [(7, *others)] and dict(inferred.dtypes)["at"] == "timestamp_ntz"
+    assert rows_of(read_csv_inferred(spark, str(tmp_path), ["id"])) == [("007", *others)]
 
 
 def test_json_lines_skip_blank_lines_and_extra_fields(spark, tmp_path):
