@@ -170,6 +170,7 @@ COMMANDS = (
     embed_review_texts,
     merge_feedback_ratings,
     reporting.data_quality_report,
+    reporting.profile_file,
     factors.build_id_maps,
     factors.train_als_model,
     factors.export_latent_vectors,

@@ -1,16 +1,23 @@
 """Pearson correlation matrices in long form. A constant column gives null, also on the diagonal."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.columns import named
 from ratingflow.functions.numbers import is_finite
+from ratingflow.operators.item_block import to_matrix
 from ratingflow.operators.joins import lookup
 from ratingflow.sources.scratch import materialize, materialize_measured
 
+MAX_NARROW_COLUMNS = 16
+
 _STARS = -1
+# A variance below this share of the sum of squares is rounding error.
+_ROUNDING = 1e-10
 
 
 def _pearson(covariance: Column, variance_a: Column, variance_b: Column) -> Column:
@@ -18,9 +25,22 @@ def _pearson(covariance: Column, variance_a: Column, variance_b: Column) -> Colu
     return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
 
 
-def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Correlate each pair of columns over the ``n`` rows in which both are finite, in one pass."""
+def pairwise_correlations(table: DataFrame, columns: Sequence[str], max_narrow: int = MAX_NARROW_COLUMNS) -> DataFrame:
+    """Correlate each pair of columns over the ``n`` rows in which both are finite."""
     cells = table.select(F.array(*(named(name).cast("double") for name in columns)).alias("cells"))
+    upper_half = _by_aggregates(cells) if len(columns) <= max_narrow else _by_matrix_products(cells, len(columns))
+    names = F.lit(list(columns))
+    grid = _matrix_cells(table, len(columns)).select(
+        names[F.col("a")].alias("column_a"),
+        names[F.col("b")].alias("column_b"),
+        F.least("a", "b").alias("a"),
+        F.greatest("a", "b").alias("b"),
+    )
+    return grid.join(upper_half, ["a", "b"], "left").drop("a", "b").fillna({"n": 0})
+
+
+def _by_aggregates(cells: DataFrame) -> DataFrame:
+    """For a few columns: one pass in which Spark keeps the moments of each pair of columns."""
     pairs = (
         cells.select("cells", F.posexplode("cells").alias("a", "x"))
         .where(is_finite("x"))
@@ -31,16 +51,31 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     r = _pearson(F.covar_pop("x", "y"), F.var_pop("x"), F.var_pop("y"))
     r = F.when(F.col("a") == F.col("b"), 1.0).otherwise(r)
-    half = pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.when(both_vary, r).alias("r"))
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.when(both_vary, r).alias("r"))
 
-    names = F.lit(list(columns))
-    grid = _matrix_cells(table, len(columns)).select(
-        names[F.col("a")].alias("column_a"),
-        names[F.col("b")].alias("column_b"),
-        F.least("a", "b").alias("a"),
-        F.greatest("a", "b").alias("b"),
-    )
-    return grid.join(half, ["a", "b"], "left").drop("a", "b").fillna({"n": 0})
+
+def _by_matrix_products(cells: DataFrame, width: int) -> DataFrame:
+    """For hundreds of columns: each task gets the sums of all pairs from four matrix products."""
+    means = cells.select(F.posexplode("cells")).where(is_finite("col")).groupBy("pos").avg("col")
+    centres = np.zeros(width)
+    for position, mean in means.collect():
+        centres[position] = mean
+    names = ["n", "x", "y", "xx", "yy", "xy"]
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, x, xx, xy = sums = np.zeros((4, width, width))
+        for batch in batches:
+            values = to_matrix(batch["cells"]) - centres
+            filled, values = np.isfinite(values).astype(float), np.nan_to_num(values, posinf=0, neginf=0)
+            sums += [filled.T @ filled, values.T @ filled, (values * values).T @ filled, values.T @ values]
+        a, b = np.triu_indices(width)
+        yield pa.record_batch([a, b, *(matrix[a, b] for matrix in (n, x, x.T, xx, xx.T, xy))], ["a", "b", *names])
+
+    partials = cells.mapInArrow(partial_sums, "a bigint, b bigint, " + ", ".join(f"{name} double" for name in names))
+    n, x, y, xx, yy, xy = (F.sum(name) for name in names)
+    both_vary = (n * xx - x * x > _ROUNDING * n * xx) & (n * yy - y * y > _ROUNDING * n * yy)
+    r = F.when(both_vary, _pearson(n * xy - x * y, n * xx - x * x, n * yy - y * y))
+    return partials.groupBy("a", "b").agg(n.cast("long").alias("n"), r.alias("r"))
 
 
 def flag_correlations(tally: DataFrame, width: int) -> DataFrame:

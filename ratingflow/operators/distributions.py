@@ -19,6 +19,7 @@ from ratingflow.sources.scratch import materialize
 from ratingflow.sources.tables import small_table
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+PERCENTS = (25, 50, 75)
 WHISKER_REACH = 1.5
 HISTOGRAM_BINS = 10
 
@@ -113,8 +114,22 @@ def histograms(values: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     return edges.join(counts, ["column_name", "bin"], "left").fillna({"n": 0})
 
 
+def weighted_percentiles(values: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """The rows of ``approximate_percentiles`` for weighted values, which a sketch cannot take. No rank error."""
+    percent = F.explode(F.lit(list(percents)))
+    reached = F.col("weight_upto") >= F.col("weight_total") * F.col("pct") / 100
+    found = (
+        cumulative_counts(values, ["column_name"])
+        .withColumn("pct", percent)
+        .groupBy("column_name", "pct")
+        .agg(F.sum("weight").alias("n"), F.min(F.when(reached, F.col("value"))).alias("estimate"))
+    )
+    wanted = small_table(values.sparkSession, zip(columns), "column_name string").withColumn("pct", percent)
+    return wanted.join(found, ["column_name", "pct"], "left").fillna({"n": 0})
+
+
 def approximate_percentiles(
-    table: DataFrame, columns: Sequence[str], percents: Sequence[int] = (25, 50, 75), accuracy: int = 10_000
+    table: DataFrame, columns: Sequence[str], percents: Sequence[int] = PERCENTS, accuracy: int = 10_000
 ) -> DataFrame:
     """Percentiles of a wide table's columns in one pass, to a rank error of about ``1 / accuracy``."""
     shares = [percent / 100 for percent in percents]

@@ -9,6 +9,14 @@ from ratingflow.session import set_default
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# Spark spots a hot partition by its compressed size, and rows that share a key compress well. So it
+# is told to look closer than it does by default, and to act even where that costs another shuffle.
+_SKEW_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
 
 def broadcast_if_small(table: DataFrame, measured_bytes: int, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a table for broadcast if its measured size is within the limit; else it is shuffled."""
@@ -23,7 +31,8 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     both sides come straight from a shuffle, which a table just grouped by the same key does not:
     its partitioning is reused. Restating the key as an equal expression earns it that shuffle.
     """
-    set_default(facts.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    for setting, value in _SKEW_SETTINGS.items():
+        set_default(facts.sparkSession, setting, value)
     keys = [on] if isinstance(on, str) else list(on)
     return facts.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 

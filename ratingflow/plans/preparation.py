@@ -202,7 +202,7 @@ def _vector_texts(spark: SparkSession, path: str, id_column: str, name: str) ->
 
 def _restaurant_ratings(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     ratings = with_both_ids(reviews).withColumn("stars", nan_to_null("stars"))
-    return once_per_review(of_restaurants(ratings, businesses), *RATING, "date")
+    return of_restaurants(once_per_review(ratings, *RATING, "date"), businesses)
 
 
 def _pruning_report(pruned: Pruned) -> dict:

@@ -1,12 +1,14 @@
-"""The stored report behind the data quality dashboard."""
+"""The stored tables behind the data quality dashboard."""
 
 from pyspark.sql import SparkSession
 
+from ratingflow.operators import distributions, profile
+from ratingflow.operators.correlations import pairwise_correlations
 from ratingflow.operators.quality import quality_report
 from ratingflow.plans.result import JobResult, finished
-from ratingflow.sources.csv_files import read_csv
+from ratingflow.sources.csv_files import read_csv, read_csv_inferred
 from ratingflow.sources.schemas import schema_of
-from ratingflow.sources.scratch import measure_while
+from ratingflow.sources.scratch import materialize_measured, measure_while
 from ratingflow.sources.tables import write_table
 
 
@@ -18,3 +20,20 @@ def data_quality_report(spark: SparkSession, rating_file: str, output_dir: str)
     report = quality_report(read_csv(spark, rating_file, schema_of("rating_files"), required=()))
     stored, written = measure_while(report, lambda observed: write_table(observed, f"{output_dir}/quality_report"))
     return finished("data_quality_report", stored, {"figures": written["rows"]})
+
+
+def profile_file(spark: SparkSession, csv_file: str, output_dir: str) -> JobResult:
+    """Profile every column of any CSV file, for the dashboard's distribution and correlation charts.
+
+    Overwrites the Parquet table ``columns`` in ``output_dir`` and, if there are numeric columns,
+    ``summary``, ``histograms``, ``boxes`` and ``correlations``.
+    """
+    table, measured = materialize_measured(read_csv_inferred(spark, csv_file), "profiled")
+    if numeric := profile.numeric_columns(table):
+        values = distributions.long_values(table, numeric)
+        write_table(distributions.summarize(values, numeric), f"{output_dir}/summary")
+        write_table(distributions.histograms(values), f"{output_dir}/histograms")
+        write_table(distributions.box_statistics(values), f"{output_dir}/boxes")
+        write_table(pairwise_correlations(table, numeric), f"{output_dir}/correlations")
+    columns = write_table(profile.describe_columns(table), f"{output_dir}/columns")
+    return finished("profile_file", columns, {**measured, "columns": len(table.columns), "numeric": len(numeric)})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.functions.numbers import finite_or_null, is_finite
+from ratingflow.functions.numbers import is_finite
 from ratingflow.operators import profile, rating_stats
 from ratingflow.operators.categories import of_restaurants
 from ratingflow.operators.ratings import RATING, estimate_active_ids, once_per_review
@@ -83,8 +83,9 @@ FROM restaurant_reviews WHERE stars IS NOT NULL GROUP BY stars
 
 def rating_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean restaurant rating month by month."""
-    reviews = of_restaurants(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "businesses"))
-    return rating_stats.monthly_trend(reviews.withColumns({"stars": finite_or_null("stars"), "weight": F.lit(1)}))
+    by_month = read_table(spark, data_dir, "reviews").withColumn("date", F.trunc(F.col("date").cast("date"), "month"))
+    tally = rating_stats.tally_stars(by_month, "business_id", "date")
+    return rating_stats.monthly_trend(of_restaurants(tally, read_table(spark, data_dir, "businesses")))
 
 
 RATING_MONTHLY_TREND_SQL = f"""

@@ -35,12 +35,15 @@ def _located_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(read_table(spark, data_dir, "reviews"), _places(spark, data_dir), "business_id", "left")
 
 
+def _coordinate_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's coordinates, weighted by its reviews instead of joined to every one of them."""
+    counts = read_table(spark, data_dir, "reviews").groupBy("business_id").count()
+    return distributions.long_values(counts.join(_places(spark, data_dir), "business_id"), COORDINATES, weight="count")
+
+
 def _values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The located reviews' numbers in long form. Coordinates are weighted instead of joined to each review."""
     reviews = read_table(spark, data_dir, "reviews")
-    places = reviews.groupBy("business_id").count().join(_places(spark, data_dir), "business_id")
-    own = distributions.long_values(reviews, numeric_columns(reviews))
-    return own.unionByName(distributions.long_values(places, COORDINATES, weight="count"))
+    return distributions.long_values(reviews, numeric_columns(reviews)).unionByName(_coordinate_values(spark, data_dir))
 
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +60,10 @@ FROM cells GROUP BY column_name
 
 
 def numeric_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quartiles of every numeric column, from a single pass."""
-    reviews = _located_reviews(spark, data_dir)
-    return distributions.approximate_percentiles(reviews, numeric_columns(reviews))
+    """Estimated quartiles of every numeric column, without shuffling a single review."""
+    reviews = read_table(spark, data_dir, "reviews")
+    coordinates = distributions.weighted_percentiles(_coordinate_values(spark, data_dir), COORDINATES)
+    return distributions.approximate_percentiles(reviews, numeric_columns(reviews)).unionByName(coordinates)
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,18 @@ from pyspark.sql.types import StructType
 
 from ratingflow.sources.schemas import TABLE_SCHEMAS
 
+# A backlog is worked off in bounded batches, and no file is passed over for being old.
+FILE_STREAM_OPTIONS = {"maxFilesPerTrigger": 10_000, "maxFileAge": "36500d"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a single file or a folder."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the same table as a stream that picks up new files."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**FILE_STREAM_OPTIONS)
     # A plain path must be a folder here; a pattern may match a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

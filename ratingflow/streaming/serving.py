@@ -13,13 +13,12 @@ from ratingflow.sources.csv_files import CSV_FILES
 from ratingflow.sources.exports import read_vector_export, read_vector_exports
 from ratingflow.sources.keyed_table import KeyedTable
 from ratingflow.sources.scratch import materialize_measured, scratch_path, scratch_scope
+from ratingflow.sources.tables import FILE_STREAM_OPTIONS
 from ratingflow.streaming.events import once_per_event
 from ratingflow.streaming.sinks import LiveTable, feed_table
 
 log = logging.getLogger(__name__)
 
-FILES_PER_BATCH = 1_000
-
 _RESPONSE_SCHEMA = "request_id bigint, user_id string, status string, business_ids array<string>, scores array<double>"
 _VECTOR_SCHEMA = "user_id string, row_no bigint, vector array<float>"
 
@@ -64,7 +63,7 @@ def follow_vector_exports(
     arrivals = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(pathGlobFilter=CSV_FILES, maxFilesPerTrigger=FILES_PER_BATCH)
+        .options(pathGlobFilter=CSV_FILES, **FILE_STREAM_OPTIONS)
         .load(exports)
         .select("path", "length")
     )

@@ -10,7 +10,8 @@ from tests.support import data_dir
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("ratingflow tests", "local[8]", {"spark.sql.shuffle.partitions": "8"})
+    # Eight cores, and a second attempt for a failed task, as a cluster would give it.
+    session = build_session("ratingflow tests", "local[8,2]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -103,6 +103,21 @@ def test_validation_users_without_a_vector_are_counted(spark, raw, tmp_path):
     assert (result.report["users"], result.report["users_without_vector"]) == (2, 1)
 
 
+def test_a_file_with_hundreds_of_flags_is_profiled(spark, tmp_path, capsys):
+    header = ",".join(["city", "stars", *(f"category_{i}" for i in range(300))])
+    lines = [",".join(map(str, ["Here", 1 + n % 2, *((n + i) % 2 for i in range(300))])) for n in range(40)]
+    (tmp_path / "wide.csv").write_text("\n".join([header, *lines]))
+    assert main(["profile-file", f"{tmp_path}/wide.csv", str(tmp_path)], spark) == 0
+    assert json.loads(capsys.readouterr().out) == {"rows": 40, "columns": 302, "numeric": 301}
+    with_stars = spark.read.parquet(f"{tmp_path}/correlations").where("column_a = 'stars'")
+    assert rows_of(with_stars, "column_b", "r")[:2] == [("category_0", 1.0), ("category_1", -1.0)]
+    assert spark.read.parquet(f"{tmp_path}/histograms").count() == 3010
+
+    assert main(["data-quality-report", f"{tmp_path}/wide.csv", str(tmp_path)], spark) == 0
+    report = {row[:2]: row.value for row in spark.read.parquet(f"{tmp_path}/quality_report").collect()}
+    assert (report["overview", "duplicates"], report["best_cities", "Here"]) == (38, 1.5)
+
+
 def test_settings_can_be_given_on_the_command_line(spark, tmp_path):
     (tmp_path / "a.csv").write_text("user_id,business_id,stars\n" + "u,b,5\n" * 20)
     paths = [f"{tmp_path}/a.csv", f"{tmp_path}/maps"]

@@ -39,6 +39,19 @@ def test_correlation_uses_pairwise_complete_rows(table):
     assert (matrix["b", "b"], matrix["b", "c"], matrix["c", "c"]) == ((4, 1.0), (4, None), (4, None))
 
 
+def test_the_matrix_form_for_wide_tables_gives_the_same_correlations(spark):
+    rows = spark.range(0, 500, 1, 4).selectExpr(
+        "1e9 + sin(id) AS large",
+        "if(id % 5 = 0, NULL, sin(id) + cos(3 * id)) AS gaps",
+        "if(id % 7 = 0, double('inf'), id % 2) AS flag",
+        "if(id % 5 = 0, id, 0.3D) AS constant_beside_gaps",
+        "0.1D AS constant",
+        "double('nan') AS nothing",
+    )
+    narrow, wide = (rows_of(correlations.pairwise_correlations(rows, rows.columns, limit)) for limit in (6, 5))
+    assert_same_rows(wide, narrow, tolerance=1e-6)
+
+
 def test_flag_correlations_equal_those_of_the_spread_columns(table):
     rows = [(1.0, [0, 2], 3), (4.5, [1, 2], 1), (5.0, [0, 1, 2], 2), (2.0, [2], 4)]
     sparse = correlations.flag_correlations(table("stars double, category_idxs array<int>, weight int", *rows), 4)
