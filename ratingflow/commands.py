@@ -14,10 +14,10 @@ from pyspark.sql import SparkSession
 from ratingflow import queries
 from ratingflow.errors import InputError
 from ratingflow.models.encoders import EMBEDDING_WIDTH, OnnxEncoder
-from ratingflow.operators.recommendations import DEFAULT_K
 from ratingflow.plans import factors, ingestion, networks, preparation, promotion, recommending, reporting, retraining
 from ratingflow.plans.result import JobResult, finished
 from ratingflow.queries.inputs import rating_file, served_model, stored_factors
+from ratingflow.recommend.responses import DEFAULT_K
 from ratingflow.sources.scratch import measure_while
 from ratingflow.sources.tables import read_table, stream_table, write_table
 from ratingflow.streaming import deliveries, prediction_metrics, request_metrics, service_monitor, serving

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.numbers import shuffle_key
+from ratingflow.models.features import INPUT_COLUMNS
 from ratingflow.models.network import HIDDEN_UNITS, MAX_RATING, InputLayout, Network
-from ratingflow.operators.features import INPUT_COLUMNS
 from ratingflow.session import task_slots
-from ratingflow.sources.scratch import checkpoint, materialize, materialize_measured
+from ratingflow.sources.scratch import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -77,10 +77,12 @@ class Training:
 def train_network(
     examples: DataFrame, row_key: str, layout: InputLayout, settings: TrainingSettings = TrainingSettings()
 ) -> Training:
-    """Fit a network to ``stars`` on all rows, which carry the columns that ``FeatureSet.attach`` adds."""
+    """Fit a network to ``stars`` on all rows, which carry the columns that ``FeatureSet.attach`` adds.
+
+    The examples are read twice, so store them first if they are costly to make.
+    """
     examples = examples.select(shuffle_key(row_key, settings.seed).alias("draw"), *INPUT_COLUMNS, "stars")
-    examples, measured = materialize_measured(examples, "examples", mean=F.avg("stars"))
-    n_examples, mean = measured["rows"], measured["mean"]
+    n_examples, mean = examples.agg(F.count("*"), F.avg("stars")).first()
     network = Network.untrained(layout, settings.hidden, MAX_RATING / 2 if mean is None else mean, settings.seed)
     if not n_examples:
         log.warning("there are no training examples; the network keeps its starting weights")

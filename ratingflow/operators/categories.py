@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratingflow.errors import InputError
 from ratingflow.functions.text import category_tokens, is_restaurant
 from ratingflow.functions.vectors import zeros
-from ratingflow.operators.joins import keep_listed, lookup
+from ratingflow.joins import keep_listed, lookup
 from ratingflow.operators.ordering import number_rows
 from ratingflow.sources.tables import small_table
 

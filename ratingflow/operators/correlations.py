@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.columns import named
 from ratingflow.functions.numbers import is_finite
-from ratingflow.operators.item_block import to_matrix
-from ratingflow.operators.joins import lookup
+from ratingflow.joins import lookup
+from ratingflow.matrices import to_matrix
 from ratingflow.sources.scratch import materialize, materialize_measured
 
 MAX_NARROW_COLUMNS = 16

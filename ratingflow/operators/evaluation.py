@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.functions.numbers import is_finite, nearest_star, percentage
-from ratingflow.operators.joins import keep_listed, lookup
+from ratingflow.joins import keep_listed, lookup
 from ratingflow.operators.ordering import running_totals
 from ratingflow.sources.scratch import materialize
 from ratingflow.sources.tables import small_table

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, keep_listed, lookup
+from ratingflow.joins import MAX_BROADCAST_BYTES, broadcast_if_small, keep_listed, lookup
 from ratingflow.sources.scratch import checkpoint, materialize_measured, measure_while
 
 log = logging.getLogger(__name__)

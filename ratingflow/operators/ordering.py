@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingflow.operators.joins import drop_listed, keep_listed, lookup
+from ratingflow.joins import drop_listed, keep_listed, lookup
 from ratingflow.session import shuffle_partitions
 from ratingflow.sources.scratch import materialize, materialize_measured
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratingflow.errors import InputError, require_columns
 from ratingflow.functions.columns import named
 from ratingflow.functions.numbers import is_finite, nan_to_null
-from ratingflow.operators.joins import keep_listed
+from ratingflow.joins import keep_listed
 from ratingflow.sources.tables import small_table
 
 log = logging.getLogger(__name__)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.numbers import shuffle_key, uniform_draw
-from ratingflow.operators.joins import flag_listed, lookup
+from ratingflow.joins import flag_listed, lookup
 from ratingflow.operators.ordering import number_rows, running_totals
 from ratingflow.sources.scratch import materialize
 

@@ -17,7 +17,7 @@ from ratingflow.functions.vectors import (
     parse_decimal_list,
     parse_vector_lenient,
 )
-from ratingflow.operators.joins import flag_listed, lookup
+from ratingflow.joins import flag_listed, lookup
 from ratingflow.sources.scratch import materialize_measured
 
 RANK = 10

@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions.vectors import vector_columns
+from ratingflow.joins import keep_listed
 from ratingflow.models.als import PRESETS, AlsSettings, fit_factors
 from ratingflow.models.storage import save_factors
 from ratingflow.operators.evaluation import measure_errors
 from ratingflow.operators.id_maps import IdMaps
-from ratingflow.operators.joins import keep_listed
 from ratingflow.operators.ratings import ID_COLUMNS, RATING, by_entity, learnable
 from ratingflow.operators.splits import RATING_FILES, SPLITS, hold_out_at_random
 from ratingflow.operators.vector_tables import pad_to_common_width
 from ratingflow.plans.result import JobResult, finished
 from ratingflow.sources.exports import read_ratings, read_vector_export, write_vector_export
 from ratingflow.sources.runs import flatten_metrics, new_run_id, record_run
-from ratingflow.sources.scratch import materialize, materialize_measured
+from ratingflow.sources.scratch import materialize, materialize_measured, scratch_path
 from ratingflow.sources.tables import small_table, write_table
 
 _COMPARISON_SCHEMA = (
@@ -71,7 +71,7 @@ def export_latent_vectors(
     Overwrites the CSV folders ``user_vectors`` and ``item_vectors`` in ``output_dir``.
     """
     ratings, maps = _read_learnable(spark, training_file), IdMaps.load(spark, id_maps_dir)
-    factors = fit_factors(ratings, "row_no", maps, settings)
+    factors = save_factors(fit_factors(ratings, "row_no", maps, settings), scratch_path(spark, "factors"))
     write_vector_export(factors.users, maps.users, f"{output_dir}/user_vectors")
     write_vector_export(factors.businesses, maps.businesses, f"{output_dir}/item_vectors")
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from ratingflow.errors import InputError
 from ratingflow.functions.numbers import nan_to_null
+from ratingflow.joins import lookup
 from ratingflow.operators.categories import (
     MIN_CATEGORY_COUNT,
     build_vocabulary,
@@ -18,7 +19,6 @@ from ratingflow.operators.categories import (
     restaurants,
     vocabulary_labels,
 )
-from ratingflow.operators.joins import lookup
 from ratingflow.operators.k_core import MAX_ROUNDS, MIN_RATINGS, Pruned, prune_sparse
 from ratingflow.operators.ratings import (
     PAIR,

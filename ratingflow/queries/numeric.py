@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.joins import lookup
 from ratingflow.operators import categories, correlations, distributions
-from ratingflow.operators.joins import lookup
 from ratingflow.operators.profile import numeric_columns
 from ratingflow.operators.rating_stats import tally_stars
 from ratingflow.queries.sql_parts import VOCABULARY

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators import traffic
-from ratingflow.operators.recommendations import classify_requests
 from ratingflow.queries.inputs import stored_factors
 from ratingflow.queries.sql_parts import STORED_FACTORS, WINDOW_STARTS
+from ratingflow.recommend.responses import classify_requests
 from ratingflow.sources.tables import read_table
 
 

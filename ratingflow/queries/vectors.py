@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions.numbers import is_finite
+from ratingflow.models.features import FeatureSet, export_inputs
 from ratingflow.operators.categories import restaurants
 from ratingflow.operators.embeddings import mean_embeddings
 from ratingflow.operators.evaluation import error_metrics
-from ratingflow.operators.features import FeatureSet, export_inputs
 from ratingflow.operators.ratings import ID_COLUMNS, PAIR, RATING, once_per_review
 from ratingflow.operators.splits import RATING_FILES
 from ratingflow.operators.vector_tables import export_health, vector_coverage

@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.operators.item_block import to_matrix
-from ratingflow.operators.joins import lookup
+from ratingflow.joins import lookup
+from ratingflow.matrices import to_matrix
 from ratingflow.operators.profile import sample_rows
-from ratingflow.operators.top_k import Catalogue, open_catalogue
+from ratingflow.recommend.top_k import Catalogue, open_catalogue
 from ratingflow.sources.scratch import materialize, materialize_measured
 from ratingflow.sources.tables import small_table
 

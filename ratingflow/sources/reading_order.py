@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingflow.operators.joins import broadcast_if_small
+from ratingflow.joins import broadcast_if_small
 from ratingflow.sources.scratch import materialize_measured
 
 _SPLIT = ["_file", "_split_start"]

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratingflow.errors import InputError
-from ratingflow.operators.recommendations import answer_requests
-from ratingflow.operators.top_k import open_catalogue
 from ratingflow.operators.vector_tables import RANK, Factors, latest_per_id, usable_vectors
+from ratingflow.recommend.responses import answer_requests
+from ratingflow.recommend.top_k import open_catalogue
 from ratingflow.sources.csv_files import CSV_FILES
 from ratingflow.sources.exports import read_vector_export, read_vector_exports
 from ratingflow.sources.keyed_table import KeyedTable

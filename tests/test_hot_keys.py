@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from ratingflow.operators.joins import broadcast_if_small, flag_listed, lookup
+from ratingflow.joins import broadcast_if_small, flag_listed, lookup
 from ratingflow.operators.ordering import number_rows, running_totals
 from tests.support import final_plan, rows_of
 

@@ -6,8 +6,8 @@ from math import nan
 import pytest
 
 from ratingflow.errors import InputError
+from ratingflow.models.features import features_and_label
 from ratingflow.operators import categories, ratings
-from ratingflow.operators.features import features_and_label
 from ratingflow.operators.id_maps import IdMaps
 from tests.support import rows_of
 
