@@ -9,12 +9,13 @@ from ratingflow.session import set_default
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-# Spark spots a hot partition by its compressed size, and rows that share a key compress well. So it
-# is told to look closer than it does by default, and to act even where that costs another shuffle.
+# Spark spots and cuts a hot partition by its compressed size, and narrow rows that share a key
+# compress well. So it is told to look closer and cut finer, even where that costs another shuffle.
 _SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
 }
 
 

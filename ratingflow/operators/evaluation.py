@@ -70,22 +70,28 @@ def ranking_quality(ranked: DataFrame, relevant: DataFrame, cutoffs: Sequence[in
     )
 
 
-def compare_with_main_version(predictions: DataFrame) -> DataFrame:
+def daily_errors(prediction_log: DataFrame) -> DataFrame:
+    """Per day and version: ``traffic``, the ``n`` rated predictions, and their squared errors' mean and scatter."""
+    predictions = prediction_log.select("prediction_id", "ts", "model_version", "prediction", "stars").distinct()
+    squared = F.when(is_finite("prediction") & is_finite("stars"), (F.col("prediction") - F.col("stars")) ** 2)
+    return predictions.groupBy(F.col("ts").cast("date").alias("day"), "model_version").agg(
+        F.count("*").alias("traffic"),
+        F.count(squared).alias("n"),
+        F.avg(squared).alias("mse"),
+        (F.var_pop(squared) * F.count(squared)).alias("scatter"),
+    )
+
+
+def compare_with_main_version(prediction_log: DataFrame) -> DataFrame:
     """An A/B test of each version against the one that had most of the traffic on the same days.
 
     Only shared days count, so a week that is hard for every model favours neither. The daily
     differences in mean squared error are pooled with weights ``n * m / (n + m)``; a ``z_score``
     below about -2 means that the version is better than its control.
     """
-    squared = F.when(is_finite("prediction") & is_finite("stars"), (F.col("prediction") - F.col("stars")) ** 2)
-    days = predictions.groupBy(F.col("ts").cast("date").alias("day"), "model_version").agg(
-        F.count("*").alias("traffic"),
-        F.count(squared).alias("n"),
-        F.avg(squared).alias("mse"),
-        F.coalesce(F.var_pop(squared) * F.count(squared), F.lit(0.0)).alias("scatter"),
-    )
     busiest_first = Window.partitionBy("day").orderBy(F.desc("traffic"), "model_version")
-    paired = days.withColumn("control", F.first(F.struct("model_version", "n", "mse", "scatter")).over(busiest_first))
+    control = F.first(F.struct("model_version", "n", "mse", "scatter")).over(busiest_first)
+    paired = daily_errors(prediction_log).withColumn("control", control)
 
     n, m = F.col("n"), F.col("control.n")
     weight = n / (n + m) * m

@@ -16,6 +16,7 @@ RECOMMEND_HANDLER = "/recommend"
 # Rates are taken over a minute that slides by the interval at which counters are read.
 WINDOW_SECONDS = 60
 SLIDE_SECONDS = 15
+_WINDOWS_PER_STRETCH = 40
 
 # The service's counters.
 REQUESTS_METRIC = "http_requests_total"
@@ -37,30 +38,44 @@ def sliding_minute(time: str) -> Column:
     return F.window(time, f"{WINDOW_SECONDS} seconds", f"{SLIDE_SECONDS} seconds")
 
 
-def samples_by_window(samples: DataFrame) -> DataFrame:
-    """Each distinct finite counter sample, once for every ``window_start`` whose minute holds it."""
+def sliding_rates(samples: DataFrame) -> DataFrame:
+    """The increase and per-second rate of each series in each sliding minute with two or more samples.
+
+    A falling value means that the counter restarted from zero. The rate covers the time from the
+    first sample to the last and is not extended to the window's edges.
+    """
+    # Samples are shuffled and sorted once, in slightly overlapping stretches of many windows, and
+    # only then repeated for each of their windows.
+    stride, slide = _WINDOWS_PER_STRETCH * SLIDE_SECONDS, f"INTERVAL {SLIDE_SECONDS} SECONDS"
+    stretch = F.window("ts", f"{stride + WINDOW_SECONDS - SLIDE_SECONDS} seconds", f"{stride} seconds").start
     distinct = samples.where(is_finite("value")).select(*SERIES, "ts", "value").distinct()
-    return distinct.withColumn("window_start", sliding_minute("ts").start)
+    steps = _with_steps(distinct.withColumn("stretch", stretch), "stretch")
+
+    last = F.expr(f"(ts - stretch) DIV {slide}")
+    first = last - WINDOW_SECONDS // SLIDE_SECONDS + 1
+    windows = F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.lit(_WINDOWS_PER_STRETCH - 1)))
+    windowed = steps.withColumn("i", F.explode(windows)).withColumn("window_start", F.expr(f"stretch + i * {slide}"))
+    return _add_up_steps(windowed, "stretch", "window_start").drop("stretch")
 
 
 def rates_per_window(windowed: DataFrame) -> DataFrame:
-    """The increase and per-second rate of each series in each window with two or more samples.
+    """``sliding_rates`` for distinct samples that already come once per ``window_start``."""
+    return _add_up_steps(_with_steps(windowed, "window_start"), "window_start")
 
-    A falling value means that the counter restarted from zero. The rate covers the time from the
-    first sample to the last and is not extended to the window's edges.
-    """
-    keys = ["window_start", *SERIES]
-    value, before = F.col("value"), F.lag("value").over(Window.partitionBy(*keys).orderBy("ts"))
-    rise = F.when(value >= before, value - before).when(value < before, value)
+
+def _with_steps(samples: DataFrame, period: str) -> DataFrame:
+    in_order = Window.partitionBy(period, *SERIES).orderBy("ts")
+    value, before = F.col("value"), F.lag("value").over(in_order)
+    rise = F.when(value >= before, value - before).otherwise(value)
+    return samples.withColumns({"rise": rise, "since": F.lag("ts").over(in_order)})
+
+
+def _add_up_steps(steps: DataFrame, *periods: str) -> DataFrame:
+    increase = F.sum(F.when(F.col("since") >= F.col("window_start"), F.col("rise")))
     seconds = (F.max("ts") - F.min("ts")).cast("decimal(18, 6)").cast("double")
     return (
-        windowed.withColumn("rise", rise)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_samples"),
-            F.sum("rise").alias("increase"),
-            F.try_divide(F.sum("rise"), seconds).alias("rate"),
-        )
+        steps.groupBy(*periods, *SERIES)
+        .agg(F.count("*").alias("n_samples"), increase.alias("increase"), F.try_divide(increase, seconds).alias("rate"))
         .where(F.col("n_samples") >= 2)
     )
 

@@ -60,7 +60,7 @@ FROM (SELECT *, list(week_start) OVER (PARTITION BY user_id) AS active FROM user
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every counter's increase and per-second rate over a sliding minute; unused labels read ``none``."""
-    rates = traffic.rates_per_window(traffic.samples_by_window(read_table(spark, data_dir, "metric_samples")))
+    rates = traffic.sliding_rates(read_table(spark, data_dir, "metric_samples"))
     return rates.fillna("none", subset=list(traffic.SERIES))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ratingflow.errors import InputError, require_columns
-from ratingflow.session import temporary_defaults
+from ratingflow.session import task_slots, temporary_defaults
 from ratingflow.sources import filesystem
 from ratingflow.sources.reading_order import number_in_reading_order, place_columns
 
@@ -126,10 +126,10 @@ def _group_by_header(spark: SparkSession, files: Iterable[str]) -> dict[tuple[st
 def _read_whole_files(spark: SparkSession, sizes: dict[str, int]) -> bool:
     """Whether each file is read by one task, which is the only way to allow line breaks inside values.
 
-    That costs nothing for small files. Large ones are searched for a line that ends inside quotes,
-    and are split among tasks if there is none.
+    That costs nothing while files are small or many. Otherwise they are searched for a line that
+    ends inside quotes, and are split among tasks if there is none.
     """
-    if max(sizes.values()) <= LARGE_FILE_BYTES:
+    if max(sizes.values()) <= max(LARGE_FILE_BYTES, sum(sizes.values()) / task_slots(spark)):
         return True
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return not spark.read.text(filesystem.literal_patterns(sizes)).where(quotes % 2 == 1).isEmpty()

@@ -1,14 +1,16 @@
 """Profiles, distributions, correlations and error metrics."""
 
+from datetime import datetime, timedelta
 from math import nan
 
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
-from ratingflow.operators import correlations, distributions, evaluation, profile, rating_stats
+from ratingflow.operators import correlations, distributions, evaluation, profile, rating_stats, traffic
 from ratingflow.operators.quality import quality_report
 from ratingflow.queries import dashboard, numeric
+from ratingflow.sources.schemas import TABLE_SCHEMAS
 from tests.brute_force import within_rank_error
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -132,3 +134,11 @@ def test_ranking_quality_of_a_short_list(table):
     ranked = table("user_id string, rank int, business_id int", ("u", 1, 1), ("u", 2, 2))
     relevant = table("user_id string, business_id int", *(("u", item) for item in (1, 3, 4, 5)))
     assert_same_rows(rows_of(evaluation.ranking_quality(ranked, relevant, [3])), [(3, 1, 1 / 3, 1 / 4, 1 / 3)])
+
+
+def test_a_counter_reset_adds_the_new_value(table):
+    start, labels = datetime(2025, 3, 1, 11, 59, 30), ("requests", "job", "web", None, None, None)
+    samples = [(start + timedelta(seconds=15 * i), *labels, value) for i, value in enumerate([10.0, 40.0, 5.0, 35.0])]
+    rates = traffic.sliding_rates(table(TABLE_SCHEMAS["metric_samples"], *samples, samples[1]))
+    expected = [(2, 30, 2), (3, 35, 35 / 30), (4, 65, 65 / 45), (3, 35, 35 / 30), (2, 30, 2)]
+    assert [row[-3:] for row in rows_of(rates)] == expected

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from ratingflow.cli import main
 from ratingflow.commands import TRACKED_METRICS
 from ratingflow.errors import InputError
 from ratingflow.queries import deliveries, streams
@@ -156,3 +157,9 @@ def test_the_vector_store_follows_arriving_exports(spark, tmp_path, numbered, ve
         (tmp_path / f"in/export {number}.csv").write_text(text)
         result = serving.follow_vector_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out", numbered).result()
     assert rows_of(result, "user_id", "vector") == [("a", vector_of_a), ("b", [5.0])]
+
+
+@pytest.mark.parametrize("command", [["track", "predictions"], ["monitor-service-metrics"]], ids=str)
+def test_a_stream_with_limited_lateness_runs_from_the_command_line(spark, sample_dir, tmp_path, command):
+    assert main([*command, sample_dir, str(tmp_path), "--lateness", "1 hour"], spark) == 0
+    assert spark.read.parquet(f"{tmp_path}/changes/0-0").count() > 0
