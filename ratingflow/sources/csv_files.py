@@ -29,8 +29,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _WRITE_OPTIONS = {**_DIALECT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-# Naming an impossible text as the null value keeps a quoted empty string apart from an empty field.
-_READ_OPTIONS = {**_DIALECT, "mode": "FAILFAST", "nullValue": chr(0xFFFF)}
+_READ_OPTIONS = {
+    **_DIALECT,
+    "mode": "FAILFAST",
+    # An impossible text as the null value keeps a quoted empty string apart from an empty field.
+    "nullValue": f"{chr(0xFFFF)}null",
+    # Left unset this is the NUL character, which the parser would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+}
 _HEADER_READERS = 16
 # The part files of one Spark write differ only in this number, and they share their header.
 _PART_NUMBER = re.compile(r"(?<=/part-)\d+(?=-[0-9a-f-]{36})")
