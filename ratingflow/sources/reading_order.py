@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.joins import broadcast_if_small
+from ratingflow.session import set_default, task_slots
 from ratingflow.sources.scratch import materialize_measured
 
 _SPLIT = ["_file", "_split_start"]
@@ -24,9 +25,16 @@ def number_in_reading_order(scan: DataFrame, name: str) -> DataFrame:
     A first pass counts the rows of each file split. Only that list of splits is sorted, and Spark
     holds such a list anyway to plan the scan.
     """
-    splits = scan.groupBy(*_SPLIT).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+    # Left to itself, Spark cuts files by the cores that it has at the moment. Both passes must cut
+    # them alike, also when executors come or go in between.
+    set_default(scan.sparkSession, "spark.sql.files.minPartitionNum", str(task_slots(scan.sparkSession)))
+    serial, first, last = F.col("_serial"), F.col("_first"), F.col("_last")
+    splits = scan.groupBy(*_SPLIT).agg(F.min(serial).alias("_first"), F.max(serial).alias("_last"))
     so_far = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shifts = splits.select(*_SPLIT, (F.sum("_rows").over(so_far) - F.col("_last")).alias("_shift"))
-    shifts, measured = materialize_measured(shifts, "splits", size=F.sum(F.octet_length("_file") + 40))
-    shifted = scan.join(broadcast_if_small(shifts, measured["size"] or 0), _SPLIT)
-    return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop(*_SPLIT, "_serial", "_shift")
+    shifts = splits.withColumn("_shift", F.sum(last - first + 1).over(so_far) - last)
+    shifts, measured = materialize_measured(shifts, "splits", size=F.sum(F.octet_length("_file") + 56))
+
+    mismatch = F.raise_error(F.concat("_file", F.lit(" has changed or been cut anew since its rows were counted")))
+    number = F.when(serial.between(first, last), serial + F.col("_shift")).otherwise(mismatch)
+    shifted = scan.join(broadcast_if_small(shifts, measured["size"] or 0), _SPLIT, "left")
+    return shifted.withColumn(name, number).drop("_serial", *shifts.columns)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from posixpath import normpath
+from threading import Lock
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,19 +19,21 @@ from ratingflow.sources.tables import write_table
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_name = ContextVar("scratch_name", default=f"ratingflow-{uuid.uuid4().hex}")
+_choosing_folder = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="ratingflow-")
-    if normpath(urlparse(folder).path) not in (context.getCheckpointDir() or ""):
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    with _choosing_folder:
+        in_use = context.getCheckpointDir() or ""
+        if named and normpath(urlparse(named).path) not in in_use:
+            context.setCheckpointDir(named)
+        elif not in_use:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="ratingflow-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

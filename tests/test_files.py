@@ -89,6 +89,22 @@ def test_lines_are_numbered_across_files_and_splits(spark, configure, tmp_path):
     assert rows_of(read_raw_lines(spark, str(tmp_path)), "line_no", "line") == list(enumerate(lines, start=1))
 
 
+def test_line_numbers_survive_losing_executors_between_the_two_passes(spark, configure, tmp_path):
+    configure({"spark.sql.files.openCostInBytes": "10", "spark.sql.leafNodeDefaultParallelism": "8"})
+    (tmp_path / "a.json").write_text("".join(f"{n}\n" for n in range(1, 601)))
+    numbered = read_raw_lines(spark, str(tmp_path))
+    configure({"spark.sql.leafNodeDefaultParallelism": "5"})
+    assert rows_of(numbered, "line_no", "line") == [(n, str(n)) for n in range(1, 601)]
+
+
+def test_files_that_are_cut_anew_fail_instead_of_getting_wrong_numbers(spark, configure, tmp_path):
+    (tmp_path / "a.json").write_text("".join(f"{n}\n" for n in range(1, 601)))
+    numbered = read_raw_lines(spark, str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    with pytest.raises(Exception, match="since its rows were counted"):
+        numbered.collect()
+
+
 def test_embeddings_without_a_column_are_refused(table, tmp_path):
     with pytest.raises(InputError, match="date"):
         exports.write_embeddings(table("review_id string, embedding array<float>"), str(tmp_path))
@@ -129,9 +145,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_ow
 
 def test_only_a_local_session_may_go_without_a_shared_folder():
     def session(master: str):
-        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
+        folders = [None]
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
         return SimpleNamespace(sparkContext=context, conf={})
 
-    assert Path(scratch.shared_folder(session("local[2]"))).is_dir()
+    local = session("local[2]")
+    chosen = scratch.shared_folder(local)
+    assert Path(chosen).is_dir() and scratch.shared_folder(local) == chosen
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session("yarn"))
