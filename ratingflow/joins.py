@@ -2,20 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.session import set_default
+from ratingflow.session import set_default, task_slots
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
-# Spark spots and cuts a hot partition by its compressed size, and narrow rows that share a key
-# compress well. So it is told to look closer and cut finer, even where that costs another shuffle.
-_SKEW_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+# Spark spots a hot partition by its compressed size. Among thousands, one with a third of the rows
+# stands out. Among a few it does not, since rows that share a key compress well, so a small cluster
+# is told to look closer and cut finer.
+_SMALL_CLUSTER_SLOTS = 64
+_FINE_SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.25",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
 }
 
 
@@ -32,8 +33,7 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     both sides come straight from a shuffle, which a table just grouped by the same key does not:
     its partitioning is reused. Restating the key as an equal expression earns it that shuffle.
     """
-    for setting, value in _SKEW_SETTINGS.items():
-        set_default(facts.sparkSession, setting, value)
+    _split_hot_partitions(facts.sparkSession)
     keys = [on] if isinstance(on, str) else list(on)
     return facts.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
@@ -52,3 +52,11 @@ def flag_listed(facts: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a column telling whether the row's key occurs in ``keys``, which may hold repeats."""
     listed = keys.distinct().withColumn(flag, F.lit(True))
     return lookup(facts, listed, keys.columns, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def _split_hot_partitions(spark: SparkSession) -> None:
+    """Have the session split a hot partition even at the cost of another shuffle. Its owner's settings win."""
+    set_default(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    if task_slots(spark) <= _SMALL_CLUSTER_SLOTS:
+        for setting, value in _FINE_SKEW_SETTINGS.items():
+            set_default(spark, setting, value)

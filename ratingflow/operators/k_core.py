@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.joins import MAX_BROADCAST_BYTES, broadcast_if_small, keep_listed, lookup
+from ratingflow.operators.ratings import PAIR, with_both_ids
 from ratingflow.sources.scratch import checkpoint, materialize_measured, measure_while
 
 log = logging.getLogger(__name__)
@@ -22,8 +23,6 @@ log = logging.getLogger(__name__)
 MIN_RATINGS = 3
 MAX_ROUNDS = 10
 
-_USER, _BUSINESS = _SIDES = ("user_id", "business_id")
-_PARTNER = {_USER: _BUSINESS, _BUSINESS: _USER}
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -69,29 +68,59 @@ def prune_sparse(
     """
     if min(min_user, min_business) < 1 or (max_rounds is not None and max_rounds < 1):
         raise ValueError("the minimum counts and max_rounds must be at least 1")
-    peeling = _Peeling(ratings, [(min_user, min_business)], max_broadcast_bytes)
-    (history,), standing = peeling.run(max_rounds)
+    (history,), survivors = _peel(ratings, [min_user], [min_business], max_rounds, max_broadcast_bytes)
     for step in history:
         log.info("pruning round %d: %d -> %d rows", step.round_no, step.rows_before, step.rows_after)
     if history[-1].converged:
         log.info("pruning converged")
     else:
         log.warning("pruning stopped at its limit of %d before converging", max_rounds)
-
-    survivors = peeling.ratings
-    for side in _SIDES:
-        survivors = keep_listed(survivors, standing[side].select(side))
     return Pruned(survivors.select(*ratings.columns), history)
 
 
 def core_sizes(ratings: DataFrame, minimums: Sequence[int]) -> dict[int, PruningRound]:
-    """For each minimum, the last round of pruning to convergence. All are pruned side by side."""
-    peeling = _Peeling(ratings.select(*_SIDES), [(k, k) for k in minimums], MAX_BROADCAST_BYTES)
-    histories, _ = peeling.run(max_rounds=None)
-    return {k: history[-1] for k, history in zip(minimums, histories)}
+    """For each minimum, the last round of pruning to convergence. All share the passes over the ratings."""
+    histories, _ = _peel(ratings.select(*PAIR), minimums, minimums, None, MAX_BROADCAST_BYTES)
+    return {minimum: history[-1] for minimum, history in zip(minimums, histories)}
 
 
-class _Step(NamedTuple):
+def _peel(
+    ratings: DataFrame,
+    user_minimums: Sequence[int],
+    business_minimums: Sequence[int],
+    max_rounds: int | None,
+    max_broadcast_bytes: int,
+) -> tuple[list[list[PruningRound]], DataFrame]:
+    """Prune at one or more levels, each a pair of minimums.
+
+    Returns every level's history and, if there is only one level, the ratings that survive it.
+    """
+    ratings, measured = materialize_measured(with_both_ids(ratings), "ratings")
+    users = _Side(ratings, "user_id", user_minimums, max_broadcast_bytes)
+    businesses = _Side(ratings, "business_id", business_minimums, max_broadcast_bytes)
+    histories = [[] for _ in user_minimums]
+
+    running = dict(enumerate(histories))
+    users.step(partners=None)
+    while running:
+        user_tallies, standing_users = users.tallies, users.standing
+        businesses.step(users)
+        # Only the next user step shows which users lost their last row in this round.
+        users.step(businesses)
+        for level, history in list(running.items()):
+            before = history[-1].rows_after if history else measured["rows"]
+            between = before - user_tallies[level].rows_dropped
+            after = between - businesses.tallies[level].rows_dropped
+            ids = users.tallies[level].ids_before, businesses.tallies[level].ids_after
+            history.append(PruningRound(len(history) + 1, before, between, after, *ids))
+            if history[-1].converged or len(history) == max_rounds:
+                del running[level]
+
+    by_standing_users = keep_listed(ratings, standing_users.select("user_id"))
+    return histories, keep_listed(by_standing_users, businesses.standing.select("business_id"))
+
+
+class _Tally(NamedTuple):
     """One side's step at one level: the ids that had rows before it, those left, and the rows it dropped."""
 
     ids_before: int
@@ -99,78 +128,60 @@ class _Step(NamedTuple):
     rows_dropped: int
 
 
-class _Peeling:
-    """The state of pruning one table at several levels, each a pair of minimum counts."""
+class _Side:
+    """The users or the businesses as of their latest step.
+
+    :ivar standing: ``level``, the id and its ``rows_left``, for the ids that have not fallen.
+    :ivar fallen: ``level`` and the id, for those that fell in the step.
+    :ivar tallies: the step's figures by level.
+    :ivar unsettled: the levels at which the other side has yet to answer the step.
+    """
 
-    def __init__(self, ratings: DataFrame, levels: Sequence[tuple[int, int]], max_broadcast_bytes: int):
-        self.ratings, measured = materialize_measured(ratings.dropna(subset=_SIDES), "ratings")
-        self._rows = measured["rows"]
-        self._minimums = dict(zip(_SIDES, zip(*levels)))
+    def __init__(self, ratings: DataFrame, id_column: str, minimums: Sequence[int], max_broadcast_bytes: int):
+        self.id_column = id_column
+        self.unsettled = list(range(len(minimums)))
+        every_level = F.explode(F.lit(self.unsettled)).alias("level")
+        counts = ratings.groupBy(id_column).agg(F.count("*").alias("rows_left"))
+        self.standing = counts.select(every_level, id_column, "rows_left")
+        self.fallen: DataFrame | None = None
+        self.tallies: dict[int, _Tally] = {}
+
+        self._pairs = ratings.select(*PAIR)
+        self._stands = F.col("rows_left") >= F.lit(list(minimums))[F.col("level")]
         self._max_broadcast_bytes = max_broadcast_bytes
-        self._unsettled = list(range(len(levels)))
-        self._standing: dict[str, DataFrame] = {}
-        self._just_fell: DataFrame | None = None
-        self._steps: dict[str, dict[int, _Step]] = {side: {} for side in _SIDES}
-
-    def run(self, max_rounds: int | None) -> tuple[list[list[PruningRound]], dict[str, DataFrame]]:
-        """Prune every level. Return each level's history and, by side, the ids left standing."""
-        histories = {level: [] for level in self._unsettled}
-        running, users = list(histories), self._step(_USER)
-        while running:
-            businesses = self._step(_BUSINESS)
-            standing = dict(self._standing)
-            # Only the next user step shows which users lost their last row in this round.
-            next_users = self._step(_USER)
-            for level in running:
-                history = histories[level]
-                before = history[-1].rows_after if history else self._rows
-                between = before - users[level].rows_dropped
-                after = between - businesses[level].rows_dropped
-                ids = next_users[level].ids_before, businesses[level].ids_after
-                history.append(PruningRound(len(history) + 1, before, between, after, *ids))
-            running = [n for n in running if not histories[n][-1].converged and len(histories[n]) != max_rounds]
-            users = next_users
-        return list(histories.values()), standing
-
-    def _step(self, side: str) -> dict[int, _Step]:
-        """Let the sparse ids of one side fall. A level at which nothing can change any more is skipped."""
-        steps = {level: _Step(last.ids_after, last.ids_after, 0) for level, last in self._steps[side].items()}
-        self._steps[side] = steps
-        if not self._unsettled:
-            return steps
-
-        figures = ", ".join(
-            f"array(count_if(level = {level} AND rows_left > 0), count_if(level = {level} AND stands), "
-            f"coalesce(sum(if(level = {level} AND NOT stands, rows_left, 0)), 0))"
-            for level in self._unsettled
-        )
-        size = F.expr(f"sum(if(stands, 0, octet_length(string({side})) + {_ROW_OVERHEAD_BYTES}))")
-        counts, measured = measure_while(self._counts(side), checkpoint, size=size, steps=F.expr(f"array({figures})"))
-        steps.update(zip(self._unsettled, map(_Step._make, measured["steps"])))
-
-        if self._just_fell is not None:
-            self._unsettled = [level for level in self._unsettled if steps[level].rows_dropped]
-        self._standing[side] = counts.where("stands")
-        fallen = counts.where("NOT stands").select("level", side)
-        self._just_fell = broadcast_if_small(fallen, measured["size"] or 0, self._max_broadcast_bytes)
-        return steps
-
-    def _counts(self, side: str) -> DataFrame:
-        """Each id that stood until now, with its ``rows_left`` and whether it still ``stands``."""
-        levels = ", ".join(map(str, self._unsettled))
-        minimum = f"array({', '.join(map(str, self._minimums[side]))})[level]"
-        if side in self._standing:
-            changes = self._standing[side].drop("stands")
-        else:
-            changes = self.ratings.groupBy(side).count().selectExpr(f"explode(array({levels})) AS level", side, "count")
-        if self._just_fell is not None:
-            lost = lookup(self.ratings.select(*_SIDES), self._just_fell, _PARTNER[side])
-            changes = changes.union(lost.selectExpr("level", side, "-1"))
+        id_bytes = F.octet_length(F.col(id_column).cast("string")) + _ROW_OVERHEAD_BYTES
+        self._figures = {
+            "tallies": F.array(*map(_tally_at, self.unsettled)),
+            "fallen_bytes": F.sum(F.when(~F.col("stands"), id_bytes)),
+        }
+
+    def step(self, partners: "_Side | None") -> None:
+        """Take off the rows of the partners that have just fallen, and let the ids with too few fall."""
+        levels = partners.unsettled if partners else self.unsettled
+        self.tallies = {level: _Tally(last.ids_after, last.ids_after, 0) for level, last in self.tallies.items()}
+        if levels:
+            counts = self._recount(partners) if partners else self.standing
+            counts, measured = measure_while(counts.withColumn("stands", self._stands), checkpoint, **self._figures)
+            self.tallies |= {level: _Tally(*measured["tallies"][level]) for level in levels}
+            self.standing = counts.where("stands").drop("stands")
+            fallen = counts.where("NOT stands").drop("stands", "rows_left")
+            self.fallen = broadcast_if_small(fallen, measured["fallen_bytes"] or 0, self._max_broadcast_bytes)
+        self.unsettled = [level for level in levels if self.tallies[level].rows_dropped or not partners]
+
+    def _recount(self, partners: "_Side") -> DataFrame:
+        lost = lookup(self._pairs, partners.fallen, partners.id_column).selectExpr("level", self.id_column, "-1")
         # An id that fell earlier has nothing but losses, and drops out here.
         return (
-            changes.toDF("level", side, "change")
-            .groupBy("level", side)
-            .agg(F.expr("sum(change) AS rows_left"), F.expr("max(change) > 0 AS stood"))
-            .where(f"stood AND level IN ({levels})")
-            .selectExpr("level", side, "rows_left", f"rows_left >= {minimum} AS stands")
+            self.standing.where(F.col("level").isin(partners.unsettled))
+            .union(lost)
+            .groupBy("level", self.id_column)
+            .agg(F.expr("sum(rows_left) AS rows_left"), F.expr("max(rows_left) > 0 AS stood"))
+            .where("stood")
+            .drop("stood")
         )
+
+
+def _tally_at(level: int) -> Column:
+    """The figures of a ``_Tally`` as an aggregate over one step's ids."""
+    rows, stands = (F.when(F.col("level") == level, F.col(name)) for name in ("rows_left", "stands"))
+    return F.array(F.count_if(rows > 0), F.count_if(stands), F.coalesce(F.sum(F.when(~stands, rows)), F.lit(0)))

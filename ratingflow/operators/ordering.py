@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.joins import drop_listed, keep_listed, lookup
-from ratingflow.session import shuffle_partitions
+from ratingflow.session import shuffle_partitions, task_slots
 from ratingflow.sources.scratch import materialize, materialize_measured
 
-MAX_GROUP_ROWS = 200_000
-_SLICES_PER_PARTITION = 8
+MAX_GROUP_ROWS = 100_000
+_SLICES_PER_PARTITION = 4
 
 
 def running_totals(
@@ -78,7 +78,9 @@ def _sliced(
     weights: Mapping[str, Column],
     slices: int,
 ) -> DataFrame:
-    slices = min(slices, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    spark = rows.sparkSession
+    # Slices are hashed to partitions, so each partition needs several for the shares to even out.
+    slices = _SLICES_PER_PARTITION * min(max(slices, task_slots(spark)), shuffle_partitions(spark))
     # Range boundaries differ from run to run, so the slice numbers are stored before they are used.
     ranged = rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
     rows = materialize(ranged, "slices")

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from ratingflow.functions.numbers import shuffle_key, uniform_draw
 from ratingflow.joins import flag_listed, lookup
 from ratingflow.operators.ordering import number_rows, running_totals
-from ratingflow.sources.scratch import materialize
+from ratingflow.sources.scratch import materialize, materialize_measured
 
 SEED = 42
 MIN_USER_ROWS = 3
-_BUCKET_BITS = 16
+_BUCKET_BITS = 12
 
 
 class SplitNames(NamedTuple):
@@ -110,10 +110,10 @@ def split_to_exact_sizes(rows: DataFrame, row_key: str, held_out_share: float =
     """
     _check_shares(held_out_share)
     key = shuffle_key(row_key, seed)
-    rows = materialize(rows.withColumn("_bucket", F.shiftright(key, 64 - _BUCKET_BITS)), "shuffle")
+    rows, measured = materialize_measured(rows.withColumn("_bucket", F.shiftright(key, 64 - _BUCKET_BITS)), "shuffle")
     buckets = running_totals(rows.groupBy("_bucket").count(), [], ["_bucket"], {"rows": F.col("count")})
 
-    total = rows.count()
+    total = measured["rows"]
     held_out = ceil(held_out_share * total)
     last_train, last_validation = total - held_out, total - ceil(held_out / 2)
     before = F.col("rows_upto") - F.col("count")
