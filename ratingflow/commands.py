@@ -14,10 +14,12 @@ from pyspark.sql import SparkSession
 from ratingflow import queries
 from ratingflow.errors import InputError
 from ratingflow.models.encoders import EMBEDDING_WIDTH, OnnxEncoder
+from ratingflow.models.training import TrainingSettings
 from ratingflow.plans import factors, ingestion, networks, preparation, promotion, recommending, reporting, retraining
 from ratingflow.plans.result import JobResult, finished
-from ratingflow.queries.inputs import rating_file, served_model, stored_factors
+from ratingflow.queries.inputs import features_with_text, rating_file, served_model, stored_factors
 from ratingflow.recommend.responses import DEFAULT_K
+from ratingflow.sources.keyed_table import KeyedTable
 from ratingflow.sources.scratch import measure_while
 from ratingflow.sources.tables import read_table, stream_table, write_table
 from ratingflow.streaming import deliveries, prediction_metrics, request_metrics, service_monitor, serving
@@ -83,6 +85,14 @@ def compare_als_presets(spark: SparkSession, data_dir: str, output_dir: str) ->
     return factors.compare_presets(read_table(spark, data_dir, "rating_files"), output_dir)
 
 
+def train_mlp_with_text(
+    spark: SparkSession, data_dir: str, output_dir: str, settings: TrainingSettings = TrainingSettings()
+) -> JobResult:
+    """Train the network with mean review embeddings as further input, and store it with its input layout."""
+    ratings, features = read_table(spark, data_dir, "rating_files"), features_with_text(spark, data_dir)
+    return networks.train_on_rating_files(ratings, features, output_dir, settings)
+
+
 def retrain_models(spark: SparkSession, data_dir: str, models_dir: str) -> JobResult:
     """Fit, evaluate and store a new version of both models, or resume one that was stopped."""
     tables = (read_table(spark, data_dir, name) for name in ("rating_files", "businesses"))
@@ -110,11 +120,18 @@ def reviews_to_recommendations(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def serve_recommendations(
-    spark: SparkSession, data_dir: str, user_vectors: str, item_vectors: str, table: str, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    user_vectors: str,
+    item_vectors: str,
+    table: str,
+    lateness: str | None = None,
+    every: str | None = None,
 ) -> JobResult:
     """Answer the stream of requests from two CSV folders of vectors."""
     requests = stream_table(spark, data_dir, "rec_requests")
-    return _run_stream(serving.serve_requests(requests, user_vectors, item_vectors, table, every=every))
+    live = serving.serve_requests(requests, user_vectors, item_vectors, table, lateness=lateness, every=every)
+    return _run_stream(live)
 
 
 def upsert_user_vectors(
@@ -151,6 +168,12 @@ def track(
     return _run_stream(keep_up_to_date(results, keys, table, every))
 
 
+def export_table(spark: SparkSession, table: str, output: str) -> JobResult:
+    """Store the current rows of a stream's table as plain Parquet, for tools that read nothing else."""
+    rows = KeyedTable.open(spark, table).read()
+    return finished("export_table", *measure_while(rows, lambda observed: write_table(observed, output)))
+
+
 def _choose[T](name: str, choices: dict[str, T]) -> T:
     if name not in choices:
         raise InputError(f"{name} is not one of {', '.join(sorted(choices))}")
@@ -177,9 +200,11 @@ COMMANDS = (
     factors.expand_latent_vectors,
     compare_als_presets,
     networks.train_mlp_model,
+    train_mlp_with_text,
     networks.score_feature_file,
     retrain_models,
     promote_model_version,
+    promotion.export_released_vectors,
     recommend_all_users,
     recommending.recommend_validation_users,
     reviews_to_recommendations,
@@ -188,5 +213,6 @@ COMMANDS = (
     merge_review_deliveries,
     monitor_service_metrics,
     track,
+    export_table,
     query,
 )

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ratingflow.functions.numbers import shuffle_key
 from ratingflow.models.features import INPUT_COLUMNS
-from ratingflow.models.network import HIDDEN_UNITS, MAX_RATING, InputLayout, Network
+from ratingflow.models.inputs import InputLayout, SparseInputs, dense_inputs
+from ratingflow.models.network import HIDDEN_UNITS, MAX_RATING, Network
 from ratingflow.session import task_slots
 from ratingflow.sources.scratch import checkpoint, materialize
 
@@ -104,7 +105,7 @@ def train_network(
         loss = 0.0
         for segment in np.random.default_rng([settings.seed, epoch]).permutation(len(segments)):
             task = _ShardTask(layout, settings, batch_size, epoch, steps)
-            total = _train_side_by_side(segments[segment], n_shards, task, state)
+            total = _train_shards(segments[segment], n_shards, task, state)
             state = (np.frombuffer(total["state"], np.float32) / total["rows"]).reshape(state.shape)
             steps, loss = total["steps"] / total["rows"], loss + total["loss"]
         epochs.append(Epoch(replace(network, parameters=state[0].copy()), loss / n_examples))
@@ -140,8 +141,9 @@ class _ShardTask:
         loss, steps = 0.0, self.steps_before
         for members in np.array_split(random.permutation(len(rows)), ceil(len(rows) / self.batch_size)):
             batch = rows.take(members)
-            inputs = self.layout.spread(batch)
-            self.layout.hide_vectors(inputs, self.settings.vector_dropout, random)
+            dense = dense_inputs(batch["dense"], np.float32)
+            self.layout.hide_vectors(dense, self.settings.vector_dropout, random)
+            inputs = SparseInputs(self.layout, batch["category_idxs"], dense)
             slopes, batch_loss = network.gradient(inputs, batch["stars"].to_numpy())
             loss, steps = loss + batch_loss, steps + 1
             slope_mean += (1 - decay_1) * (slopes - slope_mean)
@@ -151,7 +153,7 @@ class _ShardTask:
         return _partial(shard, len(rows), loss, steps * len(rows), state * len(rows))
 
 
-def _train_side_by_side(segment: DataFrame, n_shards: int, task: _ShardTask, state: np.ndarray) -> dict:
+def _train_shards(segment: DataFrame, n_shards: int, task: _ShardTask, state: np.ndarray) -> dict:
     """Run the task on every shard of the segment and add up the results in a tree."""
     shared = segment.sparkSession.sparkContext.broadcast(state)
 

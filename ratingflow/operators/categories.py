@@ -35,22 +35,27 @@ def of_restaurants(reviews: DataFrame, businesses: DataFrame, *columns: str) ->
     return lookup(reviews, listed, "business_id") if columns else keep_listed(reviews, listed)
 
 
-def build_vocabulary(businesses: DataFrame, min_count: int = MIN_CATEGORY_COUNT) -> DataFrame:
-    """The frequent labels of restaurants as ``category``, ``idx`` and ``freq``, in code-point order."""
+def _frequent_labels(businesses: DataFrame, min_count: int) -> DataFrame:
     labels = restaurants(businesses).select(F.explode(category_tokens("categories")).alias("category"))
-    frequent = (
+    return (
         labels.where(~F.col("category").contains(GENERIC_LABEL))
         .groupBy("category")
         .agg(F.count("*").alias("freq"))
         .where(F.col("freq") >= min_count)
     )
-    numbered = number_rows(frequent, [], ["category"])
+
+
+def build_vocabulary(businesses: DataFrame, min_count: int = MIN_CATEGORY_COUNT) -> DataFrame:
+    """The frequent labels of restaurants as ``category``, ``idx`` and ``freq``, in code-point order."""
+    numbered = number_rows(_frequent_labels(businesses, min_count), [], ["category"])
     return numbered.select("category", (F.col("position") - 1).cast("int").alias("idx"), "freq")
 
 
-def vocabulary_labels(vocabulary: DataFrame, max_flags: int = MAX_FLAGS) -> list[str]:
-    """The labels in order, for laying out columns or model inputs, which must be few enough for that."""
-    labels = [row.category for row in vocabulary.orderBy("idx").take(max_flags + 1)]
+def vocabulary_labels(
+    businesses: DataFrame, min_count: int = MIN_CATEGORY_COUNT, max_flags: int = MAX_FLAGS
+) -> list[str]:
+    """The vocabulary as a list, for laying out columns or model inputs, which must be few enough for that."""
+    labels = [row.category for row in _frequent_labels(businesses, min_count).orderBy("category").take(max_flags + 1)]
     if len(labels) > max_flags:
         raise InputError(f"over {max_flags} categories cannot each have a column; raise the minimum count")
     return labels

@@ -33,10 +33,14 @@ def long_values(table: DataFrame, columns: Sequence[str], weight: str | None = N
     return table.select(F.inline(F.array(*cells)), rows.cast("long").alias("weight")).where(is_finite("value"))
 
 
+def count_values(values: DataFrame, keys: Sequence[str] = ("column_name",)) -> DataFrame:
+    """The same values with one row per group and distinct ``value``."""
+    return values.groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
+
+
 def cumulative_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and distinct ``value``: its ``weight``, ``weight_upto`` it, and the group's ``weight_total``."""
-    counts = values.groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
-    return running_totals(counts, keys, ["value"], {"weight": F.col("weight")})
+    return running_totals(count_values(values, keys), keys, ["value"], {"weight": F.col("weight")})
 
 
 def exact_quantile(share: float) -> Column:
@@ -95,11 +99,13 @@ def box_statistics(values: DataFrame) -> DataFrame:
 
 def histograms(values: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins from each column's minimum to its maximum. A constant column has one bin."""
+    values = materialize(count_values(values), "value-counts")
     low, span = F.col("low"), F.col("high") - F.col("low")
     ranges = values.groupBy("column_name").agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    ranges = materialize(ranges.withColumn("bins", F.when(span > 0, bins).otherwise(1)), "ranges")
+    ranges = ranges.withColumn("bins", F.when(span > 0, bins).otherwise(1))
 
     position = F.floor(F.try_divide(bins * (F.col("value") - low), span)) + 1
+    # There is one range per column, so they are broadcast.
     counts = (
         values.join(F.broadcast(ranges), "column_name")
         .groupBy("column_name", F.least(position, "bins").cast("int").alias("bin"))

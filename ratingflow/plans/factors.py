@@ -1,7 +1,7 @@
 """Jobs around the factor model: id maps, training, choosing settings, and exporting vectors."""
 
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from ratingflow.functions.vectors import vector_columns
 from ratingflow.joins import keep_listed
 from ratingflow.models.als import PRESETS, AlsSettings, fit_factors
-from ratingflow.models.storage import save_factors
+from ratingflow.models.storage import export_factors, save_factors
 from ratingflow.operators.evaluation import measure_errors
 from ratingflow.operators.id_maps import IdMaps
 from ratingflow.operators.ratings import ID_COLUMNS, RATING, by_entity, learnable
 from ratingflow.operators.splits import RATING_FILES, SPLITS, hold_out_at_random
 from ratingflow.operators.vector_tables import pad_to_common_width
 from ratingflow.plans.result import JobResult, finished
-from ratingflow.sources.exports import read_ratings, read_vector_export, write_vector_export
+from ratingflow.session import side_by_side
+from ratingflow.sources.exports import read_ratings, read_vector_export
 from ratingflow.sources.runs import flatten_metrics, new_run_id, record_run
 from ratingflow.sources.scratch import materialize, materialize_measured, scratch_path
 from ratingflow.sources.tables import small_table, write_table
@@ -72,8 +73,7 @@ def export_latent_vectors(
     """
     ratings, maps = _read_learnable(spark, training_file), IdMaps.load(spark, id_maps_dir)
     factors = save_factors(fit_factors(ratings, "row_no", maps, settings), scratch_path(spark, "factors"))
-    write_vector_export(factors.users, maps.users, f"{output_dir}/user_vectors")
-    write_vector_export(factors.businesses, maps.businesses, f"{output_dir}/item_vectors")
+    export_factors(factors, maps, output_dir)
 
     counts = by_entity(ratings).groupBy("kind", "entity_id").agg(F.count("*").alias("n_ratings"))
     rows = counts.join(_stack_by_kind(factors.users, factors.businesses, "features"), ["kind", "entity_id"])
@@ -97,16 +97,16 @@ def compare_presets(rating_files: DataFrame, output_dir: str, presets: dict[str,
     known = keep_listed(keep_listed(ratings, maps.users.select("user_id")), maps.businesses.select("business_id"))
     guesses = known.withColumn("prediction", F.lit(totals["mean"]).cast("double"))
     baseline = flatten_metrics(measure_errors(guesses, "file_name")).get(f"{validation}_rmse")
+    run_ids = {name: new_run_id() for name in presets}
 
-    rows, run_ids = [], {}
-    for name, settings in presets.items():
+    def fit_and_record(name: str, settings: AlsSettings) -> tuple:
         factors = fit_factors(ratings.where(in_training), "row_no", maps, settings)
         metrics = {**flatten_metrics(measure_errors(factors.predict(ratings), "file_name")), "baseline_rmse": baseline}
-        run_ids[name] = new_run_id()
         record_run(spark, output_dir, run_ids[name], "compare_presets", {"preset": name, **asdict(settings)}, metrics)
         counts = (metrics.get(f"{file}_n_scored", 0) for file in (train, validation))
-        rows.append((name, *counts, baseline, *(metrics.get(f"{file}_rmse") for file in (train, validation))))
+        return name, *counts, baseline, *(metrics.get(f"{file}_rmse") for file in (train, validation))
 
+    rows = side_by_side(spark, *(partial(fit_and_record, name, settings) for name, settings in presets.items()))
     best = min(rows, key=lambda row: inf if row[-1] is None else row[-1])
     comparison = small_table(spark, [(*row, row is best) for row in rows], _COMPARISON_SCHEMA)
     return finished("compare_presets", comparison, {"best": best[0], "run_ids": run_ids})

@@ -2,21 +2,23 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingflow.errors import InputError
+from ratingflow.functions.columns import computed_once
 from ratingflow.functions.numbers import nan_to_null
-from ratingflow.joins import lookup
+from ratingflow.functions.vectors import vector_columns
+from ratingflow.joins import flag_listed, lookup
 from ratingflow.operators.categories import (
     MIN_CATEGORY_COUNT,
-    build_vocabulary,
     index_categories,
+    multi_hot,
     of_restaurants,
     restaurants,
+    vocabulary_from,
     vocabulary_labels,
 )
 from ratingflow.operators.k_core import MAX_ROUNDS, MIN_RATINGS, Pruned, prune_sparse
@@ -43,6 +45,7 @@ from ratingflow.operators.splits import (
 )
 from ratingflow.operators.vector_tables import latest_per_id
 from ratingflow.plans.result import JobResult, finished
+from ratingflow.session import side_by_side
 from ratingflow.sources import filesystem
 from ratingflow.sources.csv_files import write_csv
 from ratingflow.sources.exports import CATEGORY_PREFIX, read_ratings, read_vector_export, write_vocabulary
@@ -52,6 +55,7 @@ from ratingflow.sources.scratch import materialize, materialize_measured, measur
 from ratingflow.sources.tables import small_table, write_table
 
 ENRICHED_SPLITS = SplitNames("train", "validation", "production")
+_RATING_FILE_COLUMNS = ("review_id", *RATING, "date", "city", "split")
 _ENRICHED_SCHEMA = (
     "review_id string, user_id string, business_id string, rating double, date timestamp_ntz, "
     "city string, user_latent_vector string, item_latent_vector string, split string"
@@ -70,26 +74,41 @@ def prepare_ratings(
     businesses: DataFrame, reviews: DataFrame, min_ratings: int = MIN_RATINGS, max_rounds: int | None = MAX_ROUNDS
 ) -> PreparedRatings:
     """Keep restaurant ratings, prune sparse ids, split by time, and drop rows of untrained businesses."""
-    pruned = prune_sparse(_restaurant_ratings(businesses, reviews), min_ratings, min_ratings, max_rounds)
+    return _prune_and_split(_restaurant_ratings(businesses, reviews), min_ratings, max_rounds)
+
+
+def _prune_and_split(
+    ratings: DataFrame, min_ratings: int = MIN_RATINGS, max_rounds: int | None = MAX_ROUNDS
+) -> PreparedRatings:
+    pruned = prune_sparse(ratings, min_ratings, min_ratings, max_rounds)
     splits = split_by_time(pruned.ratings, "review_id", names=RATING_FILES).drop("position", "n")
     return PreparedRatings(pruned, mark_warm_rows(splits, train=RATING_FILES.train).where("kept").drop("kept"))
 
 
 def count_stages(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Rows, users and businesses at every ``stage`` between the raw reviews and the final splits."""
-    distinct = materialize(once_per_review(reviews, *RATING, "date"), "distinct-reviews")
-    prepared = prepare_ratings(businesses, distinct)
+    distinct = reviews.groupBy("review_id", *PAIR, "date").agg(F.count("*").alias("copies"))
+    distinct = flag_listed(distinct, restaurants(businesses).select("business_id"), "is_restaurant")
+    distinct, measured = materialize_measured(distinct, "distinct-reviews", raw_rows=F.sum("copies"))
+    rated = with_both_ids(distinct).where("is_restaurant").drop("copies", "is_restaurant")
+    prepared, of_distinct, of_rated = side_by_side(
+        reviews.sparkSession,
+        lambda: _prune_and_split(rated),
+        count_rows_and_ids(distinct).first,
+        count_rows_and_ids(rated).first,
+    )
+    pruned = prepared.pruned.history[-1]
+    of_splits = {split: counts for split, *counts in count_rows_and_ids(prepared.splits, "split").collect()}
     stages = {
-        "raw": reviews,
-        "distinct": distinct,
-        "restaurants": of_restaurants(with_both_ids(distinct), businesses),
-        "pruned": prepared.pruned.ratings,
+        # Copies add rows but no ids.
+        "raw": (measured["raw_rows"] or 0, of_distinct.n_users, of_distinct.n_businesses),
+        "distinct": of_distinct,
+        "restaurants": of_rated,
+        "pruned": (pruned.rows_after, pruned.n_users, pruned.n_businesses),
+        **{name: of_splits.get(name, (0, 0, 0)) for name in RATING_FILES},
     }
-    labelled = [rows.select(F.lit(stage).alias("stage"), *PAIR) for stage, rows in stages.items()]
-    labelled.append(prepared.splits.select(F.col("split").alias("stage"), *PAIR))
-    counts = count_rows_and_ids(reduce(DataFrame.unionByName, labelled), "stage")
-    names = small_table(reviews.sparkSession, zip([*stages, *RATING_FILES]), "stage string")
-    return names.join(counts, "stage", "left").fillna(0)
+    schema = "stage string, n_rows bigint, n_users bigint, n_businesses bigint"
+    return small_table(reviews.sparkSession, [(stage, *counts) for stage, counts in stages.items()], schema)
 
 
 def prepare_rating_splits(
@@ -106,20 +125,21 @@ def prepare_rating_splits(
     the CSV folders ``ratings/split=<name>`` and the vocabulary in ``category_metadata``.
     """
     businesses, reviews = _read_raw(spark, input_dir)
-    vocabulary = build_vocabulary(businesses, min_category_count)
-    labels = vocabulary_labels(vocabulary)
-    prepared = prepare_ratings(businesses, reviews, min_ratings, max_rounds)
+    prepared, (labels, features) = side_by_side(
+        spark,
+        lambda: prepare_ratings(businesses, reviews, min_ratings, max_rounds),
+        lambda: _business_features(businesses, min_category_count),
+    )
     # Features are joined last, so that pruning and splitting shuffle narrow rows.
-    ratings = lookup(prepared.splits, index_categories(businesses, vocabulary, "city"), "business_id")
-    columns = ["review_id", *RATING, "date", "city", "split"]
+    ratings = lookup(prepared.splits, features, "business_id").select(*_RATING_FILE_COLUMNS, "category_idxs")
 
-    flags = [f"int(array_contains(category_idxs, {idx})) AS {CATEGORY_PREFIX}{idx}" for idx in range(len(labels))]
     # The writer needs rows sorted by split, which is far cheaper before they are made wide.
-    wide = ratings.sortWithinPartitions("split").selectExpr(*columns, *flags)
+    flagged = ratings.sortWithinPartitions("split").withColumn("flags", computed_once(multi_hot(len(labels))))
+    wide = flagged.selectExpr(*_RATING_FILE_COLUMNS, *vector_columns("flags", len(labels), CATEGORY_PREFIX))
     sizes = _write_splits(wide, write_csv, f"{output_dir}/ratings", RATING_FILES)
     write_vocabulary(spark, labels, f"{output_dir}/category_metadata")
     report = {**_pruning_report(prepared.pruned), **sizes, "categories": len(labels)}
-    return finished("prepare_rating_splits", ratings.select(*columns, "category_idxs"), report)
+    return finished("prepare_rating_splits", ratings, report)
 
 
 def prepare_enriched_splits(spark: SparkSession, input_dir: str, output_dir: str) -> JobResult:
@@ -195,6 +215,13 @@ def _read_raw(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame
     return materialize(restaurants(businesses), "restaurants"), reviews
 
 
+def _business_features(businesses: DataFrame, min_category_count: int) -> tuple[list[str], DataFrame]:
+    """The vocabulary, and each business's city and positions in it."""
+    labels = vocabulary_labels(businesses, min_category_count)
+    features = index_categories(businesses, vocabulary_from(businesses.sparkSession, labels), "city")
+    return labels, materialize(features, "business-features")
+
+
 def _vector_texts(spark: SparkSession, path: str, id_column: str, name: str) -> DataFrame:
     latest = latest_per_id(read_vector_export(spark, path, id_column), id_column, "features")
     return latest.withColumnRenamed("features", name)

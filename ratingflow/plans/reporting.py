@@ -8,8 +8,8 @@ from ratingflow.operators.quality import quality_report
 from ratingflow.plans.result import JobResult, finished
 from ratingflow.sources.csv_files import read_csv, read_csv_inferred
 from ratingflow.sources.schemas import schema_of
-from ratingflow.sources.scratch import materialize_measured, measure_while
-from ratingflow.sources.tables import write_table
+from ratingflow.sources.scratch import materialize, materialize_measured, measure_while
+from ratingflow.sources.tables import write_table, write_tables
 
 
 def data_quality_report(spark: SparkSession, rating_file: str, output_dir: str) -> JobResult:
@@ -30,10 +30,13 @@ def profile_file(spark: SparkSession, csv_file: str, output_dir: str) -> JobResu
     """
     table, measured = materialize_measured(read_csv_inferred(spark, csv_file), "profiled")
     if numeric := profile.numeric_columns(table):
-        values = distributions.long_values(table, numeric)
-        write_table(distributions.summarize(values, numeric), f"{output_dir}/summary")
-        write_table(distributions.histograms(values), f"{output_dir}/histograms")
-        write_table(distributions.box_statistics(values), f"{output_dir}/boxes")
-        write_table(pairwise_correlations(table, numeric), f"{output_dir}/correlations")
+        values = materialize(distributions.count_values(distributions.long_values(table, numeric)), "values")
+        write_tables(
+            output_dir,
+            summary=distributions.summarize(values, numeric),
+            histograms=distributions.histograms(values),
+            boxes=distributions.box_statistics(values),
+            correlations=pairwise_correlations(table, numeric),
+        )
     columns = write_table(profile.describe_columns(table), f"{output_dir}/columns")
     return finished("profile_file", columns, {**measured, "columns": len(table.columns), "numeric": len(numeric)})

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratingflow.models.features import FeatureSet, text_inputs
 from ratingflow.models.network import Network
 from ratingflow.models.storage import PRODUCTION, networks_in
 from ratingflow.operators.ratings import PAIR, once_per_review, with_both_ids
 from ratingflow.operators.vector_tables import Factors
 from ratingflow.plans.promotion import ServedModel
+from ratingflow.session import side_by_side
 from ratingflow.sources.tables import read_table
 
 
@@ -32,6 +34,18 @@ def stored_factors(spark: SparkSession, data_dir: str) -> Factors:
     return Factors.from_exports(*vector_exports(spark, data_dir))
 
 
+def training_features(spark: SparkSession, data_dir: str) -> FeatureSet:
+    """The input of a new network: flags for the current vocabulary, and the stored vectors."""
+    return FeatureSet.from_exports(read_table(spark, data_dir, "businesses"), *vector_exports(spark, data_dir))
+
+
+def features_with_text(spark: SparkSession, data_dir: str) -> FeatureSet:
+    """``training_features``, followed by the mean review embeddings of the user and the business."""
+    embeddings = read_table(spark, data_dir, "review_embeddings")
+    plain, texts = side_by_side(spark, lambda: training_features(spark, data_dir), lambda: text_inputs(embeddings))
+    return plain.followed_by(texts)
+
+
 def production_network(spark: SparkSession, data_dir: str) -> Network | None:
     """The network that is being served, if there is one."""
     return networks_in(read_table(spark, data_dir, "mlp_models").where(F.col("model_id") == PRODUCTION)).get(PRODUCTION)

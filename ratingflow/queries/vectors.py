@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.functions.numbers import is_finite
-from ratingflow.models.features import FeatureSet, export_inputs
 from ratingflow.operators.categories import restaurants
 from ratingflow.operators.embeddings import mean_embeddings
 from ratingflow.operators.evaluation import error_metrics
 from ratingflow.operators.ratings import ID_COLUMNS, PAIR, RATING, once_per_review
 from ratingflow.operators.splits import RATING_FILES
 from ratingflow.operators.vector_tables import export_health, vector_coverage
-from ratingflow.queries.inputs import rating_file, stored_factors, vector_exports
+from ratingflow.queries.inputs import rating_file, stored_factors, training_features, vector_exports
 from ratingflow.queries.sql_parts import (
     DOT_PRODUCT,
     ERROR_METRICS,
@@ -104,8 +103,7 @@ FROM (
 def assemble_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's input for each training rating, written out in full, with its label."""
     ratings = rating_file(spark, data_dir, RATING_FILES.train).where(is_finite("stars")).select("row_no", *RATING)
-    vectors = export_inputs(*vector_exports(spark, data_dir))
-    matrix = FeatureSet.for_training(read_table(spark, data_dir, "businesses"), vectors).matrix(ratings)
+    matrix = training_features(spark, data_dir).matrix(ratings)
     return matrix.select("row_no", "features", F.col("stars").cast("float").alias("label"))
 
 

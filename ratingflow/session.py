@@ -1,8 +1,11 @@
 """Spark sessions and the few settings that the library relies on."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -45,6 +48,16 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.unset(key)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at once and return their results, so that one's small jobs leave no core idle.
+
+    The steps inherit the caller's job group and scratch folder. A failure is raised when all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once; ``spark.default.parallelism`` overrides it."""
     return spark.sparkContext.defaultParallelism

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -58,10 +59,16 @@ def first_line(spark: SparkSession, file: str) -> str:
     return (line or "").removeprefix("\N{BYTE ORDER MARK}")
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Overwrite a small text file."""
+    system, location = locate(spark, file)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in a folder has been written."""
-    system, location = locate(spark, f"{folder}/{COMPLETE_MARKER}")
-    system.create(location, True).close()
+    write_text(spark, f"{folder}/{COMPLETE_MARKER}", "")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -1,12 +1,14 @@
 """Parquet tables."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratingflow.session import side_by_side
 from ratingflow.sources.schemas import TABLE_SCHEMAS
 
 # A backlog is worked off in bounded batches, and no file is passed over for being old.
@@ -32,6 +34,12 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> list[DataFrame]:
+    """``write_table`` for several tables at once, each under its name in the folder."""
+    writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return side_by_side(next(iter(tables.values())).sparkSession, *writes)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of figures as a DataFrame. Going through Arrow avoids starting Python workers."""
     struct = StructType.fromDDL(schema)

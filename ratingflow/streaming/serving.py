@@ -9,6 +9,7 @@ from ratingflow.errors import InputError
 from ratingflow.operators.vector_tables import RANK, Factors, latest_per_id, usable_vectors
 from ratingflow.recommend.responses import answer_requests
 from ratingflow.recommend.top_k import open_catalogue
+from ratingflow.session import side_by_side
 from ratingflow.sources.csv_files import CSV_FILES
 from ratingflow.sources.exports import read_vector_export, read_vector_exports
 from ratingflow.sources.keyed_table import KeyedTable
@@ -24,13 +25,23 @@ _VECTOR_SCHEMA = "user_id string, row_no bigint, vector array<float>"
 
 
 def serve_requests(
-    requests: DataFrame, user_vectors: str, item_vectors: str, path: str, rank: int = RANK, every: str | None = None
+    requests: DataFrame,
+    user_vectors: str,
+    item_vectors: str,
+    path: str,
+    rank: int = RANK,
+    lateness: str | None = None,
+    every: str | None = None,
 ) -> LiveTable:
-    """Load two CSV folders of vectors and write exactly one response per request to the table at ``path``."""
+    """Load two CSV folders of vectors and write exactly one response per request to the table at ``path``.
+
+    Damaged vector rows are skipped. Without any user vector or any business vector, nothing starts.
+    """
     spark = requests.sparkSession
     factors = Factors.from_exports(*read_vector_exports(spark, user_vectors, item_vectors), rank)
-    users, loaded = materialize_measured(factors.users, "user-vectors")
-    catalogue = open_catalogue(factors.businesses)
+    (users, loaded), catalogue = side_by_side(
+        spark, lambda: materialize_measured(factors.users, "user-vectors"), lambda: open_catalogue(factors.businesses)
+    )
     log.info("loaded %d user vectors and %d business vectors", loaded["rows"], catalogue.size)
     if not loaded["rows"] or not catalogue.size:
         raise InputError(f"cannot serve with {loaded['rows']} user vectors and {catalogue.size} business vectors")
@@ -44,7 +55,7 @@ def serve_requests(
             batch.write.parquet(stored := scratch_path(spark, "requests"))
             table.upsert(answer_requests(spark.read.schema(batch.schema).parquet(stored), users, catalogue), batch_id)
 
-    return feed_table(once_per_event(requests, "request_id", "user_id", "k"), table, respond, every)
+    return feed_table(once_per_event(requests, "request_id", "user_id", "k", lateness=lateness), table, respond, every)
 
 
 def follow_vector_exports(

@@ -40,6 +40,7 @@ def feed_table(
     :param every: a trigger interval such as ``"15 seconds"``. Without one, the stream takes what has
         arrived and ends; the next call goes on from there.
     """
+    table.save_layout()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     # State partitions cannot be coalesced later, and each costs a commit per batch: one per core.

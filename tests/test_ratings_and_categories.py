@@ -32,6 +32,12 @@ def test_an_empty_vocabulary_gives_empty_flags(businesses):
     assert rows_of(indexed.select(categories.multi_hot(0))) == [([],)] * 5
 
 
+def test_flags_at_both_ends_and_next_to_each_other(table):
+    positions = [[], [0], [4], [1, 2], [0, 1, 2, 3, 4]]
+    flags = table("category_idxs array<int>", *zip(positions)).select(categories.multi_hot(5)).collect()
+    assert [row[0] for row in flags] == [[int(idx in idxs) for idx in range(5)] for idxs in positions]
+
+
 def test_a_label_listed_twice_by_a_model_sets_both_flags(spark, businesses):
     vocabulary = categories.vocabulary_from(spark, ["Bars", None, "Bars"])
     assert rows_of(categories.index_categories(businesses, vocabulary))[0] == (0, [0, 2])
@@ -39,7 +45,7 @@ def test_a_label_listed_twice_by_a_model_sets_both_flags(spark, businesses):
 
 def test_too_many_labels_for_columns_are_refused(businesses):
     with pytest.raises(InputError):
-        categories.vocabulary_labels(categories.build_vocabulary(businesses, min_count=1), max_flags=2)
+        categories.vocabulary_labels(businesses, min_count=1, max_flags=2)
 
 
 def test_the_earliest_of_repeated_ratings_survives(table):

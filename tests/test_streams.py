@@ -163,3 +163,13 @@ def test_the_vector_store_follows_arriving_exports(spark, tmp_path, numbered, ve
 def test_a_stream_with_limited_lateness_runs_from_the_command_line(spark, sample_dir, tmp_path, command):
     assert main([*command, sample_dir, str(tmp_path), "--lateness", "1 hour"], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/changes/0-0").count() > 0
+
+
+def test_another_job_can_export_the_table_of_a_stream(spark, request_log, deliver, tmp_path):
+    command = ["export-table", f"{tmp_path}/out", f"{tmp_path}/plain"]
+    assert main(command, spark) == 1
+    for request_id in (2, 3):
+        deliver("request_log", logged_request(request_id, 0))
+        keep_up_to_date(request_metrics.error_rate(request_log), ["window_start"], f"{tmp_path}/out").result()
+    assert main(command, spark) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/plain"), "rps_5xx") == [(3 / 60,)] * 4
