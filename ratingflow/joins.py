@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ratingflow.session import set_default, task_slots
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+# What a broadcast row takes beyond the text of its key.
+ROW_OVERHEAD_BYTES = 32
 
 # Spark spots a hot partition by its compressed size. Among thousands, one with a third of the rows
 # stands out. Among a few it does not, since rows that share a key compress well, so a small cluster

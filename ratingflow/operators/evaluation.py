@@ -12,7 +12,7 @@ from ratingflow.sources.scratch import materialize
 from ratingflow.sources.tables import small_table
 
 
-def error_metrics(*names: str, prediction: str = "prediction", label: str = "stars") -> list[Column]:
+def error_metrics(*names: str, prediction: str = "prediction", label: str = "stars", prefix: str = "") -> list[Column]:
     """Aggregates over the rows whose prediction and label are both finite; all six if none is named.
 
     They are ``n_scored``, ``mse``, ``rmse``, ``mae``, ``r2`` (null for constant labels) and
@@ -31,7 +31,7 @@ def error_metrics(*names: str, prediction: str = "prediction", label: str = "sta
         "r2": F.when(F.min(truth) < F.max(truth), 1 - F.try_divide(mse, F.var_pop(truth))),
         "accuracy_pct": F.coalesce(percentage(hits, F.count(truth)), F.lit(0.0)),
     }
-    return [metrics[name].alias(name) for name in names or metrics]
+    return [metrics[name].alias(prefix + name) for name in names or metrics]
 
 
 def measure_errors(predictions: DataFrame, by: str, prediction: str = "prediction") -> dict[str, dict]:

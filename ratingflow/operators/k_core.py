@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.joins import MAX_BROADCAST_BYTES, broadcast_if_small, keep_listed, lookup
+from ratingflow.joins import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES, broadcast_if_small, keep_listed, lookup
 from ratingflow.operators.ratings import PAIR, with_both_ids
 from ratingflow.sources.scratch import checkpoint, materialize_measured, measure_while
 
@@ -23,8 +23,6 @@ log = logging.getLogger(__name__)
 MIN_RATINGS = 3
 MAX_ROUNDS = 10
 
-_ROW_OVERHEAD_BYTES = 32
-
 
 class PruningRound(NamedTuple):
     """Rows at the start of a round, after its user step and at its end, and the ids then left."""
@@ -149,7 +147,7 @@ class _Side:
         self._pairs = ratings.select(*PAIR)
         self._stands = F.col("rows_left") >= F.lit(list(minimums))[F.col("level")]
         self._max_broadcast_bytes = max_broadcast_bytes
-        id_bytes = F.octet_length(F.col(id_column).cast("string")) + _ROW_OVERHEAD_BYTES
+        id_bytes = F.octet_length(F.col(id_column).cast("string")) + ROW_OVERHEAD_BYTES
         self._figures = {
             "tallies": F.array(*map(_tally_at, self.unsettled)),
             "fallen_bytes": F.sum(F.when(~F.col("stands"), id_bytes)),

@@ -7,11 +7,12 @@ totals of the slices before it. The result is the same as the plain window's.
 
 from collections.abc import Mapping, Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingflow.joins import drop_listed, keep_listed, lookup
+from ratingflow.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, drop_listed, keep_listed, lookup
 from ratingflow.session import shuffle_partitions, task_slots
 from ratingflow.sources.scratch import materialize, materialize_measured
 
@@ -19,6 +20,14 @@ MAX_GROUP_ROWS = 100_000
 _SLICES_PER_PARTITION = 4
 
 
+class _HotGroups(NamedTuple):
+    """The groups that are too large for one task: their number, their rows, and their longest key."""
+
+    groups: int
+    rows: int
+    key_bytes: int
+
+
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -35,14 +44,19 @@ def running_totals(
     if measured["rows"] <= max_group_rows:
         return _windowed(rows, keys, order, weights)
     if not keys:
-        return _sliced(rows, keys, order, weights, ceil(measured["rows"] / max_group_rows))
+        return _sliced(rows, keys, order, weights, _HotGroups(groups=1, rows=measured["rows"], key_bytes=0))
 
-    oversized = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows)
-    oversized, hot = materialize_measured(oversized, "hot-groups", held=F.sum("count"))
-    if not hot["rows"]:
+    oversized, found = materialize_measured(
+        rows.groupBy(*keys).count().where(F.col("count") > max_group_rows),
+        "hot-groups",
+        held=F.sum("count"),
+        key_bytes=F.max(F.octet_length(F.struct(*keys).cast("string"))),
+    )
+    if not found["rows"]:
         return _windowed(rows, keys, order, weights)
-    hot_keys = oversized.select(*keys)
-    sliced = _sliced(keep_listed(rows, hot_keys), keys, order, weights, ceil(hot["held"] / max_group_rows))
+    hot = _HotGroups(groups=found["rows"], rows=found["held"], key_bytes=found["key_bytes"])
+    hot_keys = broadcast_if_small(oversized.select(*keys), hot.groups * (hot.key_bytes + ROW_OVERHEAD_BYTES))
+    sliced = _sliced(keep_listed(rows, hot_keys), keys, order, weights, hot)
     return _windowed(drop_listed(rows, hot_keys), keys, order, weights).unionByName(sliced)
 
 
@@ -76,11 +90,11 @@ def _sliced(
     keys: Sequence[str],
     order: Sequence[Column | str],
     weights: Mapping[str, Column],
-    slices: int,
+    hot: _HotGroups,
 ) -> DataFrame:
-    spark = rows.sparkSession
+    tasks = max(ceil(hot.rows / MAX_GROUP_ROWS), task_slots(rows.sparkSession))
     # Slices are hashed to partitions, so each partition needs several for the shares to even out.
-    slices = _SLICES_PER_PARTITION * min(max(slices, task_slots(spark)), shuffle_partitions(spark))
+    slices = _SLICES_PER_PARTITION * min(tasks, shuffle_partitions(rows.sparkSession))
     # Range boundaries differ from run to run, so the slice numbers are stored before they are used.
     ranged = rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
     rows = materialize(ranged, "slices")
@@ -92,6 +106,9 @@ def _sliced(
         *(f"{name}_total" for name in weights),
         *((F.col(f"{name}_upto") - F.col(name)).alias(f"{name}_before") for name in weights),
     )
+    # Groups lie one after another, so there is at most one shift per group plus one per slice.
+    shift_bytes = hot.key_bytes + ROW_OVERHEAD_BYTES * (1 + len(weights))
+    shifts = broadcast_if_small(shifts, (hot.groups + slices) * shift_bytes)
     within = _windowed(rows, slice_keys, order, weights).drop(*(f"{name}_total" for name in weights))
     # Every slice has a shift; the outer join only keeps Spark from moving the rows to the shifts.
     return (

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingflow.errors import InputError
-from ratingflow.functions.columns import computed_once
 from ratingflow.functions.numbers import nan_to_null
 from ratingflow.functions.vectors import vector_columns
 from ratingflow.joins import flag_listed, lookup
@@ -94,8 +93,8 @@ def count_stages(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     prepared, of_distinct, of_rated = side_by_side(
         reviews.sparkSession,
         lambda: _prune_and_split(rated),
-        count_rows_and_ids(distinct).first,
-        count_rows_and_ids(rated).first,
+        lambda: count_rows_and_ids(distinct).first(),
+        lambda: count_rows_and_ids(rated).first(),
     )
     pruned = prepared.pruned.history[-1]
     of_splits = {split: counts for split, *counts in count_rows_and_ids(prepared.splits, "split").collect()}
@@ -134,7 +133,7 @@ def prepare_rating_splits(
     ratings = lookup(prepared.splits, features, "business_id").select(*_RATING_FILE_COLUMNS, "category_idxs")
 
     # The writer needs rows sorted by split, which is far cheaper before they are made wide.
-    flagged = ratings.sortWithinPartitions("split").withColumn("flags", computed_once(multi_hot(len(labels))))
+    flagged = ratings.sortWithinPartitions("split").withColumn("flags", multi_hot(len(labels)))
     wide = flagged.selectExpr(*_RATING_FILE_COLUMNS, *vector_columns("flags", len(labels), CATEGORY_PREFIX))
     sizes = _write_splits(wide, write_csv, f"{output_dir}/ratings", RATING_FILES)
     write_vocabulary(spark, labels, f"{output_dir}/category_metadata")

@@ -45,6 +45,16 @@ def rate(model: dict, categories: str | None, user_vector: list | None, item_vec
     return float(5 / (1 + np.exp(-values[0])))
 
 
+def in_eight_bits(model: dict) -> dict:
+    """Such a row with each unit's weights rounded to 127 steps on either side of zero."""
+    rounded = {}
+    for layer in "123":
+        units = model[f"w{layer}"].astype(np.float32).reshape(len(model[f"b{layer}"]), -1)
+        steps = [max(abs(unit)) / 127 or 1 for unit in units]
+        rounded[f"w{layer}"] = np.concatenate([np.round(unit / step) * step for unit, step in zip(units, steps)])
+    return model | rounded
+
+
 def rmse(pairs) -> float:
     """The root mean squared difference within pairs of numbers."""
     return float(np.sqrt(np.mean([(a - b) ** 2 for a, b in pairs])))

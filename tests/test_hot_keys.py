@@ -50,6 +50,12 @@ def test_a_hot_group_is_ranked_by_many_tasks(skewed, configure):
     assert len({task for key, task, _ in placed if key == "hot"}) >= 4
 
 
+def test_setting_hot_groups_apart_shuffles_no_row_by_its_key(skewed, configure):
+    configure(NO_BROADCASTS)
+    plan = final_plan(number_rows(skewed[1], ["key"], ["serial"], max_group_rows=20))
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_join_key_is_split_even_against_an_aggregate(spark, configure, how):
     configure(
