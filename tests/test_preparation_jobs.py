@@ -57,6 +57,12 @@ def test_rating_splits_replace_partial_output(spark, raw, tmp_path, capsys):
     assert (flags["b0"], flags["b1"]) == (("Here", "1", "0"), ("Here", "0", "1"))
 
 
+def test_rating_splits_without_any_frequent_category_have_no_flag_columns(spark, raw, tmp_path):
+    assert preparation.prepare_rating_splits(spark, str(raw), f"{tmp_path}/out").report["categories"] == 0
+    columns = list(read_csv_folder(tmp_path / "out/ratings/split=validation")[0])
+    assert columns == ["review_id", "user_id", "business_id", "stars", "date", "city"]
+
+
 def test_a_malformed_line_ends_the_command_with_a_failure(spark, raw, tmp_path):
     # A cut line, made up for the test.
     (raw / "reviews.json").write_text('{"review_id": "r1", "user\n')
