@@ -5,21 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.session import set_default, task_slots
+from ratingflow.session import set_default, shuffle_partitions, task_slots
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 # What a broadcast row takes beyond the text of its key.
 ROW_OVERHEAD_BYTES = 32
 
-# Spark spots a hot partition by its compressed size. Among thousands, one with a third of the rows
-# stands out. Among a few it does not, since rows that share a key compress well, so a small cluster
-# is told to look closer and cut finer.
 _SMALL_CLUSTER_SLOTS = 64
-_FINE_SKEW_SETTINGS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.25",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
-}
 
 
 def broadcast_if_small(table: DataFrame, measured_bytes: int, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -57,8 +49,16 @@ def flag_listed(facts: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
 
 
 def _split_hot_partitions(spark: SparkSession) -> None:
-    """Have the session split a hot partition even at the cost of another shuffle. Its owner's settings win."""
+    """Have the session split a hot partition even at the cost of another shuffle. Its owner's settings win.
+
+    Spark spots such a partition by its compressed size. On a large cluster, one with a third of the
+    rows stands out. On a small one it does not, since rows that share a key compress well, so there
+    Spark is told to look closer and cut finer.
+    """
     set_default(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    if task_slots(spark) <= _SMALL_CLUSTER_SLOTS:
-        for setting, value in _FINE_SKEW_SETTINGS.items():
-            set_default(spark, setting, value)
+    if (slots := task_slots(spark)) <= _SMALL_CLUSTER_SLOTS:
+        set_default(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.25")
+        set_default(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1m")
+        # This size also limits how far small partitions are merged, which matters if there are many.
+        piece = "1m" if shuffle_partitions(spark) <= 2 * slots else "4m"
+        set_default(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", piece)
