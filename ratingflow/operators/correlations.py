@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingflow.functions.columns import named
@@ -25,9 +25,15 @@ def _pearson(covariance: Column, variance_a: Column, variance_b: Column) -> Colu
     return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
 
 
-def pairwise_correlations(table: DataFrame, columns: Sequence[str], max_narrow: int = MAX_NARROW_COLUMNS) -> DataFrame:
-    """Correlate each pair of columns over the ``n`` rows in which both are finite."""
-    cells = table.select(F.array(*(named(name).cast("double") for name in columns)).alias("cells"))
+def pairwise_correlations(
+    table: DataFrame, columns: Sequence[str], max_narrow: int = MAX_NARROW_COLUMNS, weight: str | None = None
+) -> DataFrame:
+    """Correlate each pair of columns over the ``n`` rows in which both are finite.
+
+    :param weight: a column that says how many equal rows a row stands for.
+    """
+    values = F.array(*(named(name).cast("double") for name in columns))
+    cells = table.select(values.alias("cells"), (F.col(weight) if weight else F.lit(1)).cast("long").alias("weight"))
     upper_half = _by_aggregates(cells) if len(columns) <= max_narrow else _by_matrix_products(cells, len(columns))
     names = F.lit(list(columns))
     grid = _matrix_cells(table, len(columns)).select(
@@ -40,18 +46,36 @@ def pairwise_correlations(table: DataFrame, columns: Sequence[str], max_narrow:
 
 
 def _by_aggregates(cells: DataFrame) -> DataFrame:
-    """For a few columns: one pass in which Spark keeps the moments of each pair of columns."""
+    """For a few columns: one pass in which Spark keeps the moments of each pair of columns.
+
+    Its moments take no weights, so they are kept per weight and then pooled. Weights add up to the
+    number of rows, so there are at most about its square root of different ones.
+    """
     pairs = (
-        cells.select("cells", F.posexplode("cells").alias("a", "x"))
+        cells.select("cells", "weight", F.posexplode("cells").alias("a", "x"))
         .where(is_finite("x"))
-        .select("a", "x", F.posexplode("cells").alias("b", "y"))
+        .select("a", "x", "weight", F.posexplode("cells").alias("b", "y"))
         .where((F.col("a") <= F.col("b")) & is_finite("y"))
     )
-    # Rounding can leave a constant column a tiny variance, so constancy is read off the extremes.
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    r = _pearson(F.covar_pop("x", "y"), F.var_pop("x"), F.var_pop("y"))
+    statistics = {"mean": F.avg, "var": F.var_pop, "min": F.min, "max": F.max}
+    groups = pairs.groupBy("a", "b", "weight").agg(
+        F.sum("weight").alias("n"),
+        F.covar_pop("x", "y").alias("covar"),
+        *(statistic(side).alias(f"{name}_{side}") for name, statistic in statistics.items() for side in "xy"),
+    )
+    n, pair = F.col("n"), Window.partitionBy("a", "b")
+    for side in "xy":
+        mean = F.col(f"mean_{side}")
+        groups = groups.withColumn(f"offset_{side}", mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair))
+
+    def pooled(moment: str, left: str, right: str) -> Column:
+        return F.sum(n * (F.col(moment) + F.col(f"offset_{left}") * F.col(f"offset_{right}")))
+
+    r = _pearson(pooled("covar", "x", "y"), pooled("var_x", "x", "x"), pooled("var_y", "y", "y"))
     r = F.when(F.col("a") == F.col("b"), 1.0).otherwise(r)
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.when(both_vary, r).alias("r"))
+    # Rounding can leave a constant column a tiny variance, so constancy is read off the extremes.
+    both_vary = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
+    return groups.groupBy("a", "b").agg(F.sum(n).alias("n"), F.when(both_vary, r).alias("r"))
 
 
 def _by_matrix_products(cells: DataFrame, width: int) -> DataFrame:
@@ -67,7 +91,9 @@ def _by_matrix_products(cells: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             values = to_matrix(batch["cells"]) - centres
             filled, values = np.isfinite(values).astype(float), np.nan_to_num(values, posinf=0, neginf=0)
-            sums += [filled.T @ filled, values.T @ filled, (values * values).T @ filled, values.T @ values]
+            weights = batch["weight"].to_numpy()[:, None]
+            counted = filled * weights
+            sums += [filled.T @ counted, values.T @ counted, (values**2).T @ counted, values.T @ (values * weights)]
         a, b = np.triu_indices(width)
         yield pa.record_batch([a, b, *(matrix[a, b] for matrix in (n, x, x.T, xx, xx.T, xy))], ["a", "b", *names])
 

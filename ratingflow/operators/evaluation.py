@@ -12,24 +12,33 @@ from ratingflow.sources.scratch import materialize
 from ratingflow.sources.tables import small_table
 
 
-def error_metrics(*names: str, prediction: str = "prediction", label: str = "stars", prefix: str = "") -> list[Column]:
+def error_metrics(
+    *names: str, prediction: str = "prediction", label: str = "stars", weight: str | None = None, prefix: str = ""
+) -> list[Column]:
     """Aggregates over the rows whose prediction and label are both finite; all six if none is named.
 
     They are ``n_scored``, ``mse``, ``rmse``, ``mae``, ``r2`` (null for constant labels) and
     ``accuracy_pct``, the share of predictions that round to the label (0 without rows).
+
+    :param weight: a column that says how many equal ratings a row stands for.
     """
     scored = is_finite(prediction) & is_finite(label)
-    truth = F.when(scored, F.col(label).cast("double"))
+    truth, ratings = F.when(scored, F.col(label).cast("double")), F.when(scored, F.col(weight) if weight else 1)
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * ratings) / F.sum(ratings)
+
     error = F.col(prediction) - truth
-    mse = F.avg(error * error)
-    hits = F.count_if(nearest_star(prediction) == truth)
+    mse = mean(error * error)
+    variance = mean(truth * truth) - mean(truth) ** 2 if weight else F.var_pop(truth)
+    hits = F.sum(F.when(nearest_star(prediction) == truth, ratings))
     metrics = {
-        "n_scored": F.count(truth),
+        "n_scored": F.coalesce(F.sum(ratings), F.lit(0)),
         "mse": mse,
         "rmse": F.sqrt(mse),
-        "mae": F.avg(F.abs(error)),
-        "r2": F.when(F.min(truth) < F.max(truth), 1 - F.try_divide(mse, F.var_pop(truth))),
-        "accuracy_pct": F.coalesce(percentage(hits, F.count(truth)), F.lit(0.0)),
+        "mae": mean(F.abs(error)),
+        "r2": F.when(F.min(truth) < F.max(truth), 1 - F.try_divide(mse, variance)),
+        "accuracy_pct": F.coalesce(percentage(hits, F.sum(ratings)), F.lit(0.0)),
     }
     return [metrics[name].alias(prefix + name) for name in names or metrics]
 

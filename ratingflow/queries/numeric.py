@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratingflow.joins import lookup
 from ratingflow.operators import categories, correlations, distributions
-from ratingflow.operators.profile import numeric_columns
+from ratingflow.operators.profile import numeric_columns, tally_rows
 from ratingflow.operators.rating_stats import tally_stars
 from ratingflow.queries.sql_parts import VOCABULARY
 from ratingflow.sources.tables import read_table
@@ -31,8 +31,8 @@ def _places(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "businesses").select("business_id", *COORDINATES)
 
 
-def _located_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lookup(read_table(spark, data_dir, "reviews"), _places(spark, data_dir), "business_id", "left")
+def _columns(spark: SparkSession, data_dir: str) -> list[str]:
+    return [*numeric_columns(read_table(spark, data_dir, "reviews")), *COORDINATES]
 
 
 def _coordinate_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def _values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact count, mean, deviation, extremes and quartiles of every numeric column."""
-    return distributions.summarize(_values(spark, data_dir), numeric_columns(_located_reviews(spark, data_dir)))
+    return distributions.summarize(_values(spark, data_dir), _columns(spark, data_dir))
 
 
 NUMERIC_SUMMARY_SQL = f"""
@@ -105,8 +105,10 @@ FROM numbers JOIN boxes USING (column_name) GROUP BY ALL
 
 def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every numeric column with every other, for a heat map."""
-    reviews = _located_reviews(spark, data_dir)
-    return correlations.pairwise_correlations(reviews, numeric_columns(reviews))
+    reviews = read_table(spark, data_dir, "reviews")
+    tally = tally_rows(reviews.select("business_id", *numeric_columns(reviews)))
+    located = lookup(tally, _places(spark, data_dir), "business_id", "left")
+    return correlations.pairwise_correlations(located, _columns(spark, data_dir), weight="weight")
 
 
 NUMERIC_CORRELATIONS_SQL = f"""

@@ -9,6 +9,7 @@ from ratingflow.functions.numbers import is_finite
 from ratingflow.operators.categories import restaurants
 from ratingflow.operators.embeddings import mean_embeddings
 from ratingflow.operators.evaluation import error_metrics
+from ratingflow.operators.rating_stats import tally_stars
 from ratingflow.operators.ratings import ID_COLUMNS, PAIR, RATING, once_per_review
 from ratingflow.operators.splits import RATING_FILES
 from ratingflow.operators.vector_tables import export_health, vector_coverage
@@ -83,10 +84,10 @@ FROM reviews JOIN user_factors USING (user_id) JOIN item_factors USING (business
 
 def evaluate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the stored vectors predict each rating file."""
-    ratings = read_table(spark, data_dir, "rating_files").select("file_name", *RATING)
-    n_scored, *errors = error_metrics()
-    scored = stored_factors(spark, data_dir).predict(ratings)
-    return scored.groupBy("file_name").agg(n_scored, (F.count("*") - n_scored).alias("n_dropped"), *errors)
+    tally = tally_stars(read_table(spark, data_dir, "rating_files"), "file_name", *PAIR)
+    n_scored, *errors = error_metrics(weight="weight")
+    scored = stored_factors(spark, data_dir).predict(tally)
+    return scored.groupBy("file_name").agg(n_scored, (F.sum("weight") - n_scored).alias("n_dropped"), *errors)
 
 
 EVALUATE_FACTORS_SQL = f"""

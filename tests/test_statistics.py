@@ -54,6 +54,15 @@ def test_the_matrix_form_for_wide_tables_gives_the_same_correlations(spark):
     assert_same_rows(wide, narrow, tolerance=1e-6)
 
 
+@pytest.mark.parametrize("max_narrow", [3, 2])
+def test_counting_up_equal_rows_changes_no_correlation(spark, max_narrow):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 1, id) AS id")
+    rows = rows.selectExpr("1e9 + id % 7 AS a", "nullif(id % 14, 3) AS b", "int(sqrt(id)) % 4 AS c")
+    weighted = correlations.pairwise_correlations(profile.tally_rows(rows), rows.columns, max_narrow, "weight")
+    expected = rows.toPandas().astype(float).corr().stack()
+    assert_same_rows(rows_of(weighted.drop("n")), [(*pair, r) for pair, r in expected.items()], tolerance=1e-6)
+
+
 def test_flag_correlations_equal_those_of_the_spread_columns(table):
     rows = [(1.0, [0, 2], 3), (4.5, [1, 2], 1), (5.0, [0, 1, 2], 2), (2.0, [2], 4)]
     sparse = correlations.flag_correlations(table("stars double, category_idxs array<int>, weight int", *rows), 4)
@@ -130,6 +139,12 @@ def test_error_metrics_agree_with_mllib(table):
         assert metrics[name] == pytest.approx(expected)
 
 
+def test_counting_up_equal_ratings_changes_no_error_metric(table):
+    rows = table("prediction double, stars double", *[(2.5, 2.0)] * 5, (4.0, 5.0), (1.2, 3.0), *[(nan, 1.0)] * 2)
+    weighted = profile.tally_rows(rows).agg(*evaluation.error_metrics(weight="weight"))
+    assert_same_rows(rows_of(weighted), rows_of(rows.agg(*evaluation.error_metrics())))
+
+
 def test_ranking_quality_of_a_short_list(table):
     ranked = table("user_id string, rank int, business_id int", ("u", 1, 1), ("u", 2, 2))
     relevant = table("user_id string, business_id int", *(("u", item) for item in (1, 3, 4, 5)))
