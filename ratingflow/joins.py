@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.session import set_default, shuffle_partitions, task_slots
+from ratingflow.functions.columns import named
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 # What a broadcast row takes beyond the text of its key.
 ROW_OVERHEAD_BYTES = 32
 
-_SMALL_CLUSTER_SLOTS = 64
+HOT_KEY_ROWS = 50_000
+# A key that is not among this many of the most frequent holds too small a share of the rows to matter.
+MAX_HOT_KEYS = 10_000
 
 
 def broadcast_if_small(table: DataFrame, measured_bytes: int, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -20,18 +22,50 @@ def broadcast_if_small(table: DataFrame, measured_bytes: int, limit: int = MAX_B
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join facts to a table with few rows per key, without leaving a hot key in one task.
+    """Join facts to a table with few rows per key, in a shape that lets adaptive execution split a hot key.
 
     Nothing is broadcast by force. Spark broadcasts a side that it finds small enough, and otherwise
-    adaptive execution cuts the hot key's partition into several tasks. It can only do that when
-    both sides come straight from a shuffle, which a table just grouped by the same key does not:
-    its partitioning is reused. Restating the key as an equal expression earns it that shuffle.
+    cuts an oversized partition into several tasks. It can only do that when both sides come straight
+    from a shuffle, which a table just grouped by the same key does not: its partitioning is reused.
+    Restating the key as an equal expression earns it that shuffle.
     """
-    _split_hot_partitions(facts.sparkSession)
     keys = [on] if isinstance(on, str) else list(on)
     return facts.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def spread_lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    counted_in: DataFrame | None = None,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """``lookup`` with the hot keys split in the plan itself, whatever the session's settings.
+
+    The keys are counted first. The facts of a key with more than ``hot_key_rows`` are dealt into shares of
+    about that size by a hash of the whole row, and the table's rows are repeated for each share. The result
+    is that of the plain join. The keys must have the same types on both sides.
+
+    :param counted_in: rows with about the same keys as the facts, if those are cheaper to read twice.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    key_hash = F.xxhash64(*keys)
+    counts = (facts if counted_in is None else counted_in).groupBy(key_hash.alias("_hot_key")).count()
+    hottest = counts.where(F.col("count") > hot_key_rows).orderBy(F.desc("count"), "_hot_key").limit(MAX_HOT_KEYS)
+    hot = F.broadcast(hottest.select("_hot_key", F.ceil(F.col("count") / hot_key_rows).alias("_shares")))
+    shares = F.coalesce("_shares", F.lit(1))
+
+    dealt, repeated = (
+        side.join(hot, key_hash == F.col("_hot_key"), "left").withColumn("_share", share).drop(*hot.columns)
+        for side, share in (
+            (facts, F.pmod(F.xxhash64(*map(named, facts.columns)), shares)),
+            (table, F.explode(F.sequence(F.lit(0), shares - 1))),
+        )
+    )
+    return dealt.join(repeated, [*keys, "_share"], how).drop("_share")
+
+
 def keep_listed(facts: DataFrame, keys: DataFrame) -> DataFrame:
     """The facts whose key is a row of ``keys``. A null key is never listed."""
     return lookup(facts, keys, keys.columns, "left_semi")
@@ -46,19 +80,3 @@ def flag_listed(facts: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
     """Add a column telling whether the row's key occurs in ``keys``, which may hold repeats."""
     listed = keys.distinct().withColumn(flag, F.lit(True))
     return lookup(facts, listed, keys.columns, "left").withColumn(flag, F.col(flag).isNotNull())
-
-
-def _split_hot_partitions(spark: SparkSession) -> None:
-    """Have the session split a hot partition even at the cost of another shuffle. Its owner's settings win.
-
-    Spark spots such a partition by its compressed size. On a large cluster, one with a third of the
-    rows stands out. On a small one it does not, since rows that share a key compress well, so there
-    Spark is told to look closer and cut finer.
-    """
-    set_default(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    if (slots := task_slots(spark)) <= _SMALL_CLUSTER_SLOTS:
-        set_default(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1.25")
-        set_default(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1m")
-        # This size also limits how far small partitions are merged, which matters if there are many.
-        piece = "1m" if shuffle_partitions(spark) <= 2 * slots else "4m"
-        set_default(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", piece)
