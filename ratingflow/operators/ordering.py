@@ -34,13 +34,16 @@ def running_totals(
     order: Sequence[Column | str],
     weights: Mapping[str, Column],
     max_group_rows: int = MAX_GROUP_ROWS,
+    stored_rows: int | None = None,
 ) -> DataFrame:
     """For each weight add ``<name>_upto``, its sum up to and including the row, and ``<name>_total``.
 
     Keys must not be null, and ``order`` must tell the rows of a group apart. Without keys the whole
     table is one group. The input is computed once, when this is called.
+
+    :param stored_rows: for an input that is stored already and need not be again, its row count or more.
     """
-    rows, measured = materialize_measured(rows, "ordering")
+    rows, measured = materialize_measured(rows, "ordering") if stored_rows is None else (rows, {"rows": stored_rows})
     if measured["rows"] <= max_group_rows:
         return _windowed(rows, keys, order, weights)
     if not keys:
@@ -61,10 +64,14 @@ def running_totals(
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], max_group_rows: int = MAX_GROUP_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    max_group_rows: int = MAX_GROUP_ROWS,
+    stored_rows: int | None = None,
 ) -> DataFrame:
     """Add ``position``, counted from 1 within the group, and ``n``, the size of the group."""
-    counted = running_totals(rows, keys, order, {"_row": F.lit(1)}, max_group_rows)
+    counted = running_totals(rows, keys, order, {"_row": F.lit(1)}, max_group_rows, stored_rows)
     return counted.withColumnsRenamed({"_row_upto": "position", "_row_total": "n"})
 
 

@@ -67,6 +67,13 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     return write_table(rows, scratch_path(rows.sparkSession, label), partition_by)
 
 
+def materialize_alone(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a computation, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return write_table(compute(), path)
+
+
 def measure_while[T](rows: DataFrame, action: Callable[[DataFrame], T], **figures: Column) -> tuple[T, dict]:
     """Run an action on the rows and take aggregates of them in the same pass.
 

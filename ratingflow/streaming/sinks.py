@@ -1,14 +1,18 @@
 """Running a stream into a stored table, so that it can stop and resume without loss or repeats."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ratingflow.session import task_slots, temporary_defaults
+from ratingflow.session import temporary_defaults
 from ratingflow.sources.keyed_table import KeyedTable
 
+# A stream keeps the number of state partitions that it first started with, and each costs a commit per batch.
+STATE_PARTITIONS = 8
+
 # Remembering every request id takes more state than fits on the heap, so it is kept on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,6 +36,15 @@ class LiveTable:
         return self.table.read()
 
 
+def state_on_disk(spark: SparkSession, partitions: int = STATE_PARTITIONS) -> AbstractContextManager:
+    """Within the block, streams start with their state in RocksDB.
+
+    :param partitions: into how many parts the state is cut, unless the session sets
+        ``spark.sql.shuffle.partitions``. It cannot be changed later, so choose it for the load to come.
+    """
+    return temporary_defaults(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)})
+
+
 def feed_table(
     stream: DataFrame, table: KeyedTable, handle: Callable[[DataFrame, int], None], every: str | None = None
 ) -> LiveTable:
@@ -43,9 +56,7 @@ def feed_table(
     table.save_layout()
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    # State partitions cannot be coalesced later, and each costs a commit per batch: one per core.
-    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_slots(stream.sparkSession))}
-    with temporary_defaults(stream.sparkSession, settings):
+    with state_on_disk(stream.sparkSession):
         return LiveTable(table, writer.option("checkpointLocation", f"{table.path}/checkpoint").start())
 
 

@@ -7,21 +7,21 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from ratingflow.sources.schemas import TABLE_SCHEMAS
-
 
 def data_dir(scale: str) -> str:
     """The folder with the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Run DuckDB over the tables in a folder and return the column names and the rows."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in sql:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
