@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ratingflow.errors import InputError
 from ratingflow.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, keep_listed, spread_lookup
 from ratingflow.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, keep_once, keyed_texts, whole_text
+from ratingflow.session import temporary_defaults
 from ratingflow.sources import filesystem
 from ratingflow.sources.scratch import materialize_alone, materialize_measured, scratch_path, scratch_scope
 from ratingflow.sources.tables import FILE_STREAM_OPTIONS
@@ -27,6 +28,11 @@ _LOCATOR = ["file", "row"]
 _ARRIVAL_SCHEMA = f"{ROW_KEY_SCHEMA}, digest binary, file string, row bigint"
 # ``variant`` is empty unless the text differs from the first with its digest. Then it holds the text itself.
 _LEDGER_SCHEMA = f"{_ARRIVAL_SCHEMA}, first_id bigint, variant string"
+# A run touches each part of the state once, so executors neither keep it open nor reserve disk for it to grow.
+_SHORT_LIVED_STORES = {
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -70,7 +76,7 @@ def update_index(
     state = entries.groupBy("digest").agg(F.min("entry").alias("first"))
     writer = arrivals.unionByName(state, allowMissingColumns=True).writeStream.outputMode("update")
     writer = writer.foreachBatch(lambda batch, number: _record(spark, batch, f"{index}/ledger/{number}"))
-    with state_on_disk(spark, state_partitions):
+    with state_on_disk(spark, state_partitions), temporary_defaults(spark, _SHORT_LIVED_STORES):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{index}/state")
     query.awaitTermination()
 
