@@ -1,12 +1,15 @@
 """Fitting factors, and the jobs around the fit."""
 
 import csv
+from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratingflow.models.als import fit_factors
+from ratingflow.errors import InputError
+from ratingflow.models.als import fit_factors, starting_vector
 from ratingflow.models.storage import load_factors
 from ratingflow.operators.id_maps import IdMaps
 from ratingflow.operators.vector_tables import Factors
@@ -18,7 +21,7 @@ from ratingflow.sources.exports import read_vector_exports
 from ratingflow.sources.runs import read_runs
 from tests.brute_force import rmse
 from tests.planted import QUICK_ALS, planted_ratings
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -30,16 +33,38 @@ def training_files(spark, odd_dir, tmp_path_factory):
     return f"{folder}/ratings", f"{folder}/maps"
 
 
-def test_splitting_a_hot_business_costs_no_accuracy(spark):
-    ratings = planted_ratings(spark)
-    train, held_out = ratings.where("file_name = 'training'"), ratings.where("file_name <> 'training'")
-    errors = []
-    for max_ratings_per_id in (10_000, 400):
-        factors = fit_factors(train, "row_no", IdMaps.of(train), QUICK_ALS, max_ratings_per_id)
-        assert factors.businesses.count() == 100
-        errors.append(rmse(rows_of(factors.predict(held_out), "prediction", "stars")))
-    assert errors[0] < 0.5 * held_out.agg(F.stddev("stars")).first()[0]
-    assert errors[1] < 1.05 * errors[0]
+def plain_solve(matrix, target, nonnegative):
+    """The best of the solutions with each subset of the factors held at zero."""
+    solutions = []
+    for free in product([True, False] if nonnegative else [True], repeat=len(target)):
+        solutions.append(np.zeros(len(target)))
+        solutions[-1][list(free)] = np.linalg.solve(matrix[np.ix_(free, free)], target[list(free)])
+    allowed = [x for x in solutions if not nonnegative or x.min() >= 0]
+    return min(allowed, key=lambda x: x @ matrix @ x - 2 * x @ target)
+
+
+@pytest.mark.parametrize(("nonnegative", "max_ratings_per_id"), [(True, 100), (False, 25), (True, 10_000)])
+def test_factors_equal_a_plain_fit_however_a_hot_business_is_split(spark, nonnegative, max_ratings_per_id):
+    ratings, settings = planted_ratings(spark), replace(QUICK_ALS, nonnegative=nonnegative, regularization=0.01)
+    maps = IdMaps.of(ratings)
+    users, businesses, stars = map(np.array, zip(*rows_of(ratings, "user_id", "business_id", "stars")))
+    vectors = dict(maps.businesses.select("business_id", starting_vector("item_col", settings)).collect())
+    for own, partners in [(users, businesses), (businesses, users)] * settings.iterations:
+        for name in np.unique(own):
+            inputs = np.array([vectors[partner] for partner in partners[own == name]])
+            matrix = inputs.T @ inputs + settings.regularization * len(inputs) * np.eye(settings.rank)
+            vectors[name] = plain_solve(matrix, inputs.T @ stars[own == name].astype(np.float32), nonnegative)
+
+    factors = fit_factors(ratings, "row_no", maps, settings, max_ratings_per_id)
+    expected = [(name, vector.tolist()) for name, vector in vectors.items()]
+    assert_same_rows(rows_of(factors.users.union(factors.businesses)), expected, tolerance=1e-5)
+
+
+def test_stale_id_maps_are_refused(spark):
+    ratings = planted_ratings(spark, 40)
+    lost = ratings.where("business_id = 'b0'").count()
+    with pytest.raises(InputError, match=f"{lost} of 40 ratings"):
+        fit_factors(ratings, "row_no", IdMaps.of(ratings.replace("b0", "gone")), QUICK_ALS)
 
 
 def test_training_job_beats_the_mean_and_stores_its_run(spark, training_files, tmp_path):
