@@ -1,34 +1,31 @@
 """Data-parallel training of the rating network.
 
-MLlib has no neural regressor. Here the examples are dealt at random into shards that stay on the
-executors. Every shard runs mini-batch Adam from the shared state, and the results are averaged by
-row count into the next shared state (local SGD: Zinkevich et al. 2010, McMahan et al. 2017). Only
-the state moves, under two megabytes per shard, and every example is used in every epoch.
+MLlib has no neural regressor. Here the examples are dealt at random, once, into rounds of logical shards. In a
+round every shard runs mini-batch Adam from the shared state, and the results are averaged by row count into the
+next shared state (local SGD: Zinkevich et al. 2010, McMahan et al. 2017). Only the state moves, under two
+megabytes per shard, and every example is used in every epoch. The weights follow from the examples and the
+settings alone, whatever the number of cores.
 """
 
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from math import ceil, sqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.functions.numbers import shuffle_key
+from ratingflow.functions.numbers import is_finite, shuffle_key
 from ratingflow.models.features import INPUT_COLUMNS
 from ratingflow.models.inputs import InputLayout, SparseInputs, dense_inputs
 from ratingflow.models.network import HIDDEN_UNITS, MAX_RATING, Network
-from ratingflow.session import task_slots
-from ratingflow.sources.scratch import checkpoint, materialize
+from ratingflow.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.999), 1e-8
-_SMALLEST_BATCH = 256
-_FEWEST_STEPS = 8
 _PARTIAL = "shard int, rows bigint, loss double, steps double, state binary"
 
 
@@ -36,20 +33,22 @@ _PARTIAL = "shard int, rows bigint, loss double, steps double, state binary"
 class TrainingSettings:
     """How the network is shaped and trained.
 
-    :param batch_size: shared out among the shards that train side by side; no batch is larger.
+    :param shards: how many copies of the network train side by side. More can use more cores.
+    :param batch_size: the most rows in one step of one shard. Larger batches get through large data faster.
     :param vector_dropout: the share of rows in which a vector is hidden, so that the network learns
         what to do for unknown users and businesses (Volkovs et al., "DropoutNet", 2017).
-    :param max_shard_rows: the most rows that a task holds, and trains on between two averagings.
+    :param max_shard_rows: the averaging interval: about the most rows that a shard trains on in one round.
     :param fan_in: the most states that are ever added up in one place.
     """
 
     hidden: tuple[int, int] = HIDDEN_UNITS
     epochs: int = 20
     learning_rate: float = 0.001
-    batch_size: int = 4096
+    shards: int = 8
+    batch_size: int = 64
     seed: int = 42
     vector_dropout: float = 0.0
-    max_shard_rows: int = 262_144
+    max_shard_rows: int = 65_536
     fan_in: int = 32
 
 
@@ -63,11 +62,15 @@ class Epoch:
 
 @dataclass(frozen=True)
 class Training:
-    """A finished training: how many examples it had, their mean stars, and every epoch."""
+    """A finished training: how many examples it had, their mean stars, and every epoch.
+
+    ``n_non_finite`` counts the input values that were infinite and so were taken as 0.
+    """
 
     n_examples: int
     mean_stars: float | None
     epochs: list[Epoch]
+    n_non_finite: int = 0
 
     @property
     def network(self) -> Network:
@@ -83,43 +86,37 @@ def train_network(
     The examples are read twice, so store them first if they are costly to make.
     """
     examples = examples.select(shuffle_key(row_key, settings.seed).alias("draw"), *INPUT_COLUMNS, "stars")
-    n_examples, mean = examples.agg(F.count("*"), F.avg("stars")).first()
+    non_finite = F.size(F.filter("dense", lambda value: ~is_finite(value)))
+    n_examples, mean, n_non_finite = examples.agg(F.count("*"), F.avg("stars"), F.sum(non_finite)).first()
     network = Network.untrained(layout, settings.hidden, MAX_RATING / 2 if mean is None else mean, settings.seed)
     if not n_examples:
         log.warning("there are no training examples; the network keeps its starting weights")
         return Training(0, None, [Epoch(network, None)] * settings.epochs)
 
-    # More shards mean fewer steps for each, so their number grows only with the root of the data.
-    n_shards = min(task_slots(examples.sparkSession), ceil(sqrt(n_examples / _SMALLEST_BATCH)))
-    segments = _deal(examples, n_shards, ceil(n_examples / (n_shards * settings.max_shard_rows)))
-    batch_size = min(
-        settings.batch_size,
-        max(settings.batch_size // n_shards, _SMALLEST_BATCH),
-        ceil(n_examples / (n_shards * _FEWEST_STEPS)),
-    )
+    shards = _deal(examples, settings.shards, ceil(n_examples / (settings.shards * settings.max_shard_rows)))
+    rounds = sorted(row.round for row in shards.select("round").distinct().collect())
 
     # The rows of the state are the weights and Adam's two running moments.
     state, steps = np.pad(network.parameters[None], ((0, 2), (0, 0))), 0.0
     epochs = []
     for epoch in range(1, settings.epochs + 1):
         loss = 0.0
-        for segment in np.random.default_rng([settings.seed, epoch]).permutation(len(segments)):
-            task = _ShardTask(layout, settings, batch_size, epoch, steps)
-            total = _train_shards(segments[segment], n_shards, task, state)
+        for number in np.random.default_rng([settings.seed, epoch]).permutation(rounds).tolist():
+            task = _ShardTask(layout, settings, epoch, steps)
+            total = _train_shards(shards.where(F.col("round") == number), task, state)
             state = (np.frombuffer(total["state"], np.float32) / total["rows"]).reshape(state.shape)
             steps, loss = total["steps"] / total["rows"], loss + total["loss"]
         epochs.append(Epoch(replace(network, parameters=state[0].copy()), loss / n_examples))
         log.info("epoch %d of %d: training loss %.4f", epoch, settings.epochs, loss / n_examples)
-    return Training(n_examples, mean, epochs)
+    return Training(n_examples, mean, epochs, n_non_finite)
 
 
-def _deal(examples: DataFrame, n_shards: int, n_segments: int) -> list[DataFrame]:
-    """Split the examples into segments, each trained in one job, of ``n_shards`` fixed partitions."""
-    segments = [examples]
-    if n_segments > 1:
-        dealt = materialize(examples.withColumn("segment", F.pmod("draw", F.lit(n_segments))), "segments", ["segment"])
-        segments = [dealt.where(F.col("segment") == number).drop("segment") for number in range(n_segments)]
-    return [checkpoint(segment.repartition(n_shards, "draw").sortWithinPartitions("draw")) for segment in segments]
+def _deal(examples: DataFrame, n_shards: int, n_rounds: int) -> DataFrame:
+    """Store the ``examples`` of each ``round`` and ``shard`` as one row, which no way of reading can cut or mix."""
+    cell = F.pmod("draw", F.lit(n_rounds * n_shards))
+    dealt = examples.groupBy(F.floor(cell / n_shards).alias("round"), (cell % n_shards).alias("shard"))
+    in_order = F.sort_array(F.collect_list(F.struct(*examples.columns)))
+    return materialize(dealt.agg(in_order.alias("examples")), "shards", ["round", "shard"])
 
 
 @dataclass(frozen=True)
@@ -128,7 +125,6 @@ class _ShardTask:
 
     layout: InputLayout
     settings: TrainingSettings
-    batch_size: int
     epoch: int
     steps_before: float
 
@@ -139,7 +135,7 @@ class _ShardTask:
         random = np.random.default_rng([self.settings.seed, self.epoch, shard])
         decay_1, decay_2 = _ADAM_DECAYS
         loss, steps = 0.0, self.steps_before
-        for members in np.array_split(random.permutation(len(rows)), ceil(len(rows) / self.batch_size)):
+        for members in np.array_split(random.permutation(len(rows)), ceil(len(rows) / self.settings.batch_size)):
             batch = rows.take(members)
             dense = dense_inputs(batch["dense"], np.float32)
             self.layout.hide_vectors(dense, self.settings.vector_dropout, random)
@@ -153,15 +149,16 @@ class _ShardTask:
         return _partial(shard, len(rows), loss, steps * len(rows), state * len(rows))
 
 
-def _train_shards(segment: DataFrame, n_shards: int, task: _ShardTask, state: np.ndarray) -> dict:
-    """Run the task on every shard of the segment and add up the results in a tree."""
-    shared = segment.sparkSession.sparkContext.broadcast(state)
+def _train_shards(shards: DataFrame, task: _ShardTask, state: np.ndarray) -> dict:
+    """Run the task on every shard of a round and add up the results in a tree."""
+    shared = shards.sparkSession.sparkContext.broadcast(state)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if rows := list(batches):
-            yield task.run(TaskContext.get().partitionId(), pa.concat_batches(rows), shared.value)
+        for batch in batches:
+            for shard, rows in zip(batch["shard"].to_pylist(), batch["examples"]):
+                yield task.run(shard, pa.RecordBatch.from_struct_array(rows.values), shared.value)
 
-    partials, fan_in = segment.mapInArrow(train, _PARTIAL), task.settings.fan_in
+    partials, n_shards, fan_in = shards.mapInArrow(train, _PARTIAL), task.settings.shards, task.settings.fan_in
     while n_shards > fan_in:
         n_shards = ceil(n_shards / fan_in)
         groups = partials.withColumn("shard", F.floor(F.col("shard") / fan_in).cast("int"))
@@ -178,7 +175,7 @@ def _partial(shard: int, rows: int, loss: float, steps: float, state: np.ndarray
 
 
 def _add_up(partials: pa.Table) -> pa.Table:
-    values = partials.to_pydict()
+    values = partials.sort_by("shard").to_pydict()
     state = sum(np.frombuffer(state, np.float32).astype(np.float64) for state in values["state"])
     totals = (sum(values[name]) for name in ("rows", "loss", "steps"))
     return pa.Table.from_batches([_partial(values["shard"][0], *totals, state)])
