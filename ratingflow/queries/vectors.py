@@ -1,7 +1,5 @@
 """Stored latent vectors and review embeddings: their health, their reach, and what they predict."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from ratingflow.operators.rating_stats import tally_stars
 from ratingflow.operators.ratings import ID_COLUMNS, PAIR, RATING, once_per_review
 from ratingflow.operators.splits import RATING_FILES
 from ratingflow.operators.vector_tables import export_health, vector_coverage
+from ratingflow.plans.recommending import predict_reviews
 from ratingflow.queries.inputs import rating_file, stored_factors, training_features, vector_exports
 from ratingflow.queries.sql_parts import (
     DOT_PRODUCT,
@@ -23,11 +22,8 @@ from ratingflow.queries.sql_parts import (
     padded_rows_of,
     usable_rows_of,
 )
-from ratingflow.sources.scratch import materialize_measured
 from ratingflow.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def vector_store_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """For both vector exports: how many rows load, for how many ids, and whether the widths agree."""
@@ -66,13 +62,9 @@ WHERE city IS NOT NULL GROUP BY city
 
 
 def predict_from_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored vectors' rating for every review. How many reviews lack a vector is logged."""
+    """The stored vectors' rating for every review. How many reviews lack a vector is reported."""
     reviews = once_per_review(read_table(spark, data_dir, "reviews"), *PAIR)
-    predicted = F.col("prediction").isNotNull()
-    scored = stored_factors(spark, data_dir).predict(reviews)
-    scored, counts = materialize_measured(scored, "predictions", missing=F.count_if(~predicted))
-    log.info("%d of %d reviews got no prediction", counts["missing"], counts["rows"])
-    return scored.where(predicted)
+    return predict_reviews(reviews, stored_factors(spark, data_dir)).rows
 
 
 PREDICT_FROM_FACTORS_SQL = f"""

@@ -9,12 +9,14 @@ searched exactly, gets the wanted recall. Nothing is random, so every run gives
 import logging
 from collections.abc import Iterator
 from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingflow.functions.vectors import dot
 from ratingflow.joins import lookup
 from ratingflow.matrices import to_matrix
 from ratingflow.operators.profile import sample_rows
@@ -27,46 +29,57 @@ log = logging.getLogger(__name__)
 TARGET_RECALL = 0.95
 AUDIT_USERS = 1_000
 
-_MAX_CELLS = 4_096
-_SAMPLE_PER_CELL = 16
-_LLOYD_STEPS = 5
+_LLOYD_STEPS = 3
 _SHORTLIST_GROWTH = 4
 _CELL_SEED, _AUDIT_SEED = 1, 2
 
 
-def approximate_top_k(users: DataFrame, items: DataFrame, k: int, target_recall: float = TARGET_RECALL) -> DataFrame:
-    """Rank k items for each ``(user_id, vector)`` with their true scores.
+class Approximation(NamedTuple):
+    """Ranked lists, the number of cells and the length of their shortlists, and the audited recall."""
 
-    Recall is the share of listed items that score at least as high as the user's exact k-th best.
+    rows: DataFrame
+    cells: int
+    depth: int
+    recall: float
+
+
+def approximate_top_k(
+    users: DataFrame, items: DataFrame, k: int, target_recall: float = TARGET_RECALL, audit_users: int = AUDIT_USERS
+) -> Approximation:
+    """Rank k items for each ``(user_id, vector)`` with their true scores, in the same way at every size.
+
+    Recall is the share of listed items that score at least as high as the user's exact k-th best. Knowing it for
+    everyone would take the full search, so it is measured on a uniform sample of ``audit_users``.
     """
+    if not 0 < target_recall <= 1:
+        raise ValueError("the target recall must lie above 0 and be at most 1")
     users, measured = materialize_measured(users, "users")
     items = materialize(items, "items")
     everything = open_catalogue(items)
-    depth = _SHORTLIST_GROWTH**2 * k
-    if not measured["rows"] or depth >= everything.size:
-        return everything.ranked(users, k)
+    if not measured["rows"]:
+        return Approximation(everything.ranked(users, k), 0, 0, 1.0)
 
-    centres = _cell_centres(users, min(_MAX_CELLS, isqrt(measured["rows"])))
+    centres = _cell_centres(users, isqrt(measured["rows"]))
     cells = small_table(users.sparkSession, enumerate(centres.tolist()), "cell int, vector array<float>")
     users = _assign_cells(users, centres)
-    audit = sample_rows(users, "user_id", AUDIT_USERS, _AUDIT_SEED).withColumn("own_vector", F.col("vector"))
+    audit = sample_rows(users, "user_id", audit_users, _AUDIT_SEED).withColumn("own_vector", F.col("vector"))
     audit = everything.lists(audit, k).withColumn("kth", F.array_min("scores"))
     audit = materialize(audit.select("cell", F.col("own_vector").alias("vector"), "kth"), "audit")
 
-    while depth < everything.size:
+    depth, recall = _SHORTLIST_GROWTH * k, 0.0
+    while recall < target_recall:
+        depth = min(_SHORTLIST_GROWTH * depth, everything.size)
         listed = everything.ranked(cells, depth).select("cell", "business_id")
         shortlists = open_catalogue(lookup(listed, items, "business_id"), scope="cell")
         recall = _recall(shortlists, audit, k)
         log.info("shortlists of %d of %d items reach a recall of %.3f", depth, everything.size, recall)
-        if recall >= target_recall:
-            return shortlists.ranked(users, k).drop("cell")
-        depth *= _SHORTLIST_GROWTH
-    return everything.ranked(users.drop("cell"), k)
+    return Approximation(shortlists.ranked(users, k).drop("cell"), len(centres), depth, recall)
 
 
 def _recall(shortlists: Catalogue, audit: DataFrame, k: int) -> float:
     good = F.size(F.filter("scores", lambda score: score >= F.col("kth")))
-    return shortlists.lists(audit, k).agg(F.avg(good) / k).first()[0]
+    n_good, n_listed = shortlists.lists(audit, k).agg(F.sum(good), F.sum(F.size("scores"))).first()
+    return n_good / n_listed if n_listed else 1.0
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -80,14 +93,17 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _cell_centres(users: DataFrame, n_cells: int) -> np.ndarray:
-    """Spherical k-means on a sample of bounded size. The first centre is zero and takes zero vectors."""
-    sample = sample_rows(users, "user_id", n_cells * _SAMPLE_PER_CELL, _CELL_SEED).toArrow()
-    directions = _unit(to_matrix(sample["vector"]))
-    centres = directions[:n_cells]
+    """Spherical k-means on all users, started from some of them. The first centre is zero and takes zero vectors."""
+    centres = _unit(to_matrix(sample_rows(users, "user_id", n_cells, _CELL_SEED).toArrow()["vector"]))
+    length = F.sqrt(dot("vector", "vector", centres.shape[1]))
+    total = F.array(*(F.sum(F.col("vector")[place] / F.col("length")) for place in range(centres.shape[1])))
     for _ in range(_LLOYD_STEPS):
+        members = _assign_cells(users, centres).withColumn("length", length).where("length > 0")
         sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest(directions, centres), directions)
-        centres = _unit(sums)
+        for cell, direction in members.groupBy("cell").agg(total).collect():
+            sums[cell] = direction
+        # Rounding hides the order in which the tasks' sums were added.
+        centres = _unit(sums).round(6)
     return np.vstack([np.zeros_like(centres[0]), centres[centres.any(axis=1)]])
 
 
