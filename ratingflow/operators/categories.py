@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingflow.errors import InputError
 from ratingflow.functions.text import category_tokens, is_restaurant
 from ratingflow.functions.vectors import zeros
 from ratingflow.joins import keep_listed, lookup
@@ -21,8 +20,6 @@ from ratingflow.sources.tables import small_table
 MIN_CATEGORY_COUNT = 10
 GENERIC_LABEL = "Restaurant"
 
-MAX_FLAGS = 50_000
-
 
 def restaurants(businesses: DataFrame) -> DataFrame:
     """The businesses that serve food."""
@@ -51,14 +48,9 @@ def build_vocabulary(businesses: DataFrame, min_count: int = MIN_CATEGORY_COUNT)
     return numbered.select("category", (F.col("position") - 1).cast("int").alias("idx"), "freq")
 
 
-def vocabulary_labels(
-    businesses: DataFrame, min_count: int = MIN_CATEGORY_COUNT, max_flags: int = MAX_FLAGS
-) -> list[str]:
-    """The vocabulary as a list, for laying out columns or model inputs, which must be few enough for that."""
-    labels = [row.category for row in _frequent_labels(businesses, min_count).orderBy("category").take(max_flags + 1)]
-    if len(labels) > max_flags:
-        raise InputError(f"over {max_flags} categories cannot each have a column; raise the minimum count")
-    return labels
+def vocabulary_labels(businesses: DataFrame, min_count: int = MIN_CATEGORY_COUNT) -> list[str]:
+    """The vocabulary as a list, for laying out a file's columns or a model's inputs, which are held in memory too."""
+    return sorted(row.category for row in _frequent_labels(businesses, min_count).select("category").collect())
 
 
 def vocabulary_from(spark: SparkSession, labels: Sequence[str]) -> DataFrame:

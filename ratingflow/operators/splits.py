@@ -52,8 +52,8 @@ def _share_of_rows(share: float) -> Column:
     return F.floor(F.col("n") * float(share))
 
 
-def _histories(ratings: DataFrame, row_key: str, min_rows: int) -> DataFrame:
-    numbered = number_rows(ratings, ["user_id"], [F.col("date").asc_nulls_last(), row_key])
+def _histories(ratings: DataFrame, row_key: str, min_rows: int, stored_rows: int | None = None) -> DataFrame:
+    numbered = number_rows(ratings, ["user_id"], [F.col("date").asc_nulls_last(), row_key], stored_rows=stored_rows)
     return numbered.where(F.col("n") >= min_rows)
 
 
@@ -64,14 +64,17 @@ def split_by_time(
     validation_share: float = 0.2,
     min_rows: int = MIN_USER_ROWS,
     names: SplitNames = SPLITS,
+    stored_rows: int | None = None,
 ) -> DataFrame:
     """Split each user's history by date, with at least one training and one validation row.
 
     Users with under ``min_rows`` rows are dropped. Also adds ``position`` and the user's row count ``n``.
+    For ``stored_rows``, see ``running_totals``.
     """
     _check_shares(train_share, train_share + validation_share)
     train, validation = (F.greatest(_share_of_rows(share), F.lit(1)) for share in (train_share, validation_share))
-    return _histories(ratings, row_key, min_rows).withColumn("split", _label(train, train + validation, names))
+    histories = _histories(ratings, row_key, min_rows, stored_rows)
+    return histories.withColumn("split", _label(train, train + validation, names))
 
 
 def split_by_time_cumulative(

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from ratingflow.errors import InputError
 from ratingflow.functions.numbers import nan_to_null
 from ratingflow.functions.vectors import vector_columns
-from ratingflow.joins import flag_listed, lookup
+from ratingflow.joins import flag_listed, lookup, spread_lookup
 from ratingflow.operators.categories import (
     MIN_CATEGORY_COUNT,
     index_categories,
@@ -80,7 +80,9 @@ def _prune_and_split(
     ratings: DataFrame, min_ratings: int = MIN_RATINGS, max_rounds: int | None = MAX_ROUNDS
 ) -> PreparedRatings:
     pruned = prune_sparse(ratings, min_ratings, min_ratings, max_rounds)
-    splits = split_by_time(pruned.ratings, "review_id", names=RATING_FILES).drop("position", "n")
+    # Pruning has stored the ratings and the ids that are left, so the survivors need not be stored again.
+    n_rows = pruned.history[-1].rows_after
+    splits = split_by_time(pruned.ratings, "review_id", names=RATING_FILES, stored_rows=n_rows).drop("position", "n")
     return PreparedRatings(pruned, mark_warm_rows(splits, train=RATING_FILES.train).where("kept").drop("kept"))
 
 
@@ -136,7 +138,7 @@ def prepare_rating_splits(
     flagged = ratings.sortWithinPartitions("split").withColumn("flags", multi_hot(len(labels)))
     wide = flagged.selectExpr(*_RATING_FILE_COLUMNS, *vector_columns("flags", len(labels), CATEGORY_PREFIX))
     sizes = _write_splits(wide, write_csv, f"{output_dir}/ratings", RATING_FILES)
-    write_vocabulary(spark, labels, f"{output_dir}/category_metadata")
+    write_vocabulary(vocabulary_from(spark, labels), f"{output_dir}/category_metadata")
     report = {**_pruning_report(prepared.pruned), **sizes, "categories": len(labels)}
     return finished("prepare_rating_splits", ratings, report)
 
@@ -160,7 +162,8 @@ def prepare_enriched_splits(spark: SparkSession, input_dir: str, output_dir: str
         active_users=F.count_if(is_first & is_active),
     )
     places = businesses.select("business_id", "city").join(item_texts, "business_id", "left")
-    enriched = lookup(lookup(splits.where(is_active), user_texts, "user_id", "left"), places, "business_id")
+    with_users = spread_lookup(splits.where(is_active), user_texts, "user_id", "left")
+    enriched = spread_lookup(with_users, places, "business_id", counted_in=splits)
     enriched = enriched.select(*StructType.fromDDL(_ENRICHED_SCHEMA).names)
 
     sizes = _write_splits(enriched, write_table, f"{output_dir}/enriched", ENRICHED_SPLITS)

@@ -7,7 +7,6 @@ from ratingflow.functions.text import category_tokens
 from ratingflow.operators import categories
 from ratingflow.operators.ratings import PAIR, once_per_review
 from ratingflow.queries.sql_parts import RESTAURANTS, VOCABULARY
-from ratingflow.session import side_by_side
 from ratingflow.sources.exports import write_vocabulary
 from ratingflow.sources.scratch import scratch_path
 from ratingflow.sources.tables import read_table
@@ -40,11 +39,8 @@ FROM reviews JOIN restaurants USING (business_id)
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered list of frequent restaurant categories, which is also written as a JSON object."""
     businesses, path = read_table(spark, data_dir, "businesses"), scratch_path(spark, "category-metadata")
-    vocabulary, _ = side_by_side(
-        spark,
-        lambda: categories.build_vocabulary(businesses),
-        lambda: write_vocabulary(spark, categories.vocabulary_labels(businesses), path),
-    )
+    vocabulary = categories.build_vocabulary(businesses)
+    write_vocabulary(vocabulary, path)
     return vocabulary
 
 

@@ -11,9 +11,10 @@ from ratingflow.functions.vectors import format_bracketed, format_vector, parse_
 from ratingflow.sources.csv_files import read_csv, write_csv
 from ratingflow.sources.json_lines import write_json_lines
 from ratingflow.sources.schemas import schema_of
-from ratingflow.sources.tables import small_table
 
 CATEGORY_PREFIX = "category_"
+# The columns of a prepared rating file that are text even if they look like numbers.
+PREPARED_TEXT_COLUMNS = ("review_id", "user_id", "business_id", "city")
 EMBEDDING_COLUMNS = ("review_id", "user_id", "business_id", "date", "stars", "embedding")
 
 
@@ -57,9 +58,12 @@ def read_embeddings(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumn("embedding", parse_bracketed(F.col("embedding")))
 
 
-def write_vocabulary(spark: SparkSession, labels: Sequence[str], path: str) -> None:
-    """Overwrite a folder with one JSON object: each label's position, their number and their columns."""
-    positions = {label: idx for idx, label in enumerate(labels)}
-    row = (positions, len(labels), [f"{CATEGORY_PREFIX}{idx}" for idx in range(len(labels))])
-    schema = "category_to_idx map<string, int>, n_categories int, category_columns array<string>"
-    write_json_lines(small_table(spark, [row], schema), path)
+def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
+    """Overwrite a folder with one JSON object: each ``category``'s ``idx``, their number and their columns."""
+    entries = vocabulary.agg(F.sort_array(F.collect_list(F.struct("idx", "category"))).alias("entries"))
+    described = entries.select(
+        F.map_from_arrays("entries.category", "entries.idx").alias("category_to_idx"),
+        F.size("entries").alias("n_categories"),
+        F.transform("entries.idx", lambda idx: F.concat(F.lit(CATEGORY_PREFIX), idx)).alias("category_columns"),
+    )
+    write_json_lines(described, path)

@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from ratingflow.joins import broadcast_if_small, flag_listed, lookup
+from ratingflow.joins import broadcast_if_small, flag_listed, lookup, spread_lookup
 from ratingflow.operators.ordering import number_rows, running_totals
 from tests.support import final_plan, rows_of
 
@@ -71,6 +71,18 @@ def test_a_hot_join_key_is_split_even_against_an_aggregate(spark, configure, how
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.struct(*joined.columns))))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_hot_join_key_is_spread_by_the_plan_alone(spark, configure, how):
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    facts = spark.range(9000).selectExpr("if(id % 3 = 0, 0, nullif(id % 999, 1)) AS key", "id")
+    keys, settings = spark.range(500).selectExpr("id AS key", "-id AS value"), spark.conf.getAll
+    joined = spread_lookup(facts, keys, "key", how, hot_key_rows=100)
+    assert rows_of(joined) == rows_of(lookup(facts, keys, "key", how))
+    hot_rows = Counter(task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 0)
+    assert max(hot_rows.values(), default=0) < 1000
+    assert spark.conf.getAll == settings
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, configure):
     configure(NO_BROADCASTS)
     sides = [broadcast_if_small(spark.range(5), size, limit=100) for size in (100, 101)]

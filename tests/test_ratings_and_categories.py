@@ -43,9 +43,9 @@ def test_a_label_listed_twice_by_a_model_sets_both_flags(spark, businesses):
     assert rows_of(categories.index_categories(businesses, vocabulary))[0] == (0, [0, 2])
 
 
-def test_too_many_labels_for_columns_are_refused(businesses):
-    with pytest.raises(InputError):
-        categories.vocabulary_labels(businesses, min_count=1, max_flags=2)
+def test_a_vocabulary_may_be_of_any_size(spark):
+    many = spark.range(50_001).selectExpr("string(id) AS business_id", "concat('Food ', id) AS categories")
+    assert len(categories.vocabulary_labels(many, min_count=1)) == 50_001
 
 
 def test_the_earliest_of_repeated_ratings_survives(table):
