@@ -45,6 +45,14 @@ def rate(model: dict, categories: str | None, user_vector: list | None, item_vec
     return float(5 / (1 + np.exp(-values[0])))
 
 
+def forward(network, features: list[float]) -> float:
+    """One prediction of a network from its input written out in full."""
+    values = np.nan_to_num(np.array(features, float), posinf=0, neginf=0)
+    for depth, (weights, biases) in enumerate(network.layers()):
+        values = weights @ (np.maximum(values, 0) if depth else values) + biases
+    return float(5 / (1 + np.exp(-values[0])))
+
+
 def in_eight_bits(model: dict) -> dict:
     """Such a row with each unit's weights rounded to 127 steps on either side of zero."""
     rounded = {}
