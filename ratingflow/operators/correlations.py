@@ -1,5 +1,6 @@
 """Pearson correlation matrices in long form. A constant column gives null, also on the diagonal."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -16,8 +17,6 @@ from ratingflow.sources.scratch import materialize, materialize_measured
 MAX_NARROW_COLUMNS = 16
 
 _STARS = -1
-# A variance below this share of the sum of squares is rounding error.
-_ROUNDING = 1e-10
 
 
 def _pearson(covariance: Column, variance_a: Column, variance_b: Column) -> Column:
@@ -25,6 +24,11 @@ def _pearson(covariance: Column, variance_a: Column, variance_b: Column) -> Colu
     return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
 
 
+def _both_vary() -> Column:
+    """Rounding can leave a constant column a tiny variance, so constancy is read off the extremes."""
+    return (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
+
+
 def pairwise_correlations(
     table: DataFrame, columns: Sequence[str], max_narrow: int = MAX_NARROW_COLUMNS, weight: str | None = None
 ) -> DataFrame:
@@ -73,9 +77,7 @@ def _by_aggregates(cells: DataFrame) -> DataFrame:
 
     r = _pearson(pooled("covar", "x", "y"), pooled("var_x", "x", "x"), pooled("var_y", "y", "y"))
     r = F.when(F.col("a") == F.col("b"), 1.0).otherwise(r)
-    # Rounding can leave a constant column a tiny variance, so constancy is read off the extremes.
-    both_vary = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
-    return groups.groupBy("a", "b").agg(F.sum(n).alias("n"), F.when(both_vary, r).alias("r"))
+    return groups.groupBy("a", "b").agg(F.sum(n).alias("n"), F.when(_both_vary(), r).alias("r"))
 
 
 def _by_matrix_products(cells: DataFrame, width: int) -> DataFrame:
@@ -84,26 +86,40 @@ def _by_matrix_products(cells: DataFrame, width: int) -> DataFrame:
     centres = np.zeros(width)
     for position, mean in means.collect():
         centres[position] = mean
-    names = ["n", "x", "y", "xx", "yy", "xy"]
+    names = ["n", "x", "y", "xx", "yy", "xy", "min_x", "min_y", "max_x", "max_y"]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, x, xx, xy = sums = np.zeros((4, width, width))
+        low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
         for batch in batches:
-            values = to_matrix(batch["cells"]) - centres
+            values = to_matrix(batch["cells"])
+            _widen_extremes(low, high, values)
+            values -= centres
             filled, values = np.isfinite(values).astype(float), np.nan_to_num(values, posinf=0, neginf=0)
             weights = batch["weight"].to_numpy()[:, None]
             counted = filled * weights
             sums += [filled.T @ counted, values.T @ counted, (values**2).T @ counted, values.T @ (values * weights)]
         a, b = np.triu_indices(width)
-        yield pa.record_batch([a, b, *(matrix[a, b] for matrix in (n, x, x.T, xx, xx.T, xy))], ["a", "b", *names])
+        figures = (n, x, x.T, xx, xx.T, xy, low, low.T, high, high.T)
+        yield pa.record_batch([a, b, *(matrix[a, b] for matrix in figures)], ["a", "b", *names])
 
     partials = cells.mapInArrow(partial_sums, "a bigint, b bigint, " + ", ".join(f"{name} double" for name in names))
-    n, x, y, xx, yy, xy = (F.sum(name) for name in names)
-    both_vary = (n * xx - x * x > _ROUNDING * n * xx) & (n * yy - y * y > _ROUNDING * n * yy)
-    r = F.when(both_vary, _pearson(n * xy - x * y, n * xx - x * x, n * yy - y * y))
+    n, x, y, xx, yy, xy = (F.sum(name) for name in names[:6])
+    r = F.when(_both_vary(), _pearson(n * xy - x * y, F.abs(n * xx - x * x), F.abs(n * yy - y * y)))
     return partials.groupBy("a", "b").agg(n.cast("long").alias("n"), r.alias("r"))
 
 
+def _widen_extremes(low: np.ndarray, high: np.ndarray, values: np.ndarray) -> None:
+    """Update ``[a, b]``, the extremes of column a over the rows where a and b are finite, once per pattern of gaps."""
+    finite, alike = np.isfinite(values), defaultdict(list)
+    for column, gaps in enumerate(np.packbits(finite, axis=0).T):
+        alike[gaps.tobytes()].append(column)
+    for columns in alike.values():
+        both = finite & finite[:, columns[:1]]
+        low[:, columns] = np.minimum(low[:, columns], values.min(axis=0, where=both, initial=np.inf)[:, None])
+        high[:, columns] = np.maximum(high[:, columns], values.max(axis=0, where=both, initial=-np.inf)[:, None])
+
+
 def flag_correlations(tally: DataFrame, width: int) -> DataFrame:
     """Correlate ``stars`` and ``category_0`` to ``category_<width - 1>`` with each other.
 

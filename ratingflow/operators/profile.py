@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, NumericType
 
+from ratingflow.errors import require_columns
 from ratingflow.functions.columns import named
-from ratingflow.functions.numbers import nan_to_null, percentage, shuffle_key
+from ratingflow.functions.numbers import is_finite, nan_to_null, percentage, shuffle_key
 
 # Bytes per value of the fixed-width types.
 _WIDTHS = {
@@ -84,3 +85,10 @@ def first_rows(table: DataFrame, order: str, n: int) -> DataFrame:
 def sample_rows(table: DataFrame, row_key: str, n: int, seed: int) -> DataFrame:
     """A uniform sample of exactly ``n`` rows, or all if there are fewer; the same for any row order."""
     return table.orderBy(shuffle_key(row_key, seed), row_key).limit(n)
+
+
+def count_points(table: DataFrame, x: str, y: str) -> DataFrame:
+    """Each distinct point ``x``, ``y`` of two numeric columns at which both are finite, and its ``n_rows``."""
+    require_columns(numeric_columns(table), [x, y], "the numeric part of the table")
+    points = table.select(named(x).cast("double").alias("x"), named(y).cast("double").alias("y"))
+    return points.where(is_finite("x") & is_finite("y")).groupBy("x", "y").agg(F.count("*").alias("n_rows"))

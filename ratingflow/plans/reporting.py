@@ -1,12 +1,15 @@
 """The stored tables behind the data quality dashboard."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ratingflow.errors import require_columns
 from ratingflow.operators import distributions, profile
 from ratingflow.operators.correlations import pairwise_correlations
 from ratingflow.operators.quality import quality_report
 from ratingflow.plans.result import JobResult, finished
 from ratingflow.sources.csv_files import read_csv, read_csv_inferred
+from ratingflow.sources.exports import PREPARED_TEXT_COLUMNS
 from ratingflow.sources.schemas import schema_of
 from ratingflow.sources.scratch import materialize, materialize_measured, measure_while
 from ratingflow.sources.tables import write_table, write_tables
@@ -30,13 +33,54 @@ def profile_file(spark: SparkSession, csv_file: str, output_dir: str) -> JobResu
     """
     table, measured = materialize_measured(read_csv_inferred(spark, csv_file), "profiled")
     if numeric := profile.numeric_columns(table):
-        values = materialize(distributions.count_values(distributions.long_values(table, numeric)), "values")
-        write_tables(
-            output_dir,
-            summary=distributions.summarize(values, numeric),
-            histograms=distributions.histograms(values),
-            boxes=distributions.box_statistics(values),
-            correlations=pairwise_correlations(table, numeric),
-        )
+        _store_distributions(table, numeric, output_dir)
     columns = write_table(profile.describe_columns(table), f"{output_dir}/columns")
     return finished("profile_file", columns, {**measured, "columns": len(table.columns), "numeric": len(numeric)})
+
+
+def profile_prepared_file(spark: SparkSession, csv_file: str, output_dir: str) -> JobResult:
+    """Describe every numeric column of a prepared rating file, and how it goes with ``stars``.
+
+    Overwrites the Parquet table ``profile`` in ``output_dir``, which also holds bin edges and whiskers, and the
+    numeric tables of ``profile-file``, among them the ``correlations`` of all pairs.
+    """
+    file = read_csv_inferred(spark, csv_file, PREPARED_TEXT_COLUMNS)
+    require_columns(file.columns, ["stars"], csv_file)
+    file = file.drop(*PREPARED_TEXT_COLUMNS).withColumn("stars", F.col("stars").cast("double"))
+    table, measured = materialize_measured(file, "profiled")
+    numeric = profile.numeric_columns(table)
+    summary, histograms, boxes, correlations = _store_distributions(table, numeric, output_dir)
+
+    bins = F.sort_array(F.collect_list(F.struct("bin", "n", "bin_low", "bin_high"))).alias("bins")
+    outliers = (F.col("n_low_outliers") + F.col("n_high_outliers")).alias("n_outliers")
+    for figures in (
+        histograms.groupBy("column_name").agg(bins),
+        boxes.select("column_name", outliers, "whisker_low", "whisker_high"),
+        correlations.where("column_b = 'stars'").selectExpr("column_a AS column_name", "r AS r_stars"),
+    ):
+        summary = summary.join(figures, "column_name", "left")
+    described = summary.select(
+        "column_name",
+        "n",
+        (measured["rows"] - F.col("n")).alias("n_missing"),
+        *("mean", "stddev", "min_value", *distributions.QUARTILES, "max_value"),
+        F.coalesce("n_outliers", F.lit(0)).alias("n_outliers"),
+        F.coalesce("bins.n", F.array()).alias("bin_counts"),
+        "r_stars",
+        F.array_append("bins.bin_low", F.array_max("bins.bin_high")).alias("bin_edges"),
+        "whisker_low",
+        "whisker_high",
+    )
+    stored = write_table(described, f"{output_dir}/profile").drop("bin_edges", "whisker_low", "whisker_high")
+    return finished("profile_prepared_file", stored, {**measured, "numeric": len(numeric)})
+
+
+def _store_distributions(table: DataFrame, numeric: list[str], output_dir: str) -> list[DataFrame]:
+    values = materialize(distributions.count_values(distributions.long_values(table, numeric)), "values")
+    return write_tables(
+        output_dir,
+        summary=distributions.summarize(values, numeric),
+        histograms=distributions.histograms(values),
+        boxes=distributions.box_statistics(values),
+        correlations=pairwise_correlations(table, numeric),
+    )

@@ -163,3 +163,14 @@ SELECT row_no, (row_number() OVER (ORDER BY row_no))::INT AS position,
     user_id, business_id, if(isnan(stars), NULL, stars) AS stars, date, city
 FROM rating_files WHERE file_name = 'training' ORDER BY row_no LIMIT 10000
 """
+
+
+def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point of the scatter plot of useful votes against stars, with the number of reviews on it."""
+    return profile.count_points(read_table(spark, data_dir, "reviews"), "useful", "stars")
+
+
+SCATTER_POINTS_SQL = """
+SELECT useful::DOUBLE AS x, stars AS y, count(*) AS n_rows FROM reviews
+WHERE useful IS NOT NULL AND isfinite(stars) GROUP BY ALL
+"""
