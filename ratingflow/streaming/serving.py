@@ -1,17 +1,19 @@
 """Answering a stream of recommendation requests, and keeping the vectors behind it current."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratingflow.errors import InputError
-from ratingflow.operators.vector_tables import RANK, Factors, latest_per_id, usable_vectors
+from ratingflow.operators.vector_tables import RANK, latest_per_id, usable_vectors
 from ratingflow.recommend.responses import answer_requests
 from ratingflow.recommend.top_k import open_catalogue
 from ratingflow.session import side_by_side
 from ratingflow.sources.csv_files import CSV_FILES
-from ratingflow.sources.exports import read_vector_export, read_vector_exports
+from ratingflow.sources.exports import read_vector_export
 from ratingflow.sources.keyed_table import KeyedTable
 from ratingflow.sources.scratch import materialize_measured, scratch_path, scratch_scope
 from ratingflow.sources.tables import FILE_STREAM_OPTIONS
@@ -36,13 +38,26 @@ def serve_requests(
     """Load two CSV folders of vectors and write exactly one response per request to the table at ``path``.
 
     Damaged vector rows are skipped. Without any user vector or any business vector, nothing starts.
+
+    :param user_vectors: may also be the table that ``follow_vector_exports`` keeps. Each batch of requests is then
+        answered from that table as it stands.
     """
-    spark = requests.sparkSession
-    factors = Factors.from_exports(*read_vector_exports(spark, user_vectors, item_vectors), rank)
+    spark, from_store = requests.sparkSession, KeyedTable.is_at(requests.sparkSession, user_vectors)
+
+    def exported(folder: str, id_column: str) -> DataFrame:
+        usable = usable_vectors(read_vector_export(spark, folder, id_column), id_column, rank)
+        return latest_per_id(usable, id_column, "vector")
+
+    def stored_users() -> DataFrame:
+        return KeyedTable.open(spark, user_vectors).read().where(F.size("vector") == rank).select("user_id", "vector")
+
     (users, loaded), catalogue = side_by_side(
-        spark, lambda: materialize_measured(factors.users, "user-vectors"), lambda: open_catalogue(factors.businesses)
+        spark,
+        lambda: materialize_measured(stored_users() if from_store else exported(user_vectors, "user_id"), "users"),
+        lambda: open_catalogue(exported(item_vectors, "business_id")),
     )
-    log.info("loaded %d user vectors and %d business vectors", loaded["rows"], catalogue.size)
+    report = {"user_vectors": loaded["rows"], "business_vectors": catalogue.size}
+    log.info("loaded %s", report)
     if not loaded["rows"] or not catalogue.size:
         raise InputError(f"cannot serve with {loaded['rows']} user vectors and {catalogue.size} business vectors")
 
@@ -53,9 +68,11 @@ def serve_requests(
         # So the batch is stored, and answered in the application's own session.
         with scratch_scope(spark):
             batch.write.parquet(stored := scratch_path(spark, "requests"))
-            table.upsert(answer_requests(spark.read.schema(batch.schema).parquet(stored), users, catalogue), batch_id)
+            asked = spark.read.schema(batch.schema).parquet(stored)
+            table.upsert(answer_requests(asked, stored_users() if from_store else users, catalogue), batch_id)
 
-    return feed_table(once_per_event(requests, "request_id", "user_id", "k", lateness=lateness), table, respond, every)
+    distinct = once_per_event(requests, "request_id", "user_id", "k", lateness=lateness)
+    return replace(feed_table(distinct, table, respond, every), report=report)
 
 
 def follow_vector_exports(

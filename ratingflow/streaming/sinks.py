@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,10 +25,11 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A table together with the running stream that feeds it."""
+    """A table together with the running stream that feeds it, and what the stream reported at its start."""
 
     table: KeyedTable
     query: StreamingQuery
+    report: dict = field(default_factory=dict)
 
     def result(self) -> DataFrame:
         """Wait until the stream ends, raising its failure if any, and read the table."""

@@ -159,6 +159,29 @@ def test_the_vector_store_follows_arriving_exports(spark, tmp_path, numbered, ve
     assert rows_of(result, "user_id", "vector") == [("a", vector_of_a), ("b", [5.0])]
 
 
+def test_an_upserted_vector_changes_the_next_response(spark, deliver, tmp_path):
+    exports, items, store = tmp_path / "in", tmp_path / "items.csv", f"{tmp_path}/store"
+    exports.mkdir()
+    items.write_text('business_id,features\na,"1,0"\nb,"0,1"\n')
+
+    def upsert_and_ask(request_id: int, features: str) -> None:
+        (exports / f"{request_id}.csv").write_text(f'user_id,features\nu,"{features}"\n')
+        serving.follow_vector_exports(spark, str(exports), store).result()
+        deliver("rec_requests", (request_id, NOON, "u", 1, None))
+
+    upsert_and_ask(1, "1,0")
+    requests = stream_table(spark, str(tmp_path), "rec_requests")
+    live = serving.serve_requests(requests, store, str(items), f"{tmp_path}/out", rank=2, every="200 milliseconds")
+    try:
+        live.query.processAllAvailable()
+        upsert_and_ask(2, "0,1")
+        live.query.processAllAvailable()
+    finally:
+        live.query.stop()
+    assert live.report == {"user_vectors": 1, "business_vectors": 2}
+    assert rows_of(live.table.read(), "request_id", "business_ids") == [(1, ["a"]), (2, ["b"])]
+
+
 @pytest.mark.parametrize("command", [["track", "predictions"], ["monitor-service-metrics"]], ids=str)
 def test_a_stream_with_limited_lateness_runs_from_the_command_line(spark, sample_dir, tmp_path, command):
     assert main([*command, sample_dir, str(tmp_path), "--lateness", "1 hour"], spark) == 0
