@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched
+from math import inf
 
 import numpy as np
+import pyarrow as pa
 
 # The output width and the context length of a BERT-base encoder.
 EMBEDDING_WIDTH = 768
@@ -29,7 +31,9 @@ class HashingEncoder:
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
         tokens = [_TOKEN.findall(text.lower())[: self.max_tokens] for text in texts]
-        hashes = np.array([zlib.crc32(token.encode()) for text in tokens for token in text], np.int64)
+        coded = pa.array(tokens, pa.list_(pa.string())).flatten().dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary()).to_pylist()
+        hashes = np.fromiter(map(zlib.crc32, distinct), np.int64)[coded.indices.to_numpy()]
         counts = np.array([len(text) for text in tokens])
         rows = np.repeat(np.arange(len(texts)), counts)
         places = np.arange(len(hashes)) - (np.cumsum(counts) - counts)[rows]
@@ -37,6 +41,11 @@ class HashingEncoder:
         sums = np.bincount(rows * self.width + hashes % self.width, weights, len(texts) * self.width)
         return (sums / (1 + np.abs(sums))).reshape(len(texts), self.width)
 
+    def cuts(self, texts: Sequence[str]) -> list[bool]:
+        """Whether each text is longer than the context."""
+        limit = inf if self.max_tokens is None else self.max_tokens
+        return [len(text) > limit and len(_TOKEN.findall(text)) > limit for text in map(str.lower, texts)]
+
 
 @dataclass
 class OnnxEncoder:
@@ -76,6 +85,10 @@ class OnnxEncoder:
         runs = [self._run([texts[i] for i in run]) for run in batched(order, self.texts_per_run)]
         return np.concatenate(runs)[np.argsort(order)]
 
+    def cuts(self, texts: Sequence[str]) -> list[bool]:
+        """Whether each text is longer than the context."""
+        return [bool(encoded.overflowing) for encoded in self._tokenizer.encode_batch(texts)]
+
     def _run(self, texts: list[str]) -> np.ndarray:
         encoded = self._tokenizer.encode_batch(texts)
         fields = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}

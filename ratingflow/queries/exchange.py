@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingflow.operators.profile import nans_to_nulls
-from ratingflow.sources.csv_files import read_csv_inferred, write_csv
+from ratingflow.sources.csv_files import check_inferred_types, read_csv_inferred, write_csv
 from ratingflow.sources.exports import read_embeddings, write_embeddings
 from ratingflow.sources.scratch import scratch_path
 from ratingflow.sources.tables import read_table
@@ -15,9 +15,7 @@ def exchange_reviews_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews, path = read_table(spark, data_dir, "reviews"), scratch_path(spark, "reviews-csv")
     texts = [name for name, data_type in reviews.dtypes if data_type == "string"]
     write_csv(nans_to_nulls(reviews).withColumns({name: F.nullif(name, F.lit("")) for name in texts}), path)
-    # A column without any value gives inference nothing to go on, and comes back as text.
-    columns = [F.col(field.name).cast(field.dataType) for field in reviews.schema]
-    return read_csv_inferred(spark, path, texts).select(*columns)
+    return check_inferred_types(read_csv_inferred(spark, path, texts), reviews.schema)
 
 
 EXCHANGE_REVIEWS_CSV_SQL = """

@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ratingflow.errors import InputError, require_columns
-from ratingflow.session import task_slots, temporary_defaults
+from ratingflow.functions.columns import named
+from ratingflow.session import temporary_defaults
 from ratingflow.sources import filesystem
 from ratingflow.sources.reading_order import number_in_reading_order, place_columns
 
 log = logging.getLogger(__name__)
 
 CSV_FILES = "*.{csv,csv.gz,csv.bz2}"
-LARGE_FILE_BYTES = 128 * 2**20
+# Whether values may hold line breaks, as by default they may. That takes one task per file, so declare it "false"
+# for very large files without any.
+MULTILINE_SETTING = "spark.ratingflow.csv.multiline"
 
 _DIALECT = {
     "header": True,
@@ -74,10 +77,10 @@ def read_csv(
     if differing := set.union(*headers) - shared:
         log.warning("columns missing from some files: %s", ", ".join(sorted(differing)))
 
-    types, multiline = {field.name: field.dataType for field in schema}, _read_whole_files(spark, sizes)
+    types = {field.name: field.dataType for field in schema}
     scans = [
         spark.read.schema(StructType([StructField(name, types.get(name, StringType())) for name in header]))
-        .options(**_READ_OPTIONS, multiLine=multiline)
+        .options(**_read_options(spark))
         .csv(filesystem.literal_patterns(files))
         for header, files in groups.items()
     ]
@@ -94,13 +97,23 @@ def read_csv_inferred(spark: SparkSession, path: str, text_columns: Sequence[str
     """
     sizes = _find_files(spark, path)
     files = filesystem.literal_patterns(sizes)
-    options = {**_READ_OPTIONS, "multiLine": _read_whole_files(spark, sizes)}
+    options = _read_options(spark)
     with temporary_defaults(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
         inferred = spark.read.options(**options, inferSchema=True).csv(files).schema
     fields = [StructField(field.name, StringType()) if field.name in text_columns else field for field in inferred]
     return spark.read.schema(StructType(fields)).options(**options).csv(files)
 
 
+def check_inferred_types(inferred: DataFrame, expected: StructType) -> DataFrame:
+    """The expected columns, if inference gave them their types. One without any value gets its type here."""
+    require_columns(inferred.columns, expected.names, "the CSV files")
+    for field in expected:
+        found = inferred.schema[field.name].dataType
+        if found != field.dataType and not inferred.where(F.isnotnull(named(field.name))).isEmpty():
+            raise InputError(f"{field.name} reads as {found.simpleString()}, not {field.dataType.simpleString()}")
+    return inferred.select(*(named(field.name).cast(field.dataType) for field in expected))
+
+
 def _stack(scans: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
 
@@ -129,13 +142,5 @@ def _group_by_header(spark: SparkSession, files: Iterable[str]) -> dict[tuple[st
     return groups
 
 
-def _read_whole_files(spark: SparkSession, sizes: dict[str, int]) -> bool:
-    """Whether each file is read by one task, which is the only way to allow line breaks inside values.
-
-    That costs nothing while files are small or many. Otherwise they are searched for a line that
-    ends inside quotes, and are split among tasks if there is none.
-    """
-    if max(sizes.values()) <= max(LARGE_FILE_BYTES, sum(sizes.values()) / task_slots(spark)):
-        return True
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(filesystem.literal_patterns(sizes)).where(quotes % 2 == 1).isEmpty()
+def _read_options(spark: SparkSession) -> dict:
+    return {**_READ_OPTIONS, "multiLine": spark.conf.get(MULTILINE_SETTING, "true")}

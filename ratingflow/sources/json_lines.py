@@ -6,6 +6,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
 from ratingflow.functions.columns import computed_once
 from ratingflow.sources.reading_order import number_in_reading_order, place_columns
+from ratingflow.sources.schemas import schema_of
 
 _STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 _END = "_end_of_line"
@@ -31,8 +32,13 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
     rows.write.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").json(path, mode="overwrite")
 
 
-def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read delivered files unparsed, as ``line_no`` (from 1, across files), ``file_name`` and ``line``."""
+def read_raw_lines(spark: SparkSession, path: str, wrapped: bool = False) -> DataFrame:
+    """Read delivered files unparsed, as ``line_no`` (from 1, across files), ``file_name`` and ``line``.
+
+    :param wrapped: a forwarder has put each line in a JSON object with those three fields, which are then kept.
+    """
+    if wrapped:
+        return read_json_lines(spark, path, schema_of("review_lines"))
     scan = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"), *place_columns()
     )

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from ratingflow.errors import InputError
 from ratingflow.sources import csv_files, exports, filesystem, scratch
 from ratingflow.sources.csv_files import read_csv, read_csv_inferred, write_csv
-from ratingflow.sources.json_lines import read_json_lines, read_raw_lines
+from ratingflow.sources.json_lines import read_json_lines, read_raw_lines, write_json_lines
 from ratingflow.sources.keyed_table import KeyedTable
 from tests.odd_rows import IDS, TEXTS
 from tests.support import rows_of
@@ -37,9 +37,8 @@ def test_csv_files_are_matched_by_header_and_numbered_in_reading_order(spark, tm
 
 
 @pytest.mark.parametrize(("last_text", "is_split"), [('"a ""quote"""', True), ('"two\nlines"', False)])
-def test_a_large_csv_is_split_unless_values_span_lines(spark, configure, monkeypatch, tmp_path, last_text, is_split):
-    configure({"spark.sql.files.maxPartitionBytes": "200"})
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 200)
+def test_a_large_csv_is_split_unless_values_span_lines(spark, configure, tmp_path, last_text, is_split):
+    configure({"spark.sql.files.maxPartitionBytes": "200", csv_files.MULTILINE_SETTING: str(not is_split)})
     (tmp_path / "a.csv").write_text("n,text\n" + "".join(f'{n},"a,b"\n' for n in range(1, 100)) + f"100,{last_text}\n")
     rows = read_csv(spark, str(tmp_path), StructType.fromDDL("n int"), order_column="row_no")
     assert rows_of(rows, "row_no", "n") == [(n, n) for n in range(1, 101)]
@@ -66,6 +65,21 @@ def test_types_are_inferred_except_for_columns_named_as_text(spark, tmp_path):
     assert rows_of(read_csv_inferred(spark, str(tmp_path), ["id"])) == [("007", *others)]
 
 
+def test_only_a_column_without_values_may_differ_from_its_expected_type(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,gap\n1,\n")
+    inferred = read_csv_inferred(spark, str(tmp_path))
+    checked = csv_files.check_inferred_types(inferred, StructType.fromDDL("n int, gap double"))
+    assert checked.dtypes == [("n", "int"), ("gap", "double")]
+    with pytest.raises(InputError, match="n reads as int"):
+        csv_files.check_inferred_types(inferred, StructType.fromDDL("n double"))
+
+
+def test_wrapped_lines_keep_their_numbers_names_and_every_character(spark, table, tmp_path):
+    lines = table("line_no bigint, file_name string, line string", (7, "a", "\N{BYTE ORDER MARK}{}"), (9, "b", "x\ny"))
+    write_json_lines(lines, str(tmp_path))
+    assert rows_of(read_raw_lines(spark, str(tmp_path), wrapped=True)) == rows_of(lines)
+
+
 def test_json_lines_skip_blank_lines_and_extra_fields(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"x": 1, "other": [{}]}\n\n {"x": null} \n')
     assert rows_of(read_json_lines(spark, str(tmp_path), StructType.fromDDL("x int"))) == [(None,), (1,)]
@@ -110,8 +124,8 @@ def test_embeddings_without_a_column_are_refused(table, tmp_path):
         exports.write_embeddings(table("review_id string, embedding array<float>"), str(tmp_path))
 
 
-def test_the_vocabulary_is_one_json_object(spark, tmp_path):
-    exports.write_vocabulary(spark, ["", "Pizza"], str(tmp_path))
+def test_the_vocabulary_is_one_json_object(table, tmp_path):
+    exports.write_vocabulary(table("idx int, category string", (1, "Pizza"), (0, "")), str(tmp_path))
     assert json.loads("".join(file.read_text() for file in tmp_path.glob("*.json"))) == {
         "category_to_idx": {"": 0, "Pizza": 1},
         "n_categories": 2,
@@ -135,6 +149,16 @@ def test_keyed_table_keeps_one_row_per_key_across_rollups(spark, table, tmp_path
     assert {Path(file).parent.name for file in store.read().inputFiles()} == {"base", "0-3"}
 
 
+def test_a_run_removes_the_covered_folders_that_it_wrote_and_no_others(spark, table, tmp_path):
+    schema = "key int, n int"
+    for batches in (range(1), range(1, 9)):
+        store = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(schema), rollup_every=3, grace_seconds=0)
+        for batch_id in batches:
+            store.upsert(table(schema, (batch_id % 4, batch_id)), batch_id)
+    assert sorted(folder.name for folder in (tmp_path / "changes").iterdir()) == ["0-0", "0-8"]
+    assert rows_of(store.read()) == [(0, 8), (1, 5), (2, 6), (3, 7)]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     (outside,) = scratch.materialize(spark.range(1, numPartitions=1), "outside").inputFiles()
     with scratch.scratch_scope(spark):
