@@ -13,11 +13,13 @@ from pyspark.sql import SparkSession
 
 from ratingflow import queries
 from ratingflow.errors import InputError
-from ratingflow.models.encoders import EMBEDDING_WIDTH, OnnxEncoder
+from ratingflow.models.encoders import EMBEDDING_WIDTH, MAX_TOKENS, HashingEncoder, OnnxEncoder
 from ratingflow.models.training import TrainingSettings
 from ratingflow.plans import factors, ingestion, networks, preparation, promotion, recommending, reporting, retraining
+from ratingflow.plans.new_data import retrain_on_arrivals
 from ratingflow.plans.result import JobResult, finished
 from ratingflow.queries.inputs import features_with_text, rating_file, served_model, stored_factors
+from ratingflow.queries.recommendations import city_candidates
 from ratingflow.recommend.responses import DEFAULT_K
 from ratingflow.sources.keyed_table import KeyedTable
 from ratingflow.sources.scratch import measure_while
@@ -66,12 +68,17 @@ def embed_review_texts(
     model: str | None = None,
     tokenizer: str | None = None,
     width: int = EMBEDDING_WIDTH,
+    max_tokens: int = MAX_TOKENS,
+    wrapped: bool = False,
 ) -> JobResult:
-    """Encode valid review lines with an ONNX ``model`` and its ``tokenizer``, or else with the stand-in."""
+    """Encode valid review lines with an ONNX ``model`` and its ``tokenizer``, or else with the stand-in.
+
+    ``max_tokens`` is the encoder's context; the report says how many texts were longer.
+    """
     if bool(model) != bool(tokenizer):
         raise InputError("give both a model and a tokenizer, or neither")
-    encoder = OnnxEncoder(model, tokenizer) if model else None
-    return ingestion.embed_review_texts(spark, lines_dir, output_dir, encoder, width)
+    encoder = OnnxEncoder(model, tokenizer, max_tokens=max_tokens) if model else HashingEncoder(width, max_tokens)
+    return ingestion.embed_review_texts(spark, lines_dir, output_dir, encoder, width, wrapped)
 
 
 def merge_feedback_ratings(spark: SparkSession, data_dir: str, table: str) -> JobResult:
@@ -93,10 +100,26 @@ def train_mlp_with_text(
     return networks.train_on_rating_files(ratings, features, output_dir, settings)
 
 
-def retrain_models(spark: SparkSession, data_dir: str, models_dir: str) -> JobResult:
+def rerank_with_text(spark: SparkSession, data_dir: str, weights_table: str, output_dir: str) -> JobResult:
+    """Re-rank the candidates of the city requests with a network that ``train-mlp-with-text`` has stored."""
+    candidates, features = city_candidates(spark, data_dir), features_with_text(spark, data_dir)
+    return networks.rerank_with_network(candidates, features, weights_table, output_dir)
+
+
+def retrain_with_new_data(
+    spark: SparkSession, data_dir: str, work_dir: str, settings: TrainingSettings = TrainingSettings()
+) -> JobResult:
+    """Merge the feedback and the review deliveries that have arrived, and fit a new version on them."""
+    tables = (read_table(spark, data_dir, name) for name in ("rating_files", "prediction_log", "reviews", "businesses"))
+    return retrain_on_arrivals(*tables, stream_table(spark, data_dir, "review_lines"), work_dir, training=settings)
+
+
+def retrain_models(
+    spark: SparkSession, data_dir: str, models_dir: str, settings: TrainingSettings = TrainingSettings()
+) -> JobResult:
     """Fit, evaluate and store a new version of both models, or resume one that was stopped."""
     tables = (read_table(spark, data_dir, name) for name in ("rating_files", "businesses"))
-    version = retraining.retrain(*tables, models_dir)
+    version = retraining.retrain(*tables, models_dir, training=settings)
     return finished("retrain_models", version.predictions(), {"version": version.name, **version.metrics()})
 
 
@@ -108,9 +131,12 @@ def promote_model_version(
     return promotion.promote(*tables, served_model(spark, data_dir), models_dir, policy)
 
 
-def recommend_all_users(spark: SparkSession, data_dir: str, output_dir: str, k: int = DEFAULT_K) -> JobResult:
-    """Store the exact top k of every user who has a stored vector."""
-    return recommending.recommend_to_users(stored_factors(spark, data_dir), output_dir, k)
+def recommend_all_users(
+    spark: SparkSession, data_dir: str, output_dir: str, k: int = DEFAULT_K, approximate: bool = False
+) -> JobResult:
+    """Store the top k of every user who has a stored vector: exactly, or from shortlists."""
+    job = recommending.recommend_approximately if approximate else recommending.recommend_to_users
+    return job(stored_factors(spark, data_dir), output_dir, k)
 
 
 def reviews_to_recommendations(spark: SparkSession, data_dir: str, output_dir: str) -> JobResult:
@@ -182,7 +208,8 @@ def _choose[T](name: str, choices: dict[str, T]) -> T:
 
 def _run_stream(live: LiveTable) -> JobResult:
     rows, progress = live.result(), live.query.lastProgress
-    return finished("stream", rows, {"table": live.table.path, "last_batch": progress and progress.batchId})
+    report = {"table": live.table.path, "last_batch": progress and progress.batchId, **live.report}
+    return finished("stream", rows, report)
 
 
 COMMANDS = (
@@ -194,15 +221,19 @@ COMMANDS = (
     merge_feedback_ratings,
     reporting.data_quality_report,
     reporting.profile_file,
+    reporting.profile_prepared_file,
     factors.build_id_maps,
     factors.train_als_model,
     factors.export_latent_vectors,
     factors.expand_latent_vectors,
     compare_als_presets,
     networks.train_mlp_model,
+    networks.train_on_prepared_files,
     train_mlp_with_text,
+    rerank_with_text,
     networks.score_feature_file,
     retrain_models,
+    retrain_with_new_data,
     promote_model_version,
     promotion.export_released_vectors,
     recommend_all_users,
