@@ -79,7 +79,8 @@ def _signed(texts: DataFrame, shingle_words: int) -> DataFrame:
             }
             yield pa.record_batch({name: batch[name] for name in ROW_KEY} | found)
 
-    return texts.mapInArrow(sign, f"{ROW_KEY_SCHEMA}, digest binary, n_shingles bigint, signature binary, sketch binary")
+    schema = f"{ROW_KEY_SCHEMA}, digest binary, n_shingles bigint, signature binary, sketch binary"
+    return texts.mapInArrow(sign, schema)
 
 
 def _distinct_sets(signed: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ class Encoder:
         return self.feed(END_OF_TEXT)[:-1]
 
     def _ending_by(self, ids: np.ndarray, n_bytes: int, limit: int) -> tuple[np.ndarray, int]:
-        """Of the ids of ``n_bytes``, those that lie wholly within the first ``limit``, and how many bytes they cover."""
+        """Of the ids of ``n_bytes``, those that lie wholly within the first ``limit``, and the bytes they cover."""
         n_ids = len(ids)
         while n_bytes > limit:
             n_ids -= 1

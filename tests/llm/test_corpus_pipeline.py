@@ -11,7 +11,8 @@ from tests.support import rows_of
 def corpus(odd_docs, table):
     clean = [(100 + n, prose(120, 100 + n)) for n in range(60)]
     toxic = [(200 + n, prose(120, 200 + n) + " You idiot, you scum!") for n in range(20)]
-    planted = [(300, clean[0][1].upper()), (301, clean[1][1] + " Bye."), (302, prose(70, 302) + " Write to a@b.example")]
+    planted = [(300, clean[0][1].upper()), (301, clean[1][1] + " Bye.")]
+    planted += [(302, prose(70, 302) + " Write to a@b.example")]
     docs = table("doc_id bigint, text string", *clean, *toxic, *planted)
     labels = [(doc_id, int(doc_id >= 200)) for doc_id, _ in clean[10:] + toxic[5:]]
     return odd_docs.unionByName(docs, allowMissingColumns=True), table("doc_id bigint, toxic int", *labels)

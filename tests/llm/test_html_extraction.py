@@ -23,12 +23,14 @@ LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{STORY}</article>
         <section id="comments">{REMARKS}</section></main><aside><p>{prose(400, 9)}</aside><footer>Legal.</footer>""",
     "meaningless names": f"""<div class="xq">{MENU}</div><div class="zk"><p>{prose(20, 7)}</p></div>
-        <div class="mm"><div class="pv">{STORY}</div><div class="rr"><h3>More</h3><p>{prose(25, 8)}</p>{MENU}</div></div>
+        <div class="mm"><div class="pv">{STORY}</div>
+        <div class="rr"><h3>More</h3><p>{prose(25, 8)}</p>{MENU}</div></div>
         <div class="tt">All rights reserved.</div>""",
     "table": f"<table><tr><td class=l><div>{MENU}</div><td class=r><div>{STORY}</div></table><div>Imprint.</div>",
     "misleading wrappers": f"""<body class="sidebar"><form><div class="ad-margins"><div class="has-comments">{STORY}
         </div></div></form><form><p>{prose(30, 3)}<button>Send</button></form>""",
-    "furniture within": f"""<article><div class="shareBar">Share it, now.</div>{STORY}<div class="ad">{prose(30, 4)}</div>
+    "furniture within": f"""<article><div class="shareBar">Share it, now.</div>{STORY}
+        <div class="ad">{prose(30, 4)}</div>
         <p hidden>Unseen.</p><div style="display: none"><p>Unseen too.</div><footer>Tags.</footer></article>""",
     "title apart": "<article><header><h1>The title</h1><p>By someone.</p></header><div>"
     + STORY.removeprefix("<h1>The title</h1>"),

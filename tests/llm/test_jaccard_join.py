@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ def least_connected(nodes, edges):
 
 def brute_force(rows):
     sets = {doc_id: shingles_of(text) for doc_id, text in rows}
-    links = [(a, b) for a in sets for b in sets if a < b and 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
+    links = [(a, b) for (a, x), (b, y) in combinations(sets.items(), 2) if 9 * len(x & y) >= 4 * (len(x) + len(y))]
     labels, degree = least_connected(sets, links), Counter(end for link in links for end in link)
     sizes = Counter(labels.values())
     return sorted((doc_id, label, sizes[label], degree[doc_id], doc_id == label) for doc_id, label in labels.items())

@@ -36,7 +36,8 @@ def brute_force(text):
         if valid(match[0])
     )
     listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
-    return *(sum(span[2] == kind for span in spans) for kind in PLAIN_RULES), hashlib.sha256(listed.encode()).hexdigest()
+    counts = (sum(span[2] == kind for span in spans) for kind in PLAIN_RULES)
+    return *counts, hashlib.sha256(listed.encode()).hexdigest()
 
 
 def test_the_counted_kinds_match_plain_patterns(spark, sample_docs, docs_of, tmp_path):
@@ -70,7 +71,8 @@ def test_checksums_and_context_decide(docs_of):
 
 
 def test_long_runs_and_many_spans(docs_of):
-    texts = ["1 " * 200_000, "a" * 300_000 + "@", "a@" + "b." * 100_000 + "c", "é a@b.cd" * 20_000, f"{LONG_TEXT} {CARD}"]
+    texts = ["1 " * 200_000, "a" * 300_000 + "@", "a@" + "b." * 100_000 + "c"]
+    texts += ["é a@b.cd" * 20_000, f"{LONG_TEXT} {CARD}"]
     expected = [*texts[:2], "[EMAIL]", "é [EMAIL]" * 20_000, f"{LONG_TEXT} [CARD]"]
     assert rows_of(mask_personal_data(docs_of(texts))) == list(enumerate(expected))
 

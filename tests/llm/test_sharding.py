@@ -60,7 +60,8 @@ def test_the_sample_is_spread_evenly_with_light_groups_together(spark, sample_di
 def test_a_hot_source_and_a_hot_text_are_split_to_reach_the_target(table):
     scores = [None, float("nan"), float("inf"), -1.7e308, 1.7e308, 0.5]
     rows = [(n, prose(20, n if n % 3 else 0), "hot" if n % 2 else f"s{n}", scores[n % 6]) for n in range(3000)]
-    docs = table("doc_id bigint, text string, source string, size double", *rows, *[(0, prose(20, 1), "hot", 0.0)] * 999)
+    rows += [(0, prose(20, 1), "hot", 0.0)] * 999
+    docs = table("doc_id bigint, text string, source string, size double", *rows)
     sizes = bytes_by_shard(assign_shards(docs, ["source", "size"], target_bytes=70_000))
     assert len(sizes) == -(-sum(sizes.values()) // 70_000)
     assert max(sizes.values()) - min(sizes.values()) < 500
