@@ -1,5 +1,6 @@
 """Rules of thumb that vote on a text's quality, and the hashed features from which a scorer learns it."""
 
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,19 +16,14 @@ BAD, ABSTAIN, GOOD = 0, 1, 2
 MIN_WORDS_TO_JUDGE = 8
 
 HASHED_WORDS, HASHED_SHAPES, RECURRENCES = 2**12, 2**12, 8
+N_FEATURES = HASHED_WORDS + HASHED_SHAPES + RECURRENCES
 
 _CAPITAL, _SMALL, _DIGIT = b"Aa0"
 # Letters and digits stand for their class; other ASCII bytes for themselves.
-_BYTE_CLASS = np.array(
-    [
-        _SMALL if byte > 127 or chr(byte).islower() else
-        _CAPITAL if chr(byte).isupper() else
-        _DIGIT if chr(byte).isdigit() else
-        byte
-        for byte in range(256)
-    ],
-    np.int64,
-)
+_BYTE_CLASS = np.arange(256)
+_BYTE_CLASS[list(string.ascii_uppercase.encode())] = _CAPITAL
+_BYTE_CLASS[[*string.ascii_lowercase.encode(), *range(128, 256)]] = _SMALL
+_BYTE_CLASS[list(string.digits.encode())] = _DIGIT
 
 
 class Profile:
@@ -110,7 +106,7 @@ def votes(texts: pa.Array, labellers: Sequence[Labeller]) -> np.ndarray:
 
 
 def quality_features(texts: pa.Array) -> SparseRows:
-    """Square roots of shares: of each hashed word, of each hashed word shape, and of word pairs by how often they recur.
+    """Square roots of shares: of each hashed word, each hashed word shape, and word pairs by how often they recur.
 
     A shape is the class of a word's first, second and last character, so it carries over to any vocabulary.
     """
@@ -118,9 +114,7 @@ def quality_features(texts: pa.Array) -> SparseRows:
     pairs = profile.pairs()
     recurrence = np.repeat(np.minimum(np.log2(pairs.values), RECURRENCES - 1).astype(np.uint64), pairs.values)
     shapes = scrambled(profile.first << 16 | profile.second << 8 | profile.last)
-    columns = np.column_stack(
-        [profile.hashes % HASHED_WORDS, HASHED_WORDS + shapes % HASHED_SHAPES, HASHED_WORDS + HASHED_SHAPES + recurrence]
-    )
-    shape = (len(texts), HASHED_WORDS + HASHED_SHAPES + RECURRENCES)
-    counts = SparseRows.counted(shape, np.repeat(profile.text_of, 3), columns.ravel())
+    columns = np.column_stack([profile.hashes % HASHED_WORDS, shapes % HASHED_SHAPES, recurrence])
+    columns += np.array([0, HASHED_WORDS, HASHED_WORDS + HASHED_SHAPES], np.uint64)
+    counts = SparseRows.counted((len(texts), N_FEATURES), np.repeat(profile.text_of, 3), columns.ravel())
     return counts.with_values(np.sqrt(counts.values / profile.n_words[counts.rows]))

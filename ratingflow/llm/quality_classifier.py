@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from ratingflow.llm.batches import portions
 from ratingflow.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, keyed_texts
-from ratingflow.llm.labellers import ABSTAIN, BAD, GOOD, LABELLERS, Labeller, quality_features, votes
+from ratingflow.llm.labellers import ABSTAIN, BAD, GOOD, LABELLERS, N_FEATURES, Labeller, quality_features, votes
 from ratingflow.llm.linear import fit_logistic, sigmoid
-from ratingflow.llm.sampling import SampleBound, sample_features
+from ratingflow.llm.sampling import SampleBound, collect_entries, sample_features
 from ratingflow.matrices import from_matrix
 from ratingflow.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 # The patterns of votes are counted in memory, and there are up to three to this power of them.
 MAX_LABELLERS = 12
-SAMPLE = SampleBound(max_rows=10_000, max_bytes=32 * 2**20)
+SAMPLE = SampleBound(max_rows=5_000, max_bytes=16 * 2**20)
 
 _PENALTY = 0.1
 _MAX_EM_STEPS = 500
@@ -118,7 +118,8 @@ def fit_quality_scorer(
     log.info("an estimated %.1f%% of the texts are good; labeller accuracies: %s", 100 * model.good_share, accuracy)
 
     labelled = voted.withColumn("labels", F.struct(model.posterior(F.col("votes")).alias("good")))
-    features, labels = sample_features(texts, labelled, ["good"], quality_features, sample)
+    entries, labels = sample_features(texts, labelled, ["good"], quality_features, sample)
+    features = collect_entries(entries, (len(labels), N_FEATURES))
     return QualityScorer(*fit_logistic(features, labels[:, 0], np.ones(len(labels)), _PENALTY), accuracy)
 
 

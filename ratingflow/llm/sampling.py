@@ -36,11 +36,12 @@ def sample_features(
     labels: Sequence[str],
     featurize: Callable[[pa.Array], SparseRows],
     bound: SampleBound,
-) -> tuple[SparseRows, np.ndarray]:
+) -> tuple[DataFrame, np.ndarray]:
     """The features of a sample of the labelled texts, and a matrix with a column for each of their labels.
 
-    Copies count once, with the mean of their labels; a label that none of them has is NaN. The sample and
-    its order depend only on the texts, not on how they are partitioned.
+    The features are entries of ``row``, ``column`` and ``value``, still in Spark. Copies count once, with the mean
+    of their labels; a label that none of them has is NaN. The sample and its order depend only on the texts, not
+    on how they are partitioned.
 
     :param texts: ``text_hash`` and ``text``.
     :param labelled: ``text_hash``, the text's ``n_bytes`` and a struct ``labels`` with the named fields.
@@ -55,18 +56,16 @@ def sample_features(
     def features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             found = featurize(batch["text"])
-            offsets = np.searchsorted(found.rows, np.arange(len(batch) + 1)).astype(np.int32)
-            columns = pa.ListArray.from_arrays(offsets, found.columns.astype(np.int32))
-            values = pa.ListArray.from_arrays(offsets, found.values.astype(np.float32))
-            yield pa.record_batch({"row": batch["row"], "columns": columns, "values": values})
+            rows, columns = batch["row"].take(found.rows), found.columns.astype(np.int32)
+            yield pa.record_batch({"row": rows, "column": columns, "value": found.values.astype(np.float32)})
 
     numbered = pa.table({"text_hash": drawn["text_hash"], "row": np.arange(len(drawn), dtype=np.int32)})
     chosen = texts.join(F.broadcast(texts.sparkSession.createDataFrame(numbered)), "text_hash").select("row", "text")
-    found = chosen.distinct().mapInArrow(features_of, "row int, columns array<int>, values array<float>").toArrow()
-    features = SparseRows(
-        (len(drawn), featurize(pa.array([""])).shape[1]),
-        np.repeat(found["row"].to_numpy(), pc.list_value_length(found["columns"]).to_numpy()),
-        pc.list_flatten(found["columns"]).to_numpy(),
-        pc.list_flatten(found["values"]).to_numpy(),
-    )
-    return features, pc.list_flatten(drawn["labels"]).to_numpy().reshape(len(drawn), len(labels))
+    entries = chosen.distinct().mapInArrow(features_of, "row int, column int, value float")
+    return entries, pc.list_flatten(drawn["labels"]).to_numpy().reshape(len(drawn), len(labels))
+
+
+def collect_entries(entries: DataFrame, shape: tuple[int, int]) -> SparseRows:
+    """Some or all entries of a sample as a matrix in memory, always in the same order."""
+    found = entries.select("row", "column", "value").toArrow().sort_by([("row", "ascending"), ("column", "ascending")])
+    return SparseRows(shape, *(column.to_numpy() for column in found.columns))

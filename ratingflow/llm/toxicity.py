@@ -20,15 +20,19 @@ from ratingflow.joins import lookup
 from ratingflow.llm.batches import owners, portions
 from ratingflow.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, drop_rows, keyed_texts
 from ratingflow.llm.linear import SparseRows, fit_logistic, sigmoid
-from ratingflow.llm.sampling import SampleBound, sample_features
+from ratingflow.llm.sampling import SampleBound, collect_entries, sample_features
 from ratingflow.llm.words import LETTERS_AND_DIGITS, Words
+from ratingflow.matrices import from_matrix
+from ratingflow.sources.scratch import materialize, scratch_scope
 
 HASHED_WORDS = 2**22
-MAX_WORDS_PER_LINK = 20_000
+MAX_WORDS = 20_000
 # The G statistic that a word's link with a category must exceed; chance does so for one word in 3,000.
 MIN_EVIDENCE = 13.0
 
 _PENALTY = 1.0
+# In standard deviations. A word with ``MIN_EVIDENCE`` has some 3.6, so the sifting gives no fold a secret away.
+_MIN_LEANING = 2.0
 _NON_ASCII_PUNCTUATION = r"[^\x00-\x7f\p{L}\p{M}\p{N}]"
 
 
@@ -101,23 +105,22 @@ def fit_chain(
     texts = keyed_texts(docs)
     sizes = texts.select(*ROW_KEY, F.octet_length("text").alias("n_bytes"))
     labelled = lookup(sizes, labels.groupBy("doc_id").agg(means.alias("labels")), "doc_id")
-    features, given = sample_features(texts, labelled, columns, word_features, sample)
+    with scratch_scope(docs.sparkSession):
+        entries, given = sample_features(texts, labelled, columns, word_features, sample)
+        features, n_words = _promising_words(entries, given, _cue_words(*categories))
 
-    # A word of a single text can show no link with anything, and most words are such.
-    vocabulary = np.flatnonzero(np.bincount(features.columns, minlength=1) > 1)
+    vocabulary = np.unique(features.columns)
     targets = [given[:, columns.index(category.label)] * _has_cue(features, category) for category in categories]
     features = features.only_columns(vocabulary)
     fold = np.arange(len(given)) % folds
     earlier, links, accuracy = np.empty((len(given), 0)), {}, {}
     for category, target in zip(categories, targets):
         known, target = ~np.isnan(target), np.nan_to_num(target)
-        counts = np.array([_texts_per_word(features, side, fold, folds) for side in (target, known - target)])
         held_out = np.zeros(len(target))
         for left_out in range(folds):
-            other_counts = np.delete(counts, left_out, axis=1).sum(axis=1)
-            link = _fit_link(features, earlier, target, known & (fold != left_out), *other_counts)
+            link = _fit_link(features, earlier, target, known & (fold != left_out), n_words)
             held_out[fold == left_out] = link.predict(features, earlier)[fold == left_out]
-        link = _fit_link(features, earlier, target, known, *counts.sum(axis=1))
+        link = _fit_link(features, earlier, target, known, n_words)
         links[category.name] = Link(vocabulary[link.words], link.weights, link.intercept)
         right = ((held_out > 0.5) == (target > 0.5))[known]
         accuracy[category.name] = float(right.mean()) if len(right) else None
@@ -156,41 +159,56 @@ def word_features(texts: pa.Array) -> SparseRows:
     return counts.with_values(np.sqrt(100 * counts.values / words.per_text[counts.rows]))
 
 
+def _promising_words(entries: DataFrame, labels: np.ndarray, cues: np.ndarray) -> tuple[SparseRows, np.ndarray]:
+    """The sample's features for the cues and for the words that lean towards some label at all.
+
+    Spark does this coarse sifting, so that the great mass of neutral words is never collected. Each text's number
+    of different words, neutral ones included, is returned too.
+    """
+    spark, entries = entries.sparkSession, materialize(entries, "sample-words")
+    rows, counts = entries.groupBy("row").count().toArrow().columns
+    n_words = np.bincount(rows.to_numpy(), counts.to_numpy(), len(labels))
+    prior = (n_words @ np.nan_to_num(labels) + 1) / (n_words @ ~np.isnan(labels) + 2)
+    surprise = np.nan_to_num(labels - prior) / np.sqrt(prior * (1 - prior))
+    by_row = pa.table({"row": np.arange(len(labels), dtype=np.int32), "surprise": from_matrix(surprise)})
+
+    sums = F.array(*(F.sum(F.col("surprise")[label]) for label in range(labels.shape[1])))
+    by_word = entries.join(F.broadcast(spark.createDataFrame(by_row)), "row").groupBy("column")
+    leaning = by_word.agg(F.count("*").alias("texts"), (F.array_max(sums) / F.sqrt(F.count("*"))).alias("z"))
+    best = leaning.where((F.col("texts") > 1) & (F.col("z") > _MIN_LEANING)).orderBy(F.desc("z"), "column")
+    words = np.union1d(best.limit(MAX_WORDS).toArrow()["column"], cues).astype(np.int32)
+
+    chosen = entries.join(F.broadcast(spark.createDataFrame(pa.table({"column": words}))), "column")
+    features = collect_entries(chosen, (len(labels), HASHED_WORDS))
+    return features, n_words
+
+
+def _cue_words(*categories: Category) -> np.ndarray:
+    return word_features(pa.array([" ".join(category.cues for category in categories)])).columns
+
+
 def _has_cue(features: SparseRows, category: Category) -> np.ndarray | bool:
     if not category.cues:
         return True
-    cues = word_features(pa.array([category.cues])).columns
+    cues = _cue_words(category)
     return features.only_columns(cues).times(np.ones(len(cues))) > 0
 
 
-def _texts_per_word(features: SparseRows, row_weights: np.ndarray, fold: np.ndarray, folds: int) -> np.ndarray:
-    """For each fold and word, the weight of the texts that hold it."""
-    width = features.shape[1]
-    cells = (fold * width)[features.rows]
-    cells += features.columns
-    return np.bincount(cells, row_weights[features.rows], folds * width).reshape(folds, width)
-
-
 def _fit_link(
-    features: SparseRows,
-    earlier: np.ndarray,
-    target: np.ndarray,
-    training: np.ndarray,
-    in_marked: np.ndarray,
-    in_others: np.ndarray,
+    features: SparseRows, earlier: np.ndarray, target: np.ndarray, training: np.ndarray, n_words: np.ndarray
 ) -> Link:
-    """Fit on the ``training`` rows, given in how many of their marked and other texts each word occurs.
+    """Choose words and fit their weights, both on the ``training`` rows alone.
 
     Only words that are clearly more common in marked texts take part, so a text is never cleared by padding it
     with harmless ones. They are scaled by their log odds ratio, which lets a rare but telling word count.
     """
-    observed = np.array([in_marked, in_others])
-    prior = (observed.sum(axis=1, keepdims=True) + 1) / (observed.sum() + 2)
+    sides, presence = training * np.array([target, 1 - target]), features.with_values(np.ones(len(features.values)))
+    observed = np.array([presence.column_sums(side) for side in sides])
+    prior = ((sides @ n_words + 1) / (training @ n_words + 2))[:, None]
     expected = prior * observed.sum(axis=0)
     ratio = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
     evidence = 2 * np.sum(observed * np.log(ratio), axis=0)
-    telling = np.flatnonzero((evidence > MIN_EVIDENCE) & (in_marked > expected[0]))
-    words = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:MAX_WORDS_PER_LINK]])
+    words = np.flatnonzero((evidence > MIN_EVIDENCE) & (observed[0] > expected[0]))
 
     log_odds = np.subtract(*np.log1p(observed[:, words] / prior))
     scale = np.concatenate([log_odds, np.ones(earlier.shape[1])])
