@@ -7,11 +7,17 @@ from ratingflow.sources.tables import small_table
 from tests.odd_rows import write_with_odd_rows, write_without_rows
 from tests.support import data_dir
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    # Thousands of tiny jobs never repay the optimising compiler or a parallel collector.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
     # Eight cores, and a second attempt for a failed task, as a cluster would give it.
-    session = build_session("ratingflow tests", "local[8,2]", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("ratingflow tests", "local[8,2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
