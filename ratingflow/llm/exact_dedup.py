@@ -61,7 +61,9 @@ def update_index(
     """
     if not filesystem.exists(spark, source):
         raise InputError(f"there are no documents at {source}")
-    folder, slash, name = filesystem.literal_patterns([source.rstrip("/")])[0].rpartition("/")
+    if filesystem.literal_patterns([source]) != [source]:
+        raise InputError(f"{source} looks like a pattern, and Spark's file stream would read its files many times over")
+    folder, slash, name = source.rstrip("/").rpartition("/")
     files = spark.readStream.schema(_SOURCE_SCHEMA).options(**FILE_STREAM_OPTIONS)
     # A plain path must be a folder here; a pattern may match a single file too.
     texts = _located(files.parquet(folder + slash + "{" + name.replace(",", r"\,") + "}"))

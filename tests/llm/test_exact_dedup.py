@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ratingflow.errors import InputError
 from ratingflow.llm import exact_dedup
 from ratingflow.llm.exact_dedup import drop_exact_copies, find_exact_copies, read_index, update_index
 from ratingflow.llm.queries import EXACT_COPIES_SQL, exact_copies
@@ -33,11 +34,18 @@ def test_the_query_matches_its_sql(spark, sample_dir):
 def test_only_the_case_of_a_to_z_is_ignored(spark, table, tmp_path):
     more = ["Äb", "äb", "ÄB", "ab ", "AB", "ab", "K", "k", LONG_TEXT.upper(), LONG_TEXT + "."]
     rows = [*ODD_ROWS, *enumerate(more, 100), (None, "aB")]
-    source = f"{tmp_path}/a [b] 100%,c"
+    source = f"{tmp_path}/a b 100%,c"
     table(SCHEMA, *rows).write.parquet(source)
     assert_same_rows(rows_of(find_exact_copies(spark, source), *VERDICT), brute_force(rows))
 
 
+def test_a_source_that_the_stream_would_misread_is_refused(spark, tmp_path):
+    (tmp_path / "a[b]").mkdir()
+    for name, complaint in (("a[b]", "pattern"), ("absent", "no documents")):
+        with pytest.raises(InputError, match=complaint):
+            find_exact_copies(spark, f"{tmp_path}/{name}")
+
+
 def test_the_state_outlives_runs_and_failures_and_a_weak_digest_joins_nothing(spark, table, tmp_path, monkeypatch):
     source, index = f"{tmp_path}/source", f"{tmp_path}/index"
     first, later = [(5, "cat"), (6, "dog"), (7, "CAT"), (8, "bird")], [(1, "DOG"), (9, "Cat"), (2, "cow"), (3, "fish")]
