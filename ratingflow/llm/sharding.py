@@ -23,6 +23,8 @@ TARGET_BYTES = 2**30
 RECORD_OVERHEAD_BYTES = 8
 # Equal texts stay together unless they outweigh both this share of a shard and the largest single document.
 MAX_GROUP_SHARE = 0.1
+# A shard with more documents is written by several tasks.
+SLOTS_PER_TASK = 500_000
 
 # A coordinate is a dimension's scaled value, followed by bits that put equal values in a random order.
 _VALUE_BITS, _TIE_BITS, _COPY_BITS = 24, 38, 28
@@ -46,6 +48,35 @@ def assign_shards(
     :param target_bytes: the most that a shard should hold on average.
     :param n_shards: a fixed number of shards instead.
     """
+    return _placed(docs, dimensions, target_bytes, n_shards)[1].drop("serial")
+
+
+def write_shards(
+    docs: DataFrame,
+    path: str,
+    dimensions: Sequence[str] = ("lang", "source"),
+    target_bytes: int = TARGET_BYTES,
+    n_shards: int | None = None,
+) -> DataFrame:
+    """Store the documents in the Parquet folders ``shard=<number>`` of a new folder, cut as by ``assign_shards``.
+
+    Every row is written once with all its columns, nulls as they are, and each file is in order of ``slot``. That
+    column and ``shard`` replace any of the same name. An empty shard, or table, gets no such folder.
+
+    :return: each written ``shard`` with its ``n_documents`` and ``size``.
+    """
+    own = (named(name) for name in docs.columns if name.lower() not in ("shard", "slot"))
+    rows, places = _placed(docs, dimensions, target_bytes, n_shards, F.struct(*own).alias("row"))
+    filed = rows.select("serial", "row").join(places, "serial").select("row.*", "slot", "shard")
+    dealt = filed.repartition("shard", F.floor(F.col("slot") / SLOTS_PER_TASK))
+    dealt.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+    return places.groupBy("shard").agg(F.count("*").alias("n_documents"), F.sum("size").alias("size"))
+
+
+def _placed(
+    docs: DataFrame, dimensions: Sequence[str], target_bytes: int, n_shards: int | None, *carried: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The stored metadata with the ``carried`` columns, and the place of each row. A ``serial`` connects the two."""
     require_columns(docs.columns, ["doc_id", "text", *dimensions], "a table of documents")
     if target_bytes < 1 or n_shards is not None and n_shards < 1:
         raise ValueError("there must be at least one shard, of at least one byte")
@@ -59,6 +90,7 @@ def assign_shards(
         F.xxhash64(whole_text()).alias("text_hash"),
         F.monotonically_increasing_id().alias("serial"),
         *(value.alias(name) for name, value in values.items()),
+        *carried,
     )
     spans = {name: F.array(F.min(name), F.max(name)) for name in values}
     rows, measured = materialize_measured(rows, "metadata", total=F.sum("size"), largest=F.max("size"), **spans)
@@ -75,7 +107,8 @@ def assign_shards(
 
     sharded = points.withColumn("shard", shard_of("coordinates")).drop("coordinates")
     numbered = number_rows(sharded, ["shard"], ["doc_id", "text_crc32", "serial"])
-    return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("position") - 1).alias("slot"))
+    slot = (F.col("position") - 1).alias("slot")
+    return rows, numbered.select("doc_id", "size", "text_crc32", "shard", slot, "serial")
 
 
 def _value(docs: DataFrame, name: str) -> Column:

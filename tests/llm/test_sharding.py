@@ -4,11 +4,12 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ratingflow.llm import kd_tree
 from ratingflow.llm.queries import N_SHARDS, document_shards
-from ratingflow.llm.sharding import assign_shards
+from ratingflow.llm.sharding import assign_shards, write_shards
 from tests.llm.texts import ODD_ROWS, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -67,6 +68,18 @@ def test_a_hot_source_and_a_hot_text_are_split_to_reach_the_target(table):
     assert max(sizes.values()) - min(sizes.values()) < 500
 
 
+def test_written_shards_hold_every_row_in_slot_order(spark, odd_docs, tmp_path):
+    written = write_shards(odd_docs, f"{tmp_path}/shards", n_shards=2)
+    stored = spark.read.parquet(f"{tmp_path}/shards")
+    assert rows_of(stored.drop("shard", "slot")) == rows_of(odd_docs.drop("shard", "slot"))
+    for shard, n_documents, size in rows_of(written):
+        (file,) = tmp_path.glob(f"shards/shard={shard}/*.parquet")
+        rows = pq.ParquetFile(file).read().to_pydict()
+        assert rows["slot"] == list(range(n_documents))
+        assert sum(n_bytes for _, n_bytes, _ in described(enumerate(rows["text"]))) == size
+    assert write_shards(odd_docs.limit(0), f"{tmp_path}/none").count() == 0
+
+
 def test_odd_rows_and_empty_tables(odd_docs):
     sharded = assign_shards(odd_docs, ["lang", "n_chars", "a.b"], n_shards=20)
     assert_same_rows(rows_of(sharded, "doc_id", "size", "text_crc32"), described(ODD_ROWS))
