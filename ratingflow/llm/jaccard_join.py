@@ -2,13 +2,15 @@
 
 1. Documents with the same set become one node.
 2. The chosen-path search proposes clusters of nodes.
-3. Nodes are put in blocks, neighbours together. A tile is a pair of blocks, and gets those texts of each that
-   share a cluster with the other. It works out their exact similarities, so no link is false, and since a pair
-   belongs to one tile, none is counted twice. Tiles return counts and a spanning forest, never the pairs.
-4. The connected components of those forests are the classes.
-
-A group of ``n`` different texts that are all alike has ``n²`` links, and counting them takes that much arithmetic.
-It is spread over tiles of bounded size.
+3. Nodes are put in groups, neighbours together, and groups are cut into blocks. In a group of several blocks, the
+   texts close to a common centre become a group of their own: a clique, whose links are counted without comparing.
+4. A tile is a pair of blocks not of one clique, and gets those texts of each that share a cluster with the other's
+   group. It works out their exact similarities, so no link is false, and since a pair belongs to one tile, none is
+   counted twice. Tiles return counts and a spanning forest, never the pairs.
+5. The connected components of those forests and cliques are the classes.
+
+A family of ``n`` slight variants of one text thus takes work in proportion to ``n``. Its looser members, whose links
+must be decided one by one, are compared with all others in tiles of bounded size.
 """
 
 from collections.abc import Iterator
@@ -17,12 +19,13 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup, spread_lookup
 from ratingflow.llm.batches import binary_column, portions
 from ratingflow.llm.chosen_path import PathSearch, find_clusters
+from ratingflow.llm.cliques import find_cliques
 from ratingflow.llm.components import connected_components, merge_labels
 from ratingflow.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, keep_once, keyed_texts
 from ratingflow.llm.shingles import SIGNATURE_LENGTH, jaccard_matrix, shingle_sets, signatures
@@ -33,6 +36,9 @@ SHINGLE_WORDS = 5
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 500_000
 
+_NODE = ["node", "copies", *ROW_KEY, "block"]
+_NODE_BYTES, _PARTNER_BYTES = 64 + ROW_OVERHEAD_BYTES, 32
+
 
 def jaccard_join(
     docs: DataFrame,
@@ -54,8 +60,9 @@ def jaccard_join(
         signed = materialize(_signed(texts, shingle_words), "signatures")
         sets = materialize(_distinct_sets(signed), "sets")
         clusters = materialize(find_clusters(sets.select("node", "signature", "sketch"), search), "clusters")
-        tiles = _tiles(texts, _blocks(clusters, sets, block_texts))
-        links, measured = materialize_measured(_verified(tiles, shingle_words, search.threshold), "links")
+        placed = _placed(texts, _neighbourhoods(clusters, sets, block_texts), shingle_words, search.threshold)
+        compared = _verified(_tiles(texts, _with_partners(placed, clusters)), shingle_words, search.threshold)
+        links, measured = materialize_measured(compared.unionByName(_clique_links(placed)), "links")
         return _classes(signed, sets, links, connected_components(links.select("node", "root"), measured["rows"]))
 
     return materialize_alone(docs.sparkSession, "near-copies", join)
@@ -92,36 +99,77 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     return sets.withColumn("node", F.xxhash64(F.monotonically_increasing_id()))
 
 
-def _blocks(clusters: DataFrame, sets: DataFrame, block_texts: int) -> DataFrame:
-    """For each node of a cluster: its first document, its ``block``, and the blocks of its possible ``partners``."""
+def _neighbourhoods(clusters: DataFrame, sets: DataFrame, block_texts: int) -> DataFrame:
+    """For each node of a cluster: its first document, its ``group``, and the ``share`` of a block that it fills."""
     share = F.greatest(F.lit(-(-BLOCK_SHINGLES // block_texts)), F.col("n_shingles")).alias("share")
-    homes = clusters.groupBy("node").agg(F.min("hub").alias("home")).join(sets, "node")
-    homes = materialize(homes.select("node", "home", "digest", "copies", "first", share), "homes")
-    sizes = homes.groupBy("home").agg(F.ceil(F.sum("share") / BLOCK_SHINGLES).alias("n_blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("digest"), "n_blocks")).alias("block")
-    placed = lookup(homes, sizes, "home").select("node", "copies", "first.doc_id", "first.text_hash", block)
+    nodes = clusters.groupBy("node").agg(F.min("hub").alias("group")).join(sets, "node")
+    nodes = nodes.select("node", "group", "digest", "copies", "first.doc_id", "first.text_hash", share)
+    return materialize(nodes.withColumn("in_clique", F.lit(False)), "neighbourhoods")
+
+
+def _placed(texts: DataFrame, nodes: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """The nodes ``_in_blocks``, with the cliques of large groups set apart."""
+    crowded = F.col("n_blocks") > 1
+    placed, measured = materialize_measured(_in_blocks(nodes), "placed", crowded=F.count_if(crowded))
+    if not measured["crowded"]:
+        return placed
+    blocks = _bundles(texts, placed.where(crowded).select(*_NODE), measured["crowded"] * _NODE_BYTES, "block")
+    marked = nodes.join(find_cliques(blocks, shingle_words, threshold), "node", "left")
+    regrouped = marked.withColumns({"group": F.coalesce("clique", "group"), "in_clique": F.isnotnull("clique")})
+    return materialize(_in_blocks(materialize(regrouped.drop("clique"), "cliques")), "placed")
+
+
+def _in_blocks(nodes: DataFrame) -> DataFrame:
+    """Add each node's ``block``, and its group's ``n_blocks``, ``n_documents`` and least node, the ``root``."""
+    groups = nodes.groupBy("group").agg(
+        F.ceil(F.sum("share") / BLOCK_SHINGLES).alias("n_blocks"),
+        F.sum("copies").alias("n_documents"),
+        F.min("node").alias("root"),
+    )
+    return lookup(nodes, groups, "group").withColumn("block", _block(F.pmod(F.xxhash64("digest"), "n_blocks")))
+
+
+def _block(number: Column) -> Column:
+    return F.xxhash64("group", number.cast("long"))
 
-    members = materialize(clusters.drop("hub").join(placed, "node"), "members")
+
+def _clique_links(placed: DataFrame) -> DataFrame:
+    """What ``_verified`` would find within each clique."""
+    n_links = (F.col("n_documents") - F.col("copies")).alias("n_links")
+    return placed.where("in_clique").select("node", "root", n_links).where("n_links > 0")
+
+
+def _with_partners(placed: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The nodes that must be compared with some others, and the groups of those as ``partners``."""
+    nodes = placed.select(*_NODE, "in_clique", F.struct("group", "n_blocks").alias("own"))
+    members = materialize(clusters.drop("hub").join(nodes, "node"), "members")
     reach = members.groupBy("cluster").agg(
-        F.collect_set("block").alias("all"), F.collect_set(F.when(F.col("core"), F.col("block"))).alias("of_core")
+        F.collect_set("own").alias("all"), F.collect_set(F.when(F.col("core"), F.col("own"))).alias("of_core")
     )
-    partners = F.collect_set(F.when(F.col("core"), F.col("all")).otherwise(F.col("of_core")))
-    by_node = lookup(members, reach, "cluster").groupBy(*placed.columns)
-    return by_node.agg(F.sort_array(F.array_distinct(F.flatten(partners))).alias("partners"))
+    met = F.collect_set(F.when(F.col("core"), F.col("all")).otherwise(F.col("of_core")))
+    by_node = lookup(members, reach, "cluster").groupBy(*nodes.columns).agg(F.flatten(met).alias("met"))
+    undecided = F.filter(F.array_distinct("met"), lambda group: ~F.col("in_clique") | (group != F.col("own")))
+    return by_node.select(*_NODE, F.sort_array(undecided).alias("partners")).where(F.size("partners") > 0)
 
 
-def _tiles(texts: DataFrame, blocks: DataFrame) -> DataFrame:
+def _tiles(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """Bundles of a block's texts, once for each tile (``low``, ``high``) that needs them."""
-    blocks, measured = materialize_measured(blocks, "blocks", partners=F.sum(F.size("partners")))
-    size = measured["rows"] * (64 + ROW_OVERHEAD_BYTES) + 8 * (measured["partners"] or 0)
-    blocks = broadcast_if_small(blocks, size)
-    wanted = texts.join(blocks, [texts[name].eqNullSafe(blocks[name]) for name in ROW_KEY])
-    bundles = wanted.groupBy("block", "partners").agg(F.collect_set(F.struct("node", "copies", "text")).alias("texts"))
-    sent = bundles.select("block", "texts", F.explode("partners").alias("partner"))
-    low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
+    nodes, measured = materialize_measured(nodes, "partners", partners=F.sum(F.size("partners")))
+    n_bytes = measured["rows"] * _NODE_BYTES + (measured["partners"] or 0) * _PARTNER_BYTES
+    by_group = _bundles(texts, nodes, n_bytes, "block", "partners").select("block", "texts", F.inline("partners"))
+    sent = by_group.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    partner = _block(F.col("number"))
+    low, high = F.least("block", partner).alias("low"), F.greatest("block", partner).alias("high")
     return sent.select(low, high, "block", "texts")
 
 
+def _bundles(texts: DataFrame, nodes: DataFrame, n_bytes: int, *keys: str) -> DataFrame:
+    """The ``texts`` of some nodes, whose rows take ``n_bytes``, gathered by keys that include the block."""
+    nodes = broadcast_if_small(nodes, n_bytes)
+    wanted = texts.join(nodes, [texts[name].eqNullSafe(nodes[name]) for name in ROW_KEY])
+    return wanted.groupBy(*keys).agg(F.collect_set(F.struct("node", "copies", "text")).alias("texts"))
+
+
 def _verified(tiles: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     """For each node with links in a tile: to how many documents, and the least node that they connect it with."""
 

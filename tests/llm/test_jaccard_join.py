@@ -7,8 +7,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from ratingflow.llm import jaccard_join as joining
 from ratingflow.llm.chosen_path import PathSearch
+from ratingflow.llm.cliques import majority_clique
 from ratingflow.llm.components import connected_components
 from ratingflow.llm.jaccard_join import drop_near_copies, jaccard_join
 from ratingflow.llm.queries import near_copies
@@ -65,6 +68,37 @@ def test_large_buckets_and_many_tiles_lose_no_link(docs_of):
     assert rows_of(found, *RESULT) == brute_force(enumerate(texts))
 
 
+def test_a_close_family_is_counted_without_being_compared(docs_of, monkeypatch):
+    verify, sent = joining._verified, []
+
+    def counting(tiles, *settings):
+        sent.append(tiles.select(F.explode("texts")).count())
+        return verify(tiles, *settings)
+
+    monkeypatch.setattr(joining, "_verified", counting)
+    rng = random.Random(3)
+    family = [" ".join(edited(words(200, 0), 1, rng)) for _ in range(3000)]
+    texts = family + family[:50] + [" ".join(words(n, 1)) for n in (100, 101)]
+    expected = [(n, 0, 3050, 3049, n == 0) for n in range(3050)] + [(3050, 3050, 2, 1, True), (3051, 3050, 2, 1, False)]
+    assert rows_of(jaccard_join(docs_of(texts)), *RESULT) == expected
+    assert sent == [2]
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_blocks_agree_on_a_clique_in_which_all_are_linked(threshold):
+    rng = random.Random(4)
+    sets = shingle_sets(pa.array(" ".join(edited(words(300, 0), n % 15, rng)) for n in range(120)), 5)
+    (name, first), (other_name, second) = (majority_clique(block, threshold) for block in (sets[:60], sets[60:]))
+    inside = np.flatnonzero(np.concatenate([first, second]))
+    assert name == other_name and 8 < len(inside) < len(sets)
+    assert jaccard_matrix(sets, inside, inside).min() >= threshold
+
+
+def test_unrelated_texts_form_no_clique():
+    sets = shingle_sets(pa.array(" ".join(words(50, seed)) for seed in range(5)), 5)
+    assert not majority_clique(sets, 0.8)[1].any()
+
+
 def test_odd_rows(odd_docs):
     found = rows_of(jaccard_join(odd_docs), *RESULT)
     assert len(found) == len(ODD_ROWS)
