@@ -8,11 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.joins import lookup, spread_lookup
+from ratingflow.joins import spread_lookup
 from ratingflow.sources.scratch import materialize, materialize_measured
 
 EDGES_PER_TASK = 1_000_000
 
+_STARS = "node bigint, centre bigint"
+
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Join the classes of pairs of positions. A position's label is the lowest position of its class."""
@@ -30,23 +32,33 @@ def connected_components(edges: DataFrame, n_edges: int, edges_per_task: int = E
 
     Every task reduces its edges to stars. A node that several tasks met connects the centres of their stars, and
     that smaller graph is solved in the same way. With node numbers in random order, as hashes are, this takes a
-    logarithmic number of steps.
+    logarithmic number of steps, and ends when no more than ``edges_per_task`` are left.
 
     :param edges: a stored table of two bigint columns.
     :param n_edges: its row count.
     """
     ends = edges.toDF("a", "b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    if n_edges <= edges_per_task:
+        return materialize(ends.coalesce(1).mapInArrow(_stars, _STARS).toDF("node", "component"), "components")
     # The centre of a star is its least node, so dealing by the other end spreads a large star evenly.
-    dealt = ends.repartition(max(1, ceil(n_edges / edges_per_task)), "high")
-    stars = materialize(dealt.mapInArrow(_stars, "node bigint, centre bigint"), "stars")
-    least = stars.groupBy("node").agg(F.min("centre").alias("least"))
-    bridges = lookup(stars, least, "node").where("centre != least").select("centre", "least").distinct()
-    bridges, measured = materialize_measured(bridges, "bridges")
+    dealt = ends.repartition(ceil(n_edges / edges_per_task), "high")
+    labelled = label_stars(materialize(dealt.mapInArrow(_stars, _STARS), "stars"), edges_per_task)
+    return materialize(labelled.select("node", "component").distinct(), "components")
+
+
+def label_stars(stars: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Add the ``component`` to each row of some overlapping stars.
+
+    :param stars: a stored table of ``node`` and ``centre``, the least node of its star. A node has at most one row
+        from each task that met it.
+    """
+    centres = stars.groupBy("node").agg(F.collect_set("centre").alias("centres")).where(F.size("centres") > 1)
+    bridges = centres.select(F.array_min("centres").alias("least"), F.explode("centres").alias("centre"))
+    bridges, measured = materialize_measured(bridges.where("centre != least").distinct(), "bridges")
     if not measured["rows"]:
-        return least.withColumnRenamed("least", "component")
-    merged = connected_components(bridges, measured["rows"], edges_per_task).withColumnRenamed("node", "least")
-    joined = spread_lookup(least, merged, "least", "left")
-    return materialize(joined.select("node", F.coalesce("component", "least").alias("component")), "components")
+        return stars.withColumn("component", F.col("centre"))
+    merged = connected_components(bridges, measured["rows"], edges_per_task).withColumnRenamed("node", "centre")
+    return spread_lookup(stars, merged, "centre", "left").withColumn("component", F.coalesce("component", "centre"))
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

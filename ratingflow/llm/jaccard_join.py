@@ -26,7 +26,7 @@ from ratingflow.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup, spr
 from ratingflow.llm.batches import binary_column, portions
 from ratingflow.llm.chosen_path import PathSearch, find_clusters
 from ratingflow.llm.cliques import find_cliques
-from ratingflow.llm.components import connected_components, merge_labels
+from ratingflow.llm.components import label_stars, merge_labels
 from ratingflow.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, keep_once, keyed_texts
 from ratingflow.llm.shingles import SIGNATURE_LENGTH, jaccard_matrix, shingle_sets, signatures
 from ratingflow.sources.scratch import materialize, materialize_alone, materialize_measured
@@ -62,8 +62,8 @@ def jaccard_join(
         clusters = materialize(find_clusters(sets.select("node", "signature", "sketch"), search), "clusters")
         placed = _placed(texts, _neighbourhoods(clusters, sets, block_texts), shingle_words, search.threshold)
         compared = _verified(_tiles(texts, _with_partners(placed, clusters)), shingle_words, search.threshold)
-        links, measured = materialize_measured(compared.unionByName(_clique_links(placed)), "links")
-        return _classes(signed, sets, links, connected_components(links.select("node", "root"), measured["rows"]))
+        links = materialize(compared.unionByName(_clique_links(placed)), "links")
+        return _classes(signed, sets, label_stars(links.withColumnRenamed("root", "centre")))
 
     return materialize_alone(docs.sparkSession, "near-copies", join)
 
@@ -114,9 +114,9 @@ def _placed(texts: DataFrame, nodes: DataFrame, shingle_words: int, threshold: f
     if not measured["crowded"]:
         return placed
     blocks = _bundles(texts, placed.where(crowded).select(*_NODE), measured["crowded"] * _NODE_BYTES, "block")
-    marked = nodes.join(find_cliques(blocks, shingle_words, threshold), "node", "left")
+    marked = nodes.join(materialize(find_cliques(blocks, shingle_words, threshold), "cliques"), "node", "left")
     regrouped = marked.withColumns({"group": F.coalesce("clique", "group"), "in_clique": F.isnotnull("clique")})
-    return materialize(_in_blocks(materialize(regrouped.drop("clique"), "cliques")), "placed")
+    return materialize(_in_blocks(regrouped.drop("clique")), "placed")
 
 
 def _in_blocks(nodes: DataFrame) -> DataFrame:
@@ -191,8 +191,8 @@ def _verified(tiles: DataFrame, shingle_words: int, threshold: float) -> DataFra
     return tiles.groupBy("low", "high").applyInArrow(verify, "node bigint, root bigint, n_links bigint")
 
 
-def _classes(signed: DataFrame, sets: DataFrame, links: DataFrame, components: DataFrame) -> DataFrame:
-    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(components, "node")
+def _classes(signed: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"), F.min("component").alias("component"))
     related = sets.join(counts, "node", "left").where("copies > 1 OR n_links > 0")
     n_links = F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))
     component = F.coalesce("component", "node").alias("component")
