@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ratingflow.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
 from ratingflow.llm.batches import joined_bytes
 from ratingflow.llm.components import merge_labels
+from ratingflow.llm.partitions import compacted
 from ratingflow.llm.shingles import SIGNATURE_LENGTH
 from ratingflow.llm.words import scrambled
 from ratingflow.sources.scratch import materialize, materialize_measured
@@ -75,13 +76,16 @@ class PathSearch:
         return np.array([comb(places, n) * (1 - same) ** n * same ** (places - n) for n in range(places + 1)])
 
 
-def find_clusters(sets: DataFrame, search: PathSearch) -> DataFrame:
+def find_clusters(sets: DataFrame, n_sets: int, search: PathSearch) -> tuple[DataFrame, int]:
     """Overlapping clusters, such that a similar pair lies in one of them with at least one set in its core.
 
     :param sets: a stored table of ``node``, ``signature`` (four bytes a place) and ``sketch`` (one byte a place).
-    :return: ``cluster``, ``node``, ``core``, and ``hub``, a label that overlapping clusters tend to share.
+    :param n_sets: its row count.
+    :return: a stored table of ``cluster``, ``node``, ``core`` and ``hub``, a label that overlapping clusters tend
+        to share; and its row count.
     """
     small, dense, depths = [], [], []
+    n_small = n_dense = 0
     while search.recall(depths) < search.target_recall:
         planned = max(depths, default=_EXPECTED_DEPTH)
         needed = next(n for n in count(1) if search.recall([*depths, *[planned] * n]) >= search.target_recall)
@@ -90,15 +94,21 @@ def find_clusters(sets: DataFrame, search: PathSearch) -> DataFrame:
         roots = sets.withColumn("run", F.explode(F.sequence(F.lit(going_on[0]), F.lit(going_on[-1]))))
         paths = F.explode(_children(F.xxhash64(F.lit(search.seed), "run"), search))
         frontier = roots.select("run", "node", F.xxhash64("sketch").alias("rank"), paths.alias("path"))
+        n_parents = n_sets * needed
         while going_on:
             for run in going_on:
                 depths[run] += 1
-            members, n_crowded, going_on = _buckets(frontier, search)
+            members, measured = _buckets(frontier, n_parents, search)
+            n_parents, going_on = measured["crowded"], measured["runs"]
+            n_small += measured["rows"] - n_parents
+            n_dense += n_parents
             small.append(members.where("NOT large").select("path", "node", "rank"))
             if going_on:
-                clusters, frontier = _split(members.where("large"), n_crowded, sets, search)
+                clusters, frontier = _split(members.where("large"), n_parents, sets, search)
                 dense.append(clusters)
-    return reduce(DataFrame.unionByName, dense, _brute_force(reduce(DataFrame.union, small), sets, search))
+    found = reduce(DataFrame.unionByName, dense, _brute_force(reduce(DataFrame.union, small), n_small, sets, search))
+    found, measured = materialize_measured(compacted(found, (n_small + n_dense) * _MEMBER_BYTES), "clusters")
+    return found, measured["rows"]
 
 
 def _children(path: Column, search: PathSearch) -> Column:
@@ -112,19 +122,18 @@ def _children(path: Column, search: PathSearch) -> Column:
     return F.when(lucky, F.array(*children)).otherwise(F.array(*children[:-1]))
 
 
-def _buckets(frontier: DataFrame, search: PathSearch) -> tuple[DataFrame, int, list[int]]:
-    """The sets that are not alone on their path, how many of them lie in large buckets, and in which runs."""
+def _buckets(frontier: DataFrame, n_parents: int, search: PathSearch) -> tuple[DataFrame, dict]:
+    """The sets that are not alone on their path, how many are ``crowded`` in large buckets, and in which ``runs``."""
     buckets = frontier.groupBy("path").agg(
         F.count("*").alias("size"), F.min_by("node", "rank").alias("pivot"), F.min("rank").alias("hub")
     )
     shared = buckets.where("size > 1").withColumn("large", F.col("size") > search.bucket_limit).drop("size")
-    members, measured = materialize_measured(
-        lookup(frontier, shared, "path"),
+    return materialize_measured(
+        compacted(lookup(frontier, shared, "path"), n_parents / search.threshold * _MEMBER_BYTES),
         "buckets",
         crowded=F.count_if("large"),
         runs=F.collect_set(F.when(F.col("large"), F.col("run"))),
     )
-    return members, measured["crowded"], list(measured["runs"])
 
 
 def _split(members: DataFrame, n_members: int, sets: DataFrame, search: PathSearch) -> tuple[DataFrame, DataFrame]:
@@ -140,7 +149,7 @@ def _split(members: DataFrame, n_members: int, sets: DataFrame, search: PathSear
     placed = lookup(signed, broadcast_if_small(pivots, pivot_bytes), "pivot").select(
         *members.columns, F.size(differing).alias("distance"), _children(F.col("path"), search).alias("children")
     )
-    placed = materialize(placed, "large-buckets")
+    placed = materialize(compacted(placed, n_members * _MEMBER_BYTES), "large-buckets")
 
     core_radius = int(SIGNATURE_LENGTH * (1 - _CORE_SHARE * search.threshold))
     core = F.col("distance") <= core_radius
@@ -151,7 +160,7 @@ def _split(members: DataFrame, n_members: int, sets: DataFrame, search: PathSear
     )
 
 
-def _brute_force(members: DataFrame, sets: DataFrame, search: PathSearch) -> DataFrame:
+def _brute_force(members: DataFrame, n_members: int, sets: DataFrame, search: PathSearch) -> DataFrame:
     """The groups within small buckets that close sketches connect. A group that many runs find is listed once."""
     radius = search.radius
 
@@ -168,8 +177,10 @@ def _brute_force(members: DataFrame, sets: DataFrame, search: PathSearch) -> Dat
             yield found.filter(np.bincount(labels)[labels] > 1)
 
     sketched = members.join(sets.select("node", "sketch"), "node")
-    buckets = sketched.groupBy("path").agg(F.collect_list(F.struct("node", "rank", "sketch")).alias("members"))
-    clusters = buckets.select("members").mapInArrow(clusters_of, "cluster bigint, node bigint, hub bigint")
+    in_order = F.sort_array(F.collect_list(F.struct("node", "rank", "sketch"))).alias("members")
+    n_bytes = n_members * (SIGNATURE_LENGTH + _MEMBER_BYTES)
+    buckets = compacted(sketched.groupBy("path").agg(in_order).select("members"), n_bytes)
+    clusters = buckets.mapInArrow(clusters_of, "cluster bigint, node bigint, hub bigint")
     return clusters.distinct().withColumn("core", F.lit(True))
 
 

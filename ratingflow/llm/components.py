@@ -8,10 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingflow.joins import spread_lookup
+from ratingflow.joins import ROW_OVERHEAD_BYTES, spread_lookup
+from ratingflow.llm.partitions import compacted
 from ratingflow.sources.scratch import materialize, materialize_measured
 
 EDGES_PER_TASK = 1_000_000
+EDGE_BYTES = 16 + ROW_OVERHEAD_BYTES
 
 _STARS = "node bigint, centre bigint"
 
@@ -42,19 +44,22 @@ def connected_components(edges: DataFrame, n_edges: int, edges_per_task: int = E
         return materialize(ends.coalesce(1).mapInArrow(_stars, _STARS).toDF("node", "component"), "components")
     # The centre of a star is its least node, so dealing by the other end spreads a large star evenly.
     dealt = ends.repartition(ceil(n_edges / edges_per_task), "high")
-    labelled = label_stars(materialize(dealt.mapInArrow(_stars, _STARS), "stars"), edges_per_task)
-    return materialize(labelled.select("node", "component").distinct(), "components")
+    stars, measured = materialize_measured(dealt.mapInArrow(_stars, _STARS), "stars")
+    labelled = label_stars(stars, measured["rows"], edges_per_task).select("node", "component").distinct()
+    return materialize(compacted(labelled, measured["rows"] * EDGE_BYTES), "components")
 
 
-def label_stars(stars: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def label_stars(stars: DataFrame, n_rows: int, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Add the ``component`` to each row of some overlapping stars.
 
     :param stars: a stored table of ``node`` and ``centre``, the least node of its star. A node has at most one row
         from each task that met it.
+    :param n_rows: its row count.
     """
     centres = stars.groupBy("node").agg(F.collect_set("centre").alias("centres")).where(F.size("centres") > 1)
     bridges = centres.select(F.array_min("centres").alias("least"), F.explode("centres").alias("centre"))
-    bridges, measured = materialize_measured(bridges.where("centre != least").distinct(), "bridges")
+    bridges = compacted(bridges.where("centre != least").distinct(), n_rows * EDGE_BYTES)
+    bridges, measured = materialize_measured(bridges, "bridges")
     if not measured["rows"]:
         return stars.withColumn("component", F.col("centre"))
     merged = connected_components(bridges, measured["rows"], edges_per_task).withColumnRenamed("node", "centre")

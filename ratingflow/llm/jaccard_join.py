@@ -26,8 +26,9 @@ from ratingflow.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup, spr
 from ratingflow.llm.batches import binary_column, portions
 from ratingflow.llm.chosen_path import PathSearch, find_clusters
 from ratingflow.llm.cliques import find_cliques
-from ratingflow.llm.components import label_stars, merge_labels
+from ratingflow.llm.components import EDGE_BYTES, label_stars, merge_labels
 from ratingflow.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, keep_once, keyed_texts
+from ratingflow.llm.partitions import compacted
 from ratingflow.llm.shingles import SIGNATURE_LENGTH, jaccard_matrix, shingle_sets, signatures
 from ratingflow.sources.scratch import materialize, materialize_alone, materialize_measured
 
@@ -38,6 +39,7 @@ BLOCK_SHINGLES = 500_000
 
 _NODE = ["node", "copies", *ROW_KEY, "block"]
 _NODE_BYTES, _PARTNER_BYTES = 64 + ROW_OVERHEAD_BYTES, 32
+_SET_BYTES, _SHINGLE_BYTES = 5 * SIGNATURE_LENGTH + _NODE_BYTES, 8
 
 
 def jaccard_join(
@@ -57,13 +59,17 @@ def jaccard_join(
     texts = keyed_texts(docs)
 
     def join() -> DataFrame:
-        signed = materialize(_signed(texts, shingle_words), "signatures")
-        sets = materialize(_distinct_sets(signed), "sets")
-        clusters = materialize(find_clusters(sets.select("node", "signature", "sketch"), search), "clusters")
-        placed = _placed(texts, _neighbourhoods(clusters, sets, block_texts), shingle_words, search.threshold)
-        compared = _verified(_tiles(texts, _with_partners(placed, clusters)), shingle_words, search.threshold)
-        links = materialize(compared.unionByName(_clique_links(placed)), "links")
-        return _classes(signed, sets, label_stars(links.withColumnRenamed("root", "centre")))
+        signed, n_docs = _counted(_signed(texts, shingle_words), "signatures")
+        sets, n_sets = _counted(_distinct_sets(signed, n_docs), "sets")
+        clusters, n_members = find_clusters(sets.select("node", "signature", "sketch"), n_sets, search)
+        nodes = compacted(_neighbourhoods(clusters, sets, block_texts), min(n_sets, n_members) * _NODE_BYTES)
+        nodes, n_nodes = _counted(nodes, "neighbourhoods")
+        placed = _placed(texts, nodes, n_nodes, shingle_words, search.threshold)
+        tiles, n_sent = _tiles(texts, compacted(_with_partners(placed, clusters, n_members), n_nodes * _NODE_BYTES))
+        links = _verified(tiles, shingle_words, search.threshold).unionByName(_clique_links(placed))
+        links, n_links = _counted(compacted(links, (n_sent + n_nodes) * EDGE_BYTES), "links")
+        labelled = label_stars(links.withColumnRenamed("root", "centre"), n_links)
+        return compacted(_classes(signed, sets, labelled, n_docs - n_sets + n_nodes), n_docs * _NODE_BYTES)
 
     return materialize_alone(docs.sparkSession, "near-copies", join)
 
@@ -73,6 +79,11 @@ def drop_near_copies(docs: DataFrame, search: PathSearch = PathSearch()) -> Data
     return keep_once(docs, jaccard_join(docs, search))
 
 
+def _counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    stored, measured = materialize_measured(rows, label)
+    return stored, measured["rows"]
+
+
 def _signed(texts: DataFrame, shingle_words: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -90,13 +101,13 @@ def _signed(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(sign, schema)
 
 
-def _distinct_sets(signed: DataFrame) -> DataFrame:
+def _distinct_sets(signed: DataFrame, n_docs: int) -> DataFrame:
     """One node per set, with its number of ``copies`` and the key of the ``first`` of them."""
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_KEY)).alias("first")
     alike = (F.first(name).alias(name) for name in ("n_shingles", "signature", "sketch"))
     sets = signed.groupBy("digest").agg(F.count("*").alias("copies"), first, *alike)
     # The hash of a single bigint is one-to-one, so nodes are unique and in random order.
-    return sets.withColumn("node", F.xxhash64(F.monotonically_increasing_id()))
+    return compacted(sets, n_docs * _SET_BYTES).withColumn("node", F.xxhash64(F.monotonically_increasing_id()))
 
 
 def _neighbourhoods(clusters: DataFrame, sets: DataFrame, block_texts: int) -> DataFrame:
@@ -104,19 +115,25 @@ def _neighbourhoods(clusters: DataFrame, sets: DataFrame, block_texts: int) -> D
     share = F.greatest(F.lit(-(-BLOCK_SHINGLES // block_texts)), F.col("n_shingles")).alias("share")
     nodes = clusters.groupBy("node").agg(F.min("hub").alias("group")).join(sets, "node")
     nodes = nodes.select("node", "group", "digest", "copies", "first.doc_id", "first.text_hash", share)
-    return materialize(nodes.withColumn("in_clique", F.lit(False)), "neighbourhoods")
+    return nodes.withColumn("in_clique", F.lit(False))
 
 
-def _placed(texts: DataFrame, nodes: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _placed(texts: DataFrame, nodes: DataFrame, n_nodes: int, shingle_words: int, threshold: float) -> DataFrame:
     """The nodes ``_in_blocks``, with the cliques of large groups set apart."""
     crowded = F.col("n_blocks") > 1
-    placed, measured = materialize_measured(_in_blocks(nodes), "placed", crowded=F.count_if(crowded))
+    placed, measured = materialize_measured(
+        compacted(_in_blocks(nodes), n_nodes * _NODE_BYTES),
+        "placed",
+        crowded=F.count_if(crowded),
+        shingles=F.sum(F.when(crowded, F.col("share"))),
+    )
     if not measured["crowded"]:
         return placed
     blocks = _bundles(texts, placed.where(crowded).select(*_NODE), measured["crowded"] * _NODE_BYTES, "block")
-    marked = nodes.join(materialize(find_cliques(blocks, shingle_words, threshold), "cliques"), "node", "left")
+    cliques = find_cliques(compacted(blocks, measured["shingles"] * _SHINGLE_BYTES), shingle_words, threshold)
+    marked = nodes.join(materialize(cliques, "cliques"), "node", "left")
     regrouped = marked.withColumns({"group": F.coalesce("clique", "group"), "in_clique": F.isnotnull("clique")})
-    return materialize(_in_blocks(regrouped.drop("clique")), "placed")
+    return materialize(compacted(_in_blocks(regrouped.drop("clique")), n_nodes * _NODE_BYTES), "placed")
 
 
 def _in_blocks(nodes: DataFrame) -> DataFrame:
@@ -139,10 +156,10 @@ def _clique_links(placed: DataFrame) -> DataFrame:
     return placed.where("in_clique").select("node", "root", n_links).where("n_links > 0")
 
 
-def _with_partners(placed: DataFrame, clusters: DataFrame) -> DataFrame:
+def _with_partners(placed: DataFrame, clusters: DataFrame, n_members: int) -> DataFrame:
     """The nodes that must be compared with some others, and the groups of those as ``partners``."""
     nodes = placed.select(*_NODE, "in_clique", F.struct("group", "n_blocks").alias("own"))
-    members = materialize(clusters.drop("hub").join(nodes, "node"), "members")
+    members = materialize(compacted(clusters.drop("hub").join(nodes, "node"), n_members * _NODE_BYTES), "members")
     reach = members.groupBy("cluster").agg(
         F.collect_set("own").alias("all"), F.collect_set(F.when(F.col("core"), F.col("own"))).alias("of_core")
     )
@@ -152,22 +169,23 @@ def _with_partners(placed: DataFrame, clusters: DataFrame) -> DataFrame:
     return by_node.select(*_NODE, F.sort_array(undecided).alias("partners")).where(F.size("partners") > 0)
 
 
-def _tiles(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Bundles of a block's texts, once for each tile (``low``, ``high``) that needs them."""
-    nodes, measured = materialize_measured(nodes, "partners", partners=F.sum(F.size("partners")))
+def _tiles(texts: DataFrame, nodes: DataFrame) -> tuple[DataFrame, int]:
+    """Bundles of a block's texts, once for each tile (``low``, ``high``) that needs them, and the texts in all."""
+    n_tiles = F.aggregate("partners.n_blocks", F.lit(0).cast("long"), lambda total, n_blocks: total + n_blocks)
+    nodes, measured = materialize_measured(nodes, "partners", partners=F.sum(F.size("partners")), sent=F.sum(n_tiles))
     n_bytes = measured["rows"] * _NODE_BYTES + (measured["partners"] or 0) * _PARTNER_BYTES
     by_group = _bundles(texts, nodes, n_bytes, "block", "partners").select("block", "texts", F.inline("partners"))
     sent = by_group.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     partner = _block(F.col("number"))
     low, high = F.least("block", partner).alias("low"), F.greatest("block", partner).alias("high")
-    return sent.select(low, high, "block", "texts")
+    return sent.select(low, high, "block", "texts"), measured["sent"] or 0
 
 
 def _bundles(texts: DataFrame, nodes: DataFrame, n_bytes: int, *keys: str) -> DataFrame:
     """The ``texts`` of some nodes, whose rows take ``n_bytes``, gathered by keys that include the block."""
     nodes = broadcast_if_small(nodes, n_bytes)
     wanted = texts.join(nodes, [texts[name].eqNullSafe(nodes[name]) for name in ROW_KEY])
-    return wanted.groupBy(*keys).agg(F.collect_set(F.struct("node", "copies", "text")).alias("texts"))
+    return wanted.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct("node", "copies", "text"))).alias("texts"))
 
 
 def _verified(tiles: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -191,12 +209,14 @@ def _verified(tiles: DataFrame, shingle_words: int, threshold: float) -> DataFra
     return tiles.groupBy("low", "high").applyInArrow(verify, "node bigint, root bigint, n_links bigint")
 
 
-def _classes(signed: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+def _classes(signed: DataFrame, sets: DataFrame, links: DataFrame, max_related: int) -> DataFrame:
+    """The result for each document, given that at most ``max_related`` sets have a copy or a link."""
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"), F.min("component").alias("component"))
     related = sets.join(counts, "node", "left").where("copies > 1 OR n_links > 0")
     n_links = F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))
     component = F.coalesce("component", "node").alias("component")
-    related = materialize(related.select("digest", "copies", "first", component, n_links.alias("n_links")), "related")
+    related = related.select("digest", "copies", "first", component, n_links.alias("n_links"))
+    related = materialize(compacted(related, max_related * _NODE_BYTES), "related")
     classes = related.groupBy("component").agg(F.min("first").alias("keeper"), F.sum("copies").alias("class_size"))
     by_set = lookup(related.select("digest", "component", "n_links"), classes, "component")
 
