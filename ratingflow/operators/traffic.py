@@ -44,37 +44,42 @@ def sliding_rates(samples: DataFrame) -> DataFrame:
     A falling value means that the counter restarted from zero. The rate covers the time from the
     first sample to the last and is not extended to the window's edges.
     """
-    # Samples are shuffled and sorted once, in slightly overlapping stretches of many windows, and
-    # only then repeated for each of their windows.
-    stride, slide = _WINDOWS_PER_STRETCH * SLIDE_SECONDS, f"INTERVAL {SLIDE_SECONDS} SECONDS"
-    stretch = F.window("ts", f"{stride + WINDOW_SECONDS - SLIDE_SECONDS} seconds", f"{stride} seconds").start
     distinct = samples.where(is_finite("value")).select(*SERIES, "ts", "value").distinct()
-    steps = _with_steps(distinct.withColumn("stretch", stretch), "stretch")
+    stretch = sliding_stretch("ts", _WINDOWS_PER_STRETCH).start
+    return rates_per_stretch(distinct.withColumn("stretch", stretch), _WINDOWS_PER_STRETCH)
+
+
+def sliding_stretch(time: str, n_windows: int) -> Column:
+    """The stretches that hold a time. Each covers ``n_windows`` sliding minutes whole, so neighbours overlap."""
+    stride = n_windows * SLIDE_SECONDS
+    return F.window(time, f"{stride + WINDOW_SECONDS - SLIDE_SECONDS} seconds", f"{stride} seconds")
 
-    last = F.expr(f"(ts - stretch) DIV {slide}")
-    first = last - WINDOW_SECONDS // SLIDE_SECONDS + 1
-    windows = F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.lit(_WINDOWS_PER_STRETCH - 1)))
-    windowed = steps.withColumn("i", F.explode(windows)).withColumn("window_start", F.expr(f"stretch + i * {slide}"))
-    return _add_up_steps(windowed, "stretch", "window_start").drop("stretch")
 
+def rates_per_stretch(samples: DataFrame, n_windows: int) -> DataFrame:
+    """``sliding_rates`` for distinct samples that come once per ``stretch``, the start of their ``sliding_stretch``.
 
-def rates_per_window(windowed: DataFrame) -> DataFrame:
-    """``sliding_rates`` for distinct samples that already come once per ``window_start``."""
-    return _add_up_steps(_with_steps(windowed, "window_start"), "window_start")
+    Samples are sorted once per stretch, and only then repeated for each of their windows.
+    """
+    slide = f"INTERVAL {SLIDE_SECONDS} SECONDS"
+    last = F.expr(f"(ts - stretch) DIV {slide}")
+    first = last - WINDOW_SECONDS // SLIDE_SECONDS + 1
+    windows = F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.lit(n_windows - 1)))
+    windowed = _with_steps(samples).withColumn("i", F.explode(windows))
+    return _add_up_steps(windowed.withColumn("window_start", F.expr(f"stretch + i * {slide}"))).drop("stretch")
 
 
-def _with_steps(samples: DataFrame, period: str) -> DataFrame:
-    in_order = Window.partitionBy(period, *SERIES).orderBy("ts")
+def _with_steps(samples: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("stretch", *SERIES).orderBy("ts")
     value, before = F.col("value"), F.lag("value").over(in_order)
     rise = F.when(value >= before, value - before).otherwise(value)
     return samples.withColumns({"rise": rise, "since": F.lag("ts").over(in_order)})
 
 
-def _add_up_steps(steps: DataFrame, *periods: str) -> DataFrame:
+def _add_up_steps(steps: DataFrame) -> DataFrame:
     increase = F.sum(F.when(F.col("since") >= F.col("window_start"), F.col("rise")))
     seconds = (F.max("ts") - F.min("ts")).cast("decimal(18, 6)").cast("double")
     return (
-        steps.groupBy(*periods, *SERIES)
+        steps.groupBy("stretch", "window_start", *SERIES)
         .agg(F.count("*").alias("n_samples"), increase.alias("increase"), F.try_divide(increase, seconds).alias("rate"))
         .where(F.col("n_samples") >= 2)
     )

@@ -6,11 +6,13 @@ from pyspark.sql.types import StructType
 
 from ratingflow.functions.numbers import is_finite
 from ratingflow.functions.times import to_clock_time, to_instant
-from ratingflow.operators.traffic import SERIES, dashboard_series, rates_per_window, recommend_only, sliding_minute
+from ratingflow.operators.traffic import SERIES, dashboard_series, rates_per_stretch, recommend_only, sliding_stretch
 from ratingflow.sources.keyed_table import KeyedTable
 from ratingflow.streaming.events import EVENT_TIME, with_lateness
 from ratingflow.streaming.sinks import LiveTable, feed_table
 
+# Longer stretches overlap less, but every new sample rewrites its whole stretch.
+_WINDOWS_PER_STRETCH = 12
 _DASHBOARD_SCHEMA = (
     "window_start timestamp_ntz, instance string, rps double, rps_4xx double, rps_5xx double, "
     "mean_ms double, p50_ms double, p95_ms double, p99_ms double"
@@ -21,21 +23,20 @@ def monitor_service(samples: DataFrame, path: str, lateness: str | None = None,
     """Keep the dashboard table at ``path`` up to date, one row per sliding minute and instance.
 
     A late sample can reveal a counter reset between two known ones, so running sums would not do.
-    The state of a row is the distinct readings of that one instance in that one minute, about four
-    per counter, and the row is worked out afresh whenever they change.
+    The state holds the distinct readings of one instance in a stretch of three minutes, whose rows are
+    worked out afresh whenever they change. A reading is kept once, or twice where stretches overlap.
     """
     usable = recommend_only(samples).where(is_finite("value")).withColumn(EVENT_TIME, to_instant("ts"))
     reading = F.struct(*(name for name in SERIES if name != "instance"), "ts", "value")
-    minutes = (
+    stretches = (
         with_lateness(usable, lateness)
-        .groupBy(sliding_minute(EVENT_TIME), "instance")
+        .groupBy(sliding_stretch(EVENT_TIME, _WINDOWS_PER_STRETCH), "instance")
         .agg(F.collect_set(reading).alias("readings"))
-        .select(to_clock_time("window.start").alias("window_start"), "instance", F.inline("readings"))
+        .select(to_clock_time("window.start").alias("stretch"), "instance", F.inline("readings"))
     )
     table = KeyedTable(samples.sparkSession, path, ["window_start", "instance"], StructType.fromDDL(_DASHBOARD_SCHEMA))
 
     def update(readings: DataFrame, batch_id: int) -> None:
-        by_row = readings.repartition(*table.keys)
-        table.upsert(dashboard_series(rates_per_window(by_row)), batch_id)
+        table.upsert(dashboard_series(rates_per_stretch(readings, _WINDOWS_PER_STRETCH)), batch_id)
 
-    return feed_table(minutes, table, update, every)
+    return feed_table(stretches, table, update, every)

@@ -65,6 +65,14 @@ def test_late_counter_samples_correct_the_dashboard(spark, odd_dir, tmp_path):
     assert_matches_sql(result, odd_dir, streams.MONITOR_SERVICE_METRICS_SQL)
 
 
+def test_the_monitor_stores_a_sample_once_for_all_its_minutes(spark, deliver, tmp_path):
+    series = ("http_requests_total", "api", "web", "/recommend", "2xx", None)
+    deliver("metric_samples", *((NOON + timedelta(seconds=at), *series, 2.0 * at) for at in (90, 105)))
+    live = monitor_service(stream_table(spark, str(tmp_path), "metric_samples"), f"{tmp_path}/out")
+    assert rows_of(live.result(), "rps") == [(2.0,)] * 3
+    assert live.query.recentProgress[0]["stateOperators"][0]["numRowsUpdated"] == 1
+
+
 def test_deliveries_merge_in_any_order_and_bad_lines_are_quarantined_once(spark, odd_dir, tmp_path):
     reviews = read_table(spark, odd_dir, "reviews")
     for inbox in arrivals(odd_dir, "review_lines", tmp_path):
