@@ -1,7 +1,7 @@
 """Pearson correlation matrices in long form. A constant column gives null, also on the diagonal."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +30,26 @@ def _both_vary() -> Column:
 
 
 def pairwise_correlations(
-    table: DataFrame, columns: Sequence[str], max_narrow: int = MAX_NARROW_COLUMNS, weight: str | None = None
+    table: DataFrame,
+    columns: Sequence[str],
+    max_narrow: int = MAX_NARROW_COLUMNS,
+    weight: str | None = None,
+    means: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Correlate each pair of columns over the ``n`` rows in which both are finite.
 
     :param weight: a column that says how many equal rows a row stands for.
+    :param means: those of the columns that have finite values, if known. They save a pass over a wide table.
     """
     values = F.array(*(named(name).cast("double") for name in columns))
     cells = table.select(values.alias("cells"), (F.col(weight) if weight else F.lit(1)).cast("long").alias("weight"))
-    upper_half = _by_aggregates(cells) if len(columns) <= max_narrow else _by_matrix_products(cells, len(columns))
+    if len(columns) <= max_narrow:
+        upper_half = _by_aggregates(cells)
+    else:
+        if means is None:
+            found = cells.select(F.posexplode("cells")).where(is_finite("col")).groupBy("pos").avg("col")
+            means = {columns[position]: mean for position, mean in found.collect()}
+        upper_half = _by_matrix_products(cells, np.array([means.get(name, 0.0) for name in columns]))
     names = F.lit(list(columns))
     grid = _matrix_cells(table, len(columns)).select(
         names[F.col("a")].alias("column_a"),
@@ -80,25 +91,27 @@ def _by_aggregates(cells: DataFrame) -> DataFrame:
     return groups.groupBy("a", "b").agg(F.sum(n).alias("n"), F.when(_both_vary(), r).alias("r"))
 
 
-def _by_matrix_products(cells: DataFrame, width: int) -> DataFrame:
-    """For hundreds of columns: each task gets the sums of all pairs from four matrix products."""
-    means = cells.select(F.posexplode("cells")).where(is_finite("col")).groupBy("pos").avg("col")
-    centres = np.zeros(width)
-    for position, mean in means.collect():
-        centres[position] = mean
+def _by_matrix_products(cells: DataFrame, centres: np.ndarray) -> DataFrame:
+    """For hundreds of columns: each task gets the sums of all pairs from matrix products."""
+    width = len(centres)
     names = ["n", "x", "y", "xx", "yy", "xy", "min_x", "min_y", "max_x", "max_y"]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, x, xx, xy = sums = np.zeros((4, width, width))
+        n, x, xx, xy = np.zeros((4, width, width))
         low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
         for batch in batches:
             values = to_matrix(batch["cells"])
             _widen_extremes(low, high, values)
             values -= centres
-            filled, values = np.isfinite(values).astype(float), np.nan_to_num(values, posinf=0, neginf=0)
-            weights = batch["weight"].to_numpy()[:, None]
-            counted = filled * weights
-            sums += [filled.T @ counted, values.T @ counted, (values**2).T @ counted, values.T @ (values * weights)]
+            finite, weights = np.isfinite(values), batch["weight"].to_numpy().astype(float)[:, None]
+            values[~finite] = 0
+            # Columns with the same gaps pair with the same rows, so one of them stands for all.
+            alike = _alike_in_gaps(finite)
+            counted = finite[:, [columns[0] for columns in alike]] * weights
+            for total, terms in ((n, finite), (x, values), (xx, values**2)):
+                for columns, found in zip(alike, counted.T @ terms):
+                    total[:, columns] += found[:, None]
+            xy += values.T @ (values if (weights == 1).all() else values * weights)
         a, b = np.triu_indices(width)
         figures = (n, x, x.T, xx, xx.T, xy, low, low.T, high, high.T)
         yield pa.record_batch([a, b, *(matrix[a, b] for matrix in figures)], ["a", "b", *names])
@@ -109,12 +122,18 @@ def _by_matrix_products(cells: DataFrame, width: int) -> DataFrame:
     return partials.groupBy("a", "b").agg(n.cast("long").alias("n"), r.alias("r"))
 
 
+def _alike_in_gaps(finite: np.ndarray) -> list[list[int]]:
+    """The columns, grouped by the rows in which they are finite."""
+    complete, alike = finite.all(axis=0), defaultdict(list)
+    for column, filled in enumerate(finite.T):
+        alike[b"" if complete[column] else filled.tobytes()].append(column)
+    return list(alike.values())
+
+
 def _widen_extremes(low: np.ndarray, high: np.ndarray, values: np.ndarray) -> None:
     """Update ``[a, b]``, the extremes of column a over the rows where a and b are finite, once per pattern of gaps."""
-    finite, alike = np.isfinite(values), defaultdict(list)
-    for column, gaps in enumerate(np.packbits(finite, axis=0).T):
-        alike[gaps.tobytes()].append(column)
-    for columns in alike.values():
+    finite = np.isfinite(values)
+    for columns in _alike_in_gaps(finite):
         both = finite & finite[:, columns[:1]]
         low[:, columns] = np.minimum(low[:, columns], values.min(axis=0, where=both, initial=np.inf)[:, None])
         high[:, columns] = np.maximum(high[:, columns], values.max(axis=0, where=both, initial=-np.inf)[:, None])

@@ -7,13 +7,16 @@ Most functions take values in long form: ``column_name``, a finite ``value``, an
 says how many rows hold it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingflow.functions.columns import named
 from ratingflow.functions.numbers import finite_or_null, is_finite
+from ratingflow.matrices import to_matrix
 from ratingflow.operators.ordering import running_totals
 from ratingflow.sources.scratch import materialize
 from ratingflow.sources.tables import small_table
@@ -38,6 +41,21 @@ def count_values(values: DataFrame, keys: Sequence[str] = ("column_name",)) -> D
     return values.groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
 
 
+def count_column_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``count_values`` of ``long_values`` for a wide table: each batch is tallied first, so no cell becomes a row."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [pa.array(column).value_counts() for column in np.ascontiguousarray(to_matrix(batch["cells"]).T)]
+            names = pa.array(columns).take(np.repeat(np.arange(len(counts)), [len(found) for found in counts]))
+            yield pa.record_batch([names, *pa.concat_arrays(counts).flatten()], ["column_name", "value", "weight"])
+
+    # One array reaches Python several times faster than hundreds of columns.
+    cells = table.select(F.array(*(named(name).cast("double") for name in columns)).alias("cells"))
+    values = cells.mapInArrow(tally, "column_name string, value double, weight bigint")
+    return count_values(values.where(is_finite("value")))
+
+
 def cumulative_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and distinct ``value``: its ``weight``, ``weight_upto`` it, and the group's ``weight_total``."""
     return running_totals(count_values(values, keys), keys, ["value"], {"weight": F.col("weight")})

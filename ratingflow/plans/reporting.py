@@ -76,11 +76,12 @@ def profile_prepared_file(spark: SparkSession, csv_file: str, output_dir: str) -
 
 
 def _store_distributions(table: DataFrame, numeric: list[str], output_dir: str) -> list[DataFrame]:
-    values = materialize(distributions.count_values(distributions.long_values(table, numeric)), "values")
+    values = materialize(distributions.count_column_values(table, numeric), "values")
+    means = values.groupBy("column_name").agg(F.sum(F.col("value") * F.col("weight")) / F.sum("weight"))
     return write_tables(
         output_dir,
         summary=distributions.summarize(values, numeric),
         histograms=distributions.histograms(values),
         boxes=distributions.box_statistics(values),
-        correlations=pairwise_correlations(table, numeric),
+        correlations=pairwise_correlations(table, numeric, means=dict(means.collect())),
     )
